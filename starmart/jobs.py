@@ -10,8 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import business
+from pyspark.sql import functions as F
+
+from starmart.operators.ordering import dense_index
+from starmart.operators.rows import drop_rows_by_id as drop_listed_rows
+from starmart.operators.rows import patch_cells as patch_listed_cells
+from starmart.plans import audits, business, forecast, sales, warehouse
+from starmart.plans.cleaning import clean_products
 from starmart.plans.star import RawStar
+from starmart.session import warehouse_root
 
 
 def _star(spark: SparkSession, folder: str) -> RawStar:
@@ -95,3 +102,264 @@ def country_store_type_sales(spark: SparkSession, folder: str) -> DataFrame:
 def sales_pace_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean time between consecutive sales per year; the five slowest years."""
     return business.sales_pace_by_year(_star(spark, folder))
+
+
+# Warehouse load, keys and the report ----------------------------------------
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all six sources into the star and publish it under the warehouse root."""
+    return warehouse.load_warehouse(spark, _star(spark, folder), warehouse_root(spark))
+
+
+def business_questions_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load and publish the star, then answer the nine questions from the published tables."""
+    root = warehouse_root(spark)
+    warehouse.load_warehouse(spark, _star(spark, folder), root)
+    return warehouse.business_questions_report(spark, root)
+
+
+def conform_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per primary and foreign key of the star."""
+    return warehouse.conform_star(_star(spark, folder))
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension key values that are repeated or null."""
+    return warehouse.check_primary_keys(_star(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact key values with no dimension row."""
+    return warehouse.check_foreign_keys(_star(spark, folder))
+
+
+def sink_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean users as a new table in a fresh folder of the warehouse."""
+    from starmart.session import new_run_id
+
+    root = f"{warehouse_root(spark)}/sink-{new_run_id()}"
+    return warehouse.sink_users(spark, _star(spark, folder), root)
+
+
+# Audits of the raw deliveries -----------------------------------------------
+
+def rejects_by_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows removed by each cleaning rule, per source table."""
+    return audits.rejects_by_rule(_star(spark, folder))
+
+
+def duplicate_order_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order rows loaded more than once."""
+    return audits.duplicate_order_rows(_star(spark, folder).raw("orders_table"))
+
+
+def redelivered_sale_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales delivered in more than one file row."""
+    return audits.redelivered_sale_times(_star(spark, folder).raw("date_details"))
+
+
+def late_sale_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale-time rows that arrived after newer sales."""
+    return audits.late_sale_times(_star(spark, folder).raw("date_details"))
+
+
+def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw date texts that no accepted layout reads."""
+    return audits.unparseable_dates(_star(spark, folder))
+
+
+def weight_notation_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue lines per weight notation."""
+    return audits.weight_notation_mix(_star(spark, folder).raw("products"))
+
+
+def profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Type and non-null counts of every raw column."""
+    return audits.profile_raw_tables(_star(spark, folder))
+
+
+def category_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Levels of the star's categorical columns."""
+    return audits.category_levels(_star(spark, folder))
+
+
+def previous_sale_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale with the previous sale moment overall and the gap."""
+    return audits.previous_sale_gaps(_star(spark, folder).sale_times)
+
+
+# Row edits on the raw catalogue ---------------------------------------------
+
+# Catalogue row ids a data steward listed for removal.
+LISTED_PRODUCT_IDS = [0, 1, 2]
+# Catalogue cells a data steward corrected: (row id, column, new value).
+PRODUCT_CORRECTIONS = [(0, "date_added", "2018-10-22"), (1, "date_added", "2017-09-06"), (2, "weight", None)]
+
+
+def drop_rows_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw catalogue without the listed row ids."""
+    return drop_listed_rows(spark, _star(spark, folder).raw("products"), "unnamed_0", LISTED_PRODUCT_IDS)
+
+
+def patch_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw catalogue with the listed cells corrected."""
+    return patch_listed_cells(spark, _star(spark, folder).raw("products"), "unnamed_0", PRODUCT_CORRECTIONS)
+
+
+def dense_row_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept catalogue rows numbered 0..n-1 by source row id."""
+    kept = clean_products(_star(spark, folder).raw("products"), carry=("unnamed_0",)).kept
+    indexed = dense_index(kept.select("unnamed_0", "product_code"), [F.col("unnamed_0"), F.col("product_code")])
+    return indexed.select("unnamed_0", "product_code", "row_index")
+
+
+# Sales analytics ------------------------------------------------------------
+
+def revenue_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per store."""
+    return sales.revenue_by_store(_star(spark, folder))
+
+
+def revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per store country."""
+    return sales.revenue_by_country_month(_star(spark, folder))
+
+
+def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue per product category."""
+    return sales.revenue_by_category(_star(spark, folder))
+
+
+def revenue_by_weight_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, revenue and shipped weight per weight class."""
+    return sales.revenue_by_weight_class(_star(spark, folder))
+
+
+def sales_by_time_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per part of the day."""
+    return sales.sales_by_time_period(_star(spark, folder))
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the most revenue."""
+    return sales.top_customers(_star(spark, folder))
+
+
+def revenue_by_customer_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, orders and revenue per customer country."""
+    return sales.revenue_by_customer_country(_star(spark, folder))
+
+
+def card_provider_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per card provider."""
+    return sales.card_provider_mix(_star(spark, folder))
+
+
+def removed_products_still_selling(spark: SparkSession, folder: str) -> DataFrame:
+    """Removed products that still appear in orders."""
+    return sales.removed_products_still_selling(_star(spark, folder))
+
+
+def revenue_per_staff_member(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per staff member of every staffed store."""
+    return sales.revenue_per_staff_member(_star(spark, folder))
+
+
+def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue products no order refers to."""
+    return sales.unsold_products(_star(spark, folder))
+
+
+def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who never ordered, per country."""
+    return sales.inactive_customers(_star(spark, folder))
+
+
+def monthly_revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with the running total within each year."""
+    return sales.monthly_revenue_running_total(_star(spark, folder))
+
+
+def year_over_year_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly revenue and growth over the previous year."""
+    return sales.year_over_year_growth(_star(spark, folder))
+
+
+def top_stores_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best-selling stores of each month."""
+    return sales.top_stores_per_month(_star(spark, folder))
+
+
+def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per calendar day."""
+    return sales.daily_sales(_star(spark, folder))
+
+
+def sales_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per hour of the day."""
+    return sales.sales_by_hour(_star(spark, folder))
+
+
+def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per ISO weekday."""
+    return sales.sales_by_weekday(_star(spark, folder))
+
+
+def average_basket_by_store_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean units and revenue per order row for each store type."""
+    return sales.average_basket_by_store_type(_star(spark, folder))
+
+
+def store_opening_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores and revenue by opening year."""
+    return sales.store_opening_cohorts(_star(spark, folder))
+
+
+def user_join_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, buyers and revenue by joining year."""
+    return sales.user_join_cohorts(_star(spark, folder))
+
+
+def customer_birth_decades(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and revenue by decade of birth."""
+    return sales.customer_birth_decades(_star(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines baskets hold."""
+    return sales.basket_size_distribution(_star(spark, folder))
+
+
+def products_by_weight_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean products and total weight per weight class."""
+    return sales.products_by_weight_class(_star(spark, folder))
+
+
+def wide_sales_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with every dimension's main attributes."""
+    return sales.wide_sales_table(_star(spark, folder))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct paying customers per month."""
+    return sales.approx_distinct_customers_by_month(_star(spark, folder))
+
+
+def approx_distinct_cards_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct cards used per store."""
+    return sales.approx_distinct_cards_per_store(_star(spark, folder))
+
+
+def approx_row_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of order-row revenue per store type."""
+    return sales.approx_row_sales_quantiles(_star(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with a large share of all units."""
+    return sales.approx_top_products(_star(spark, folder))
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue forecast for the next three months per store type."""
+    return forecast.monthly_revenue_forecast(_star(spark, folder))

@@ -61,16 +61,19 @@ def measures_by_dimension(
     dim: DataFrame,
     attributes: list[str],
     extra: list[Column] | None = None,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Measures of priced lines grouped by attributes of a large dimension.
 
-    Lines are first aggregated per join key (null keys cannot match and are
-    left out), then joined to the dimension, then regrouped by the
-    attributes.  A fact row matching several dimension rows counts once per
-    match, as a row-level join would.
+    Lines are first aggregated per join key (and any ``carry`` columns of the
+    lines; null keys cannot match and are left out), then joined to the
+    dimension, then regrouped by the attributes.  A fact row matching several
+    dimension rows counts once per match, as a row-level join would.
     """
-    per_key = lines.filter(c(key).isNotNull()).groupBy(key).agg(*base_measures())
-    joined = per_key.join(dim.select(key, *[a for a in attributes if a != key]), key)
+    carry = carry or []
+    per_key = lines.filter(c(key).isNotNull()).groupBy(key, *carry).agg(*base_measures())
+    dim_cols = [a for a in attributes if a != key and a not in carry]
+    joined = per_key.join(dim.select(key, *dim_cols), key)
     return joined.groupBy(*attributes).agg(*rolled_measures(), *(extra or []))
 
 
