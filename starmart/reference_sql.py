@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what a few queries return, used by
+the tests to check the Spark jobs against an independent engine."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
