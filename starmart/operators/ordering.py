@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from starmart.session import ship_python_code
+
 c = F.col
 _PART = "_range_part"
 
@@ -62,6 +64,7 @@ def previous_in_order(
     value across batches; the first row of a partition takes the largest
     value of the nearest earlier non-empty partition.
     """
+    ship_python_code()
     n = _partition_count(df, partitions)
     order = [c(value)] + [c(t) for t in tie_breakers]
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(_PART, F.spark_partition_id())

@@ -80,3 +80,16 @@ def new_run_id() -> str:
 
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def ship_python_code() -> None:
+    """Send this library's Python functions to executors by value.
+
+    Operators that run Python on executors (Arrow-batched ``mapInPandas`` and
+    the Python data sources) then work even where the package is not
+    installed on the workers.
+    """
+    import starmart
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(starmart)
