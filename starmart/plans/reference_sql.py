@@ -1,0 +1,138 @@
+"""Reference SQL (DuckDB dialect) over the raw source tables, registered as
+views under their own names.
+
+It restates the store, product and order cleaning rules and several reports
+independently of the Spark code, so the tests can compare the two engines.
+"""
+
+from __future__ import annotations
+
+# Date layouts in the order they are tried (month first for ambiguous slashes).
+_LAYOUTS = [
+    "%Y-%m-%d", "%Y/%m/%d", "%Y %B %d", "%Y %b %d", "%B %Y %d", "%b %Y %d", "%d %B %Y", "%d %b %Y",
+    "%Y-%m-%d %H:%M:%S", "%m/%d/%Y", "%d/%m/%Y",
+]
+
+
+def _parse(col: str) -> str:
+    return "coalesce(" + ", ".join(f"CAST(try_strptime({col}, '{f}') AS DATE)" for f in _LAYOUTS) + ")"
+
+
+_HEX = "[0-9a-fA-F]{4}(-?[0-9a-fA-F]{4}){7}"
+
+
+def _bad_uuid(col: str) -> str:
+    return f"({col} IS NOT NULL AND NOT regexp_full_match({col}, '(\\{{{_HEX}\\}}|{_HEX})'))"
+
+
+def _canonical_uuid(col: str) -> str:
+    h = f"lower(regexp_replace({col}, '[{{}}-]', '', 'g'))"
+    return (
+        f"CASE WHEN NOT {_bad_uuid(col)} THEN substr({h},1,8)||'-'||substr({h},9,4)||'-'||substr({h},13,4)"
+        f"||'-'||substr({h},17,4)||'-'||substr({h},21,12) END"
+    )
+
+
+DIM_STORE_DETAILS_SQL = f"""
+dim_store_details AS (
+  SELECT replace(replace(address, chr(10), ', '), '/', '') AS address, locality, store_code,
+         staff AS staff_numbers, opened AS opening_date, store_type, country_code, cont AS continent
+  FROM (
+    SELECT *, {_parse('opening_date')} AS opened,
+           TRY_CAST(NULLIF(regexp_replace(staff_numbers, '[^0-9]', '', 'g'), '') AS SMALLINT) AS staff,
+           replace(replace(continent, 'eeEurope', 'Europe'), 'eeAmerica', 'America') AS cont
+    FROM store_details) s
+  WHERE address IS DISTINCT FROM 'NULL'
+    AND NOT coalesce(regexp_matches(continent, '\\p{{Nd}}'), false)
+    AND address IS NOT NULL AND continent IS NOT NULL
+    AND NOT (opening_date IS NOT NULL AND opened IS NULL)
+    AND staff IS NOT NULL
+    AND coalesce(length(store_code) <= 14, true) AND coalesce(length(country_code) <= 3, true)
+    AND coalesce(length(locality) <= 255, true) AND coalesce(length(store_type) <= 255, true)
+    AND coalesce(length(cont) <= 255, true)
+)"""
+
+_WEIGHT_KG = """CASE
+    WHEN regexp_full_match(weight, '[0-9]+kg') THEN CAST(regexp_extract(weight, '^([0-9]+)kg$', 1) AS DOUBLE)
+    WHEN regexp_full_match(weight, '[0-9]+ml') THEN CAST(regexp_extract(weight, '^([0-9]+)ml$', 1) AS DOUBLE) / 1000
+    WHEN regexp_full_match(weight, '[0-9]+kg \\.') THEN CAST(regexp_extract(weight, '^([0-9]+)kg', 1) AS DOUBLE)
+    WHEN regexp_full_match(weight, '[0-9]+oz') THEN CAST(regexp_extract(weight, '^([0-9]+)oz$', 1) AS DOUBLE) / 35.274
+    WHEN regexp_full_match(weight, '[0-9]+g') THEN CAST(regexp_extract(weight, '^([0-9]+)g$', 1) AS DOUBLE) / 1000
+    WHEN regexp_full_match(weight, '[0-9]+ x [0-9]+kg') THEN CAST(regexp_extract(weight, '^([0-9]+) x', 1) AS DOUBLE)
+         * CAST(regexp_extract(weight, 'x ([0-9]+)kg$', 1) AS DOUBLE)
+    WHEN regexp_full_match(weight, '[+-]?[0-9]+(\\.[0-9]+)?g') THEN CAST(regexp_extract(weight, '^(.*)g$', 1) AS DOUBLE) / 1000
+    WHEN regexp_full_match(weight, '[+-]?[0-9]+(\\.[0-9]+)?kg') THEN CAST(regexp_extract(weight, '^(.*)kg$', 1) AS DOUBLE)
+    WHEN regexp_full_match(weight, '[0-9]+ x [0-9]+g') THEN CAST(regexp_extract(weight, '^([0-9]+) x', 1) AS DOUBLE)
+         * CAST(regexp_extract(weight, 'x ([0-9]+)g$', 1) AS DOUBLE) / 1000
+    WHEN regexp_full_match(weight, '[0-9]+g \\.') THEN CAST(regexp_extract(weight, '^([0-9]+)g', 1) AS DOUBLE) / 1000
+  END"""
+
+DIM_PRODUCTS_SQL = f"""
+dim_products AS (
+  SELECT product_name, price AS product_price, kg AS weight_in_kg, category, product_code,
+         removed IS DISTINCT FROM 'Removed' AS still_available,
+         CASE WHEN kg < 2 THEN 'Light' WHEN kg < 40 THEN 'Mid-Sized' WHEN kg < 140 THEN 'Heavy'
+              WHEN kg >= 140 THEN 'Truck_Required' END AS weight_class
+  FROM (
+    SELECT *, {_WEIGHT_KG} AS kg,
+           CASE WHEN regexp_full_match(replace(product_price, '£', ''), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                THEN TRY_CAST(round(CAST(replace(product_price, '£', '') AS DECIMAL(38,18)), 2) AS DECIMAL(12,2)) END AS price,
+           {_parse('date_added')} AS added
+    FROM products) p
+  WHERE kg IS NOT NULL AND price IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL
+    AND "EAN" IS NOT NULL AND date_added IS NOT NULL AND uuid IS NOT NULL AND product_code IS NOT NULL
+    AND added IS NOT NULL AND NOT {_bad_uuid('uuid')}
+)"""
+
+ORDERS_SQL = f"""
+fact AS (
+  SELECT {_canonical_uuid('date_uuid')} AS date_uuid, {_canonical_uuid('user_uuid')} AS user_uuid,
+         CAST(card_number AS VARCHAR) AS card_number, store_code, product_code,
+         CAST(product_quantity AS SMALLINT) AS product_quantity
+  FROM orders_table
+  WHERE NOT {_bad_uuid('date_uuid')} AND NOT {_bad_uuid('user_uuid')}
+    AND (product_quantity IS NULL OR product_quantity BETWEEN -32768 AND 32767)
+    AND coalesce(length(store_code) <= 14, true) AND coalesce(length(product_code) <= 14, true)
+)"""
+
+STORES_BY_COUNTRY_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}
+SELECT CASE WHEN country_code = 'DE' THEN 'Germany' WHEN country_code = 'US' THEN 'America'
+            WHEN country_code = 'GB' THEN 'United Kingdom' ELSE 'Online' END AS country,
+       count(*) AS total_no_stores
+FROM dim_store_details GROUP BY country_code"""
+
+TOP_STORE_LOCALITIES_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}
+SELECT locality, count(*) AS total_no_stores FROM dim_store_details GROUP BY locality
+ORDER BY total_no_stores DESC, locality ASC NULLS LAST LIMIT 7"""
+
+STAFF_BY_COUNTRY_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}
+SELECT CAST(sum(staff_numbers) AS BIGINT) AS total_staff_numbers, country_code FROM dim_store_details
+GROUP BY country_code ORDER BY total_staff_numbers DESC NULLS FIRST, country_code ASC NULLS LAST"""
+
+SALES_BY_CHANNEL_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}, {ORDERS_SQL}
+SELECT count(*) AS number_of_sales, CAST(sum(product_quantity) AS BIGINT) AS product_quantity_count,
+       CASE WHEN store_type = 'Web Portal' THEN 'Web' ELSE 'Offline' END AS location
+FROM fact JOIN dim_store_details USING (store_code) GROUP BY location ORDER BY number_of_sales, location"""
+
+REVENUE_BY_CATEGORY_SQL = f"""WITH {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT category, count(*) AS orders, CAST(sum(product_quantity) AS BIGINT) AS units,
+       CAST(round(sum(product_price * product_quantity), 2) AS DECIMAL(38,2)) AS total_sales
+FROM fact JOIN dim_products USING (product_code) GROUP BY category"""
+
+PRODUCTS_BY_WEIGHT_CLASS_SQL = f"""WITH {DIM_PRODUCTS_SQL}
+SELECT weight_class, count(*) AS products, sum(weight_in_kg) AS total_weight_kg FROM dim_products GROUP BY weight_class"""
+
+COUNTRY_STORE_TYPE_SALES_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT CAST(round(sum(product_price * product_quantity), 2) AS DECIMAL(38,2)) AS total_sales, s.store_type, s.country_code
+FROM dim_store_details s JOIN fact USING (store_code) JOIN dim_products USING (product_code)
+WHERE s.country_code = 'DE' GROUP BY s.store_type, s.country_code ORDER BY total_sales, store_type"""
+
+REFERENCE_SQL = {
+    "stores_by_country": STORES_BY_COUNTRY_SQL,
+    "top_store_localities": TOP_STORE_LOCALITIES_SQL,
+    "staff_by_country": STAFF_BY_COUNTRY_SQL,
+    "sales_by_channel": SALES_BY_CHANNEL_SQL,
+    "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
+    "products_by_weight_class": PRODUCTS_BY_WEIGHT_CLASS_SQL,
+    "country_store_type_sales": COUNTRY_STORE_TYPE_SALES_SQL,
+}

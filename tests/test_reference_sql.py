@@ -1,0 +1,41 @@
+"""Spark jobs against independent DuckDB SQL over the same raw tables."""
+
+from decimal import Decimal
+
+import duckdb
+import pytest
+
+from starmart import jobs
+from starmart.plans.reference_sql import REFERENCE_SQL
+
+TABLES = ["legacy_users", "card_details", "store_details", "products", "date_details", "orders_table"]
+ORDERED = {"top_store_localities", "staff_by_country", "sales_by_channel", "country_store_type_sales"}
+
+
+def normal(value):
+    if isinstance(value, float):
+        return round(value, 6)
+    if isinstance(value, Decimal):
+        return round(float(value), 6)
+    return value
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sample(request, data_dir):
+    folder = f"{data_dir}/{request.param}"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference_sql(spark, sample, name):
+    folder, con = sample
+    want = [tuple(normal(v) for v in row) for row in con.execute(REFERENCE_SQL[name]).fetchall()]
+    got = [tuple(normal(v) for v in row) for row in getattr(jobs, name)(spark, folder).collect()]
+    if name in ORDERED:
+        assert got == want
+    else:
+        key = lambda r: tuple((v is None, str(v)) for v in r)
+        assert sorted(got, key=key) == sorted(want, key=key)
