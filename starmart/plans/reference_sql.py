@@ -136,3 +136,39 @@ REFERENCE_SQL = {
     "products_by_weight_class": PRODUCTS_BY_WEIGHT_CLASS_SQL,
     "country_store_type_sales": COUNTRY_STORE_TYPE_SALES_SQL,
 }
+
+_MOMENT_TEXT = "year || '-' || month || '-' || day || ' ' || timestamp"
+
+DIM_DATE_TIMES_SQL = f"""
+dim_date_times AS (
+  SELECT DISTINCT timestamp, CAST(CAST(month AS INTEGER) AS VARCHAR) AS month,
+         CAST(CAST(year AS INTEGER) AS VARCHAR) AS year, CAST(CAST(day AS INTEGER) AS VARCHAR) AS day,
+         time_period, {_canonical_uuid('date_uuid')} AS date_uuid
+  FROM date_details
+  WHERE timestamp IS NOT NULL AND NOT regexp_matches(timestamp, '\\p{{L}}')
+    AND regexp_full_match(year, '[+-]?[0-9]{{1,18}}') AND regexp_full_match(month, '[+-]?[0-9]{{1,18}}')
+    AND regexp_full_match(day, '[+-]?[0-9]{{1,18}}')
+    AND regexp_full_match(timestamp, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+    AND TRY_CAST(year AS INTEGER) BETWEEN 1 AND 9999
+    AND try_strptime(CAST(year AS INTEGER) || '-' || CAST(month AS INTEGER) || '-' || CAST(day AS INTEGER)
+                     || ' ' || timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    AND coalesce(length(time_period) <= 12, true) AND NOT {_bad_uuid('date_uuid')}
+)"""
+
+TOP_SALES_MONTHS_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT CAST(round(sum(p.product_price * f.product_quantity), 2) AS DECIMAL(38,2)) AS total_sales, d.month
+FROM fact f JOIN dim_date_times d USING (date_uuid) JOIN dim_products p USING (product_code)
+GROUP BY d.month ORDER BY total_sales DESC, CAST(d.month AS INTEGER), d.month LIMIT 6"""
+
+SALES_PACE_BY_YEAR_SQL = f"""WITH {DIM_DATE_TIMES_SQL},
+moments AS (SELECT year, strptime({_MOMENT_TEXT}, '%Y-%m-%d %H:%M:%S') AS t FROM dim_date_times),
+gaps AS (SELECT year, epoch(t) - epoch(lag(t) OVER (ORDER BY t)) AS gap FROM moments)
+SELECT year, avg(gap) AS actual_time_taken FROM gaps GROUP BY year
+ORDER BY actual_time_taken DESC NULLS FIRST, CAST(year AS INTEGER), year LIMIT 5"""
+
+REFERENCE_SQL.update(
+    {
+        "top_sales_months": TOP_SALES_MONTHS_SQL,
+        "sales_pace_by_year": SALES_PACE_BY_YEAR_SQL,
+    }
+)
