@@ -172,3 +172,41 @@ REFERENCE_SQL.update(
         "sales_pace_by_year": SALES_PACE_BY_YEAR_SQL,
     }
 )
+
+TOP_SALES_YEAR_MONTHS_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT CAST(round(sum(p.product_price * f.product_quantity), 2) AS DECIMAL(38,2)) AS total_sales, d.year, d.month
+FROM fact f JOIN dim_products p USING (product_code) JOIN dim_date_times d USING (date_uuid)
+GROUP BY d.year, d.month
+ORDER BY total_sales DESC, CAST(d.year AS INTEGER), CAST(d.month AS INTEGER), d.year, d.month LIMIT 10"""
+
+REVENUE_BY_STORE_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT s.store_code, s.store_type, s.country_code, count(*) AS orders, CAST(sum(f.product_quantity) AS BIGINT) AS units,
+       CAST(round(sum(p.product_price * f.product_quantity), 2) AS DECIMAL(38,2)) AS total_sales
+FROM fact f JOIN dim_store_details s USING (store_code) JOIN dim_products p USING (product_code)
+GROUP BY s.store_code, s.store_type, s.country_code"""
+
+SALES_BY_TIME_PERIOD_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT d.time_period, count(*) AS orders, CAST(sum(f.product_quantity) AS BIGINT) AS units,
+       CAST(round(sum(p.product_price * f.product_quantity), 2) AS DECIMAL(38,2)) AS total_sales
+FROM fact f JOIN dim_date_times d USING (date_uuid) JOIN dim_products p USING (product_code)
+GROUP BY d.time_period"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""WITH {ORDERS_SQL},
+sizes AS (SELECT date_uuid, count(*) AS size FROM fact WHERE date_uuid IS NOT NULL GROUP BY date_uuid)
+SELECT size AS lines_per_basket, count(*) AS baskets, size * count(*) AS lines FROM sizes GROUP BY size"""
+
+DUPLICATE_ORDER_ROWS_SQL = """
+SELECT level_0, "index", count(*) AS copies FROM orders_table
+GROUP BY level_0, "index", date_uuid, first_name, last_name, user_uuid, card_number, store_code,
+         product_code, col_1, product_quantity
+HAVING count(*) > 1"""
+
+REFERENCE_SQL.update(
+    {
+        "top_sales_year_months": TOP_SALES_YEAR_MONTHS_SQL,
+        "revenue_by_store": REVENUE_BY_STORE_SQL,
+        "sales_by_time_period": SALES_BY_TIME_PERIOD_SQL,
+        "basket_size_distribution": BASKET_SIZE_DISTRIBUTION_SQL,
+        "duplicate_order_rows": DUPLICATE_ORDER_ROWS_SQL,
+    }
+)

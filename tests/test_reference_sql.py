@@ -11,7 +11,7 @@ from starmart.plans.reference_sql import REFERENCE_SQL
 TABLES = ["legacy_users", "card_details", "store_details", "products", "date_details", "orders_table"]
 ORDERED = {
     "top_store_localities", "staff_by_country", "sales_by_channel", "country_store_type_sales",
-    "top_sales_months", "sales_pace_by_year",
+    "top_sales_months", "sales_pace_by_year", "top_sales_year_months",
 }
 
 
