@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) over the raw source tables, registered as
+"""Independent SQL (DuckDB dialect) over the raw source tables, registered as
 views under their own names.
 
 It restates the store, product and order cleaning rules and several reports
@@ -127,7 +127,7 @@ SELECT CAST(round(sum(product_price * product_quantity), 2) AS DECIMAL(38,2)) AS
 FROM dim_store_details s JOIN fact USING (store_code) JOIN dim_products USING (product_code)
 WHERE s.country_code = 'DE' GROUP BY s.store_type, s.country_code ORDER BY total_sales, store_type"""
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "stores_by_country": STORES_BY_COUNTRY_SQL,
     "top_store_localities": TOP_STORE_LOCALITIES_SQL,
     "staff_by_country": STAFF_BY_COUNTRY_SQL,
@@ -166,7 +166,7 @@ gaps AS (SELECT year, epoch(t) - epoch(lag(t) OVER (ORDER BY t)) AS gap FROM mom
 SELECT year, avg(gap) AS actual_time_taken FROM gaps GROUP BY year
 ORDER BY actual_time_taken DESC NULLS FIRST, CAST(year AS INTEGER), year LIMIT 5"""
 
-REFERENCE_SQL.update(
+DUCKDB_SQL.update(
     {
         "top_sales_months": TOP_SALES_MONTHS_SQL,
         "sales_pace_by_year": SALES_PACE_BY_YEAR_SQL,
@@ -201,7 +201,7 @@ GROUP BY level_0, "index", date_uuid, first_name, last_name, user_uuid, card_num
          product_code, col_1, product_quantity
 HAVING count(*) > 1"""
 
-REFERENCE_SQL.update(
+DUCKDB_SQL.update(
     {
         "top_sales_year_months": TOP_SALES_YEAR_MONTHS_SQL,
         "revenue_by_store": REVENUE_BY_STORE_SQL,

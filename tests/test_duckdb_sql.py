@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from starmart import jobs
-from starmart.plans.reference_sql import REFERENCE_SQL
+from starmart.plans.duckdb_sql import DUCKDB_SQL
 
 TABLES = ["legacy_users", "card_details", "store_details", "products", "date_details", "orders_table"]
 ORDERED = {
@@ -32,10 +32,10 @@ def sample(request, data_dir):
     return folder, con
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, sample, name):
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
+def test_matches_duckdb_sql(spark, sample, name):
     folder, con = sample
-    want = [tuple(normal(v) for v in row) for row in con.execute(REFERENCE_SQL[name]).fetchall()]
+    want = [tuple(normal(v) for v in row) for row in con.execute(DUCKDB_SQL[name]).fetchall()]
     got = [tuple(normal(v) for v in row) for row in getattr(jobs, name)(spark, folder).collect()]
     if name in ORDERED:
         assert got == want
