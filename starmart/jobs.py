@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.operators.ordering import dense_index
 from starmart.operators.rows import drop_rows_by_id as drop_listed_rows
 from starmart.operators.rows import patch_cells as patch_listed_cells
-from starmart.plans import audits, business, forecast, sales, warehouse
+from starmart.plans import audits, baskets, business, forecast, sales, warehouse
 from starmart.plans.cleaning import clean_products
 from starmart.plans.star import RawStar
 from starmart.session import warehouse_root
@@ -363,3 +363,8 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue forecast for the next three months per store type."""
     return forecast.monthly_revenue_forecast(_star(spark, folder))
+
+
+def frequent_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty product pairs most often bought in the same basket, exactly."""
+    return baskets.frequent_product_pairs(_star(spark, folder))
