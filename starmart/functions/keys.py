@@ -22,8 +22,15 @@ def canonical_uuid(col: Column) -> Column:
     Null for a null or a text that is not a UUID; pair with :func:`is_uuid`
     to tell the two apart.
     """
-    hex32 = F.lower(F.regexp_replace(col, r"[{}-]", ""))
-    canonical = F.regexp_replace(
-        hex32, r"\A(.{8})(.{4})(.{4})(.{4})(.{12})\z", "$1-$2-$3-$4-$5"
+    # Hex letters lower-cased and braces and hyphens deleted in one pass (the
+    # text is already known to be a UUID, so no other character occurs).
+    hex32 = F.translate(col, "ABCDEF{}-", "abcdef")
+    canonical = F.concat_ws(
+        "-",
+        F.substring(hex32, 1, 8),
+        F.substring(hex32, 9, 4),
+        F.substring(hex32, 13, 4),
+        F.substring(hex32, 17, 4),
+        F.substring(hex32, 21, 12),
     )
     return F.when(is_uuid(col), canonical)

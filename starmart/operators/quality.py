@@ -79,3 +79,36 @@ def column_levels(df: DataFrame, table_name: str, columns: list[str]) -> DataFra
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Union frames with the same columns by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def key_violations_across(tables: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Primary-key violations of several tables in one aggregation.
+
+    Each table contributes ``(table_name, key_value)`` rows; one grouping
+    counts them all.  Columns ``table_name, key_value, rows``.
+    """
+    keys = union_all(
+        [df.select(F.lit(name).alias("table_name"), c(key).cast("string").alias("key_value")) for name, df, key in tables]
+    )
+    counts = keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.filter((c("rows") > 1) | c("key_value").isNull())
+
+
+def missing_references_across(fact: DataFrame, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Foreign-key violations of several fact columns with one pass over the fact.
+
+    The fact's key columns are unpivoted to ``(column_name, key_value)`` and
+    counted with map-side combining, then anti-joined to the union of the
+    dimensions' keys tagged with the same column name.  Nulls never violate.
+    Columns ``column_name, key_value, rows``.
+    """
+    values = fact.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(col).alias("column_name"), c(col).cast("string").alias("key_value")) for col, _, _ in references])
+        ).alias("v")
+    ).select("v.*").filter(c("key_value").isNotNull())
+    per_value = values.groupBy("column_name", "key_value").agg(F.count(F.lit(1)).alias("rows"))
+    held = union_all(
+        [dim.select(F.lit(col).alias("column_name"), c(key).cast("string").alias("key_value")) for col, dim, key in references]
+    )
+    return per_value.join(held, ["column_name", "key_value"], "left_anti")

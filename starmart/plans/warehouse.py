@@ -3,10 +3,12 @@ business questions over the published tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.quality import key_violations, missing_references, union_all
+from starmart.operators.quality import key_violations_across, missing_references_across
 from starmart.plans import business
 from starmart.plans.star import CLEANERS, PublishedStar, RawStar, Star
 from starmart.schemas import FOREIGN_KEYS, STAR_TABLES
@@ -27,55 +29,70 @@ def load_warehouse(spark: SparkSession, raw: RawStar, root: str) -> DataFrame:
     what was written.
     """
     run_id = new_run_id()
-    stats = []
-    for name, (source, _) in CLEANERS.items():
-        cleaned = raw.cleaned(name)
-        publish_table(cleaned.kept, root, name, run_id)
-        publish_table(cleaned.rejected, root, f"rejected/{name}", run_id)
+    cleaned = {name: raw.cleaned(name) for name in CLEANERS}
+
+    def load(name: str) -> tuple:
+        source, _ = CLEANERS[name]
+        publish_table(cleaned[name].kept, root, name, run_id)
+        publish_table(cleaned[name].rejected, root, f"rejected/{name}", run_id)
         rows_in = raw.raw(source).count()
         rows_out = spark.read.parquet(f"{root}/{name}").count()
-        stats.append((name, rows_in, rows_out, rows_in - rows_out))
+        return (name, rows_in, rows_out, rows_in - rows_out)
+
+    # The six tables are independent: their jobs are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=len(CLEANERS)) as pool:
+        stats = list(pool.map(load, CLEANERS))
     return spark.createDataFrame(stats, "table_name string, rows_in bigint, rows_out bigint, rows_rejected bigint")
 
 
+def _primary_key_violations(star: Star) -> DataFrame:
+    return key_violations_across([(t, star.table(t), k) for t, k in PRIMARY_KEYS.items()])
+
+
+def _foreign_key_violations(star: Star) -> DataFrame:
+    return missing_references_across(star.orders, [(col, star.table(dim), col) for col, dim in FOREIGN_KEYS])
+
+
 def check_primary_keys(star: Star) -> DataFrame:
     """Key values breaking uniqueness or non-nullness in the five dimensions."""
-    return union_all(
-        [key_violations(star.table(t), k).select(F.lit(t).alias("table_name"), "key_value", "rows") for t, k in PRIMARY_KEYS.items()]
-    )
+    return _primary_key_violations(star).select("table_name", "key_value", "rows")
 
 
 def check_foreign_keys(star: Star) -> DataFrame:
     """Fact key values with no matching dimension row; nulls never violate."""
-    return union_all(
-        [
-            missing_references(star.orders, col, star.table(dim), col).select(
-                F.lit(col).alias("column_name"), "key_value", "rows"
-            )
-            for col, dim in FOREIGN_KEYS
-        ]
-    )
+    return _foreign_key_violations(star).select("column_name", "key_value", "rows")
 
 
 def conform_star(star: Star) -> DataFrame:
-    """Violations per constraint: five primary and five foreign keys, ten rows."""
-    frames = []
-    for table, key in sorted(PRIMARY_KEYS.items()):
-        frames.append(_summarise(key_violations(star.table(table), key), "primary", table, key))
-    for col, dim in FOREIGN_KEYS:
-        frames.append(_summarise(missing_references(star.orders, col, star.table(dim), col), "foreign", "orders_table", col))
-    return union_all(frames)
-
-
-def _summarise(violations: DataFrame, kind: str, table: str, column: str) -> DataFrame:
-    return violations.agg(
-        F.count(F.lit(1)).alias("violating_values"), F.coalesce(F.sum("rows"), F.lit(0)).alias("violating_rows")
-    ).select(
-        F.lit(kind).alias("constraint_kind"),
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        c("violating_values").cast("bigint").alias("violating_values"),
-        c("violating_rows").cast("bigint").alias("violating_rows"),
+    """Violations per constraint: five primary and five foreign keys, ten rows.
+
+    Both checks are single passes (one aggregation over the dimensions' keys,
+    one over the fact's key columns); a constraint without violations gets
+    zeros from the small list of constraints.
+    """
+    spark = star.orders.sparkSession
+    constraints = spark.createDataFrame(
+        [("primary", t, k) for t, k in sorted(PRIMARY_KEYS.items())]
+        + [("foreign", "orders_table", col) for col, _ in FOREIGN_KEYS],
+        "constraint_kind string, table_name string, column_name string",
+    )
+    pk = _primary_key_violations(star).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rows").alias("r")
+    ).select(F.lit("primary").alias("constraint_kind"), "table_name", "n", "r")
+    fk = _foreign_key_violations(star).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rows").alias("r")
+    ).select(F.lit("foreign").alias("constraint_kind"), F.col("column_name").alias("fk_column"), "n", "r")
+    out = constraints.join(F.broadcast(pk), ["constraint_kind", "table_name"], "left").join(
+        F.broadcast(fk),
+        (constraints["constraint_kind"] == fk["constraint_kind"]) & (constraints["column_name"] == fk["fk_column"]),
+        "left",
+    )
+    return out.select(
+        constraints["constraint_kind"],
+        constraints["table_name"],
+        constraints["column_name"],
+        F.coalesce(pk["n"], fk["n"], F.lit(0)).cast("bigint").alias("violating_values"),
+        F.coalesce(pk["r"], fk["r"], F.lit(0)).cast("bigint").alias("violating_rows"),
     )
 
 
@@ -93,9 +110,15 @@ def business_questions_report(spark: SparkSession, root: str) -> DataFrame:
     Returns ``question, result_rows``.
     """
     star = PublishedStar(spark, root)
+    for name in CLEANERS:
+        star.table(name)
     run_id = new_run_id()
-    out = []
-    for question, answer in business.QUESTIONS.items():
-        publish_table(answer(star).coalesce(1), root, f"answers/{question}", run_id)
-        out.append((question, spark.read.parquet(f"{root}/answers/{question}").count()))
+
+    def answer(question: str) -> tuple:
+        publish_table(business.QUESTIONS[question](star).coalesce(1), root, f"answers/{question}", run_id)
+        return (question, spark.read.parquet(f"{root}/answers/{question}").count())
+
+    # The answers are independent small jobs over the same published tables.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = list(pool.map(answer, business.QUESTIONS))
     return spark.createDataFrame(out, "question string, result_rows bigint")
