@@ -210,3 +210,99 @@ DUCKDB_SQL.update(
         "duplicate_order_rows": DUPLICATE_ORDER_ROWS_SQL,
     }
 )
+
+_DAY_FIRST_LAYOUTS = _LAYOUTS[:-2] + ["%d/%m/%Y", "%m/%d/%Y"]
+
+
+def _parse_day_first(col: str) -> str:
+    return "coalesce(" + ", ".join(f"CAST(try_strptime({col}, '{f}') AS DATE)" for f in _DAY_FIRST_LAYOUTS) + ")"
+
+
+DIM_USERS_SQL = f"""
+dim_users AS (
+  SELECT lower(first_name) AS first_name, lower(last_name) AS last_name, dob AS date_of_birth,
+         lower(company) AS company, lower(email_address) AS email_address,
+         replace(replace(lower(address), chr(10), ', '), '/', '') AS address, country, code AS country_code,
+         phone_number, joined AS join_date, {_canonical_uuid('user_uuid')} AS user_uuid
+  FROM (SELECT *, {_parse('date_of_birth')} AS dob, {_parse('join_date')} AS joined,
+               replace(country_code, 'GGB', 'GB') AS code FROM legacy_users) u
+  WHERE first_name IS NOT NULL AND first_name <> 'NULL' AND NOT regexp_matches(first_name, '\\p{{Nd}}')
+    AND NOT (date_of_birth IS NOT NULL AND dob IS NULL) AND NOT (join_date IS NOT NULL AND joined IS NULL)
+    AND NOT {_bad_uuid('user_uuid')}
+    AND coalesce(length(first_name) <= 255, true) AND coalesce(length(last_name) <= 255, true)
+    AND coalesce(length(code) <= 3, true)
+)"""
+
+DIM_CARD_DETAILS_SQL = f"""
+dim_card_details AS (
+  SELECT CASE WHEN ltrim(digits, '0') = '' THEN '0' ELSE ltrim(digits, '0') END AS card_number,
+         expiry_date, card_provider, paid AS date_payment_confirmed
+  FROM (SELECT *, replace(card_number, '?', '') AS digits, {_parse_day_first('date_payment_confirmed')} AS paid
+        FROM card_details) c
+  WHERE card_number IS NOT NULL AND expiry_date IS NOT NULL AND card_provider IS NOT NULL
+    AND date_payment_confirmed IS NOT NULL
+    AND regexp_full_match(digits, '[0-9]+')
+    AND length(CASE WHEN ltrim(digits, '0') = '' THEN '0' ELSE ltrim(digits, '0') END) <= 19
+    AND paid IS NOT NULL AND length(expiry_date) <= 5
+)"""
+
+_MONEY = "CAST(round(sum(p.product_price * f.product_quantity), 2) AS DECIMAL(38,2))"
+
+CARD_PROVIDER_MIX_SQL = f"""WITH {DIM_CARD_DETAILS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT c.card_provider, count(DISTINCT f.card_number) AS cards, count(*) AS orders,
+       CAST(sum(f.product_quantity) AS BIGINT) AS units, {_MONEY} AS total_sales
+FROM fact f JOIN dim_card_details c USING (card_number) JOIN dim_products p USING (product_code)
+GROUP BY c.card_provider"""
+
+REVENUE_BY_CUSTOMER_COUNTRY_SQL = f"""WITH {DIM_USERS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT u.country_code, count(DISTINCT f.user_uuid) AS customers, count(*) AS orders,
+       CAST(sum(f.product_quantity) AS BIGINT) AS units, {_MONEY} AS total_sales
+FROM fact f JOIN dim_users u USING (user_uuid) JOIN dim_products p USING (product_code)
+GROUP BY u.country_code"""
+
+INACTIVE_CUSTOMERS_SQL = f"""WITH {DIM_USERS_SQL}, {ORDERS_SQL}
+SELECT u.country_code, count(*) AS users,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.user_uuid = u.user_uuid)) AS inactive_users
+FROM dim_users u GROUP BY u.country_code"""
+
+CHECK_FOREIGN_KEYS_SQL = f"""WITH {DIM_USERS_SQL}, {DIM_CARD_DETAILS_SQL}, {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL},
+{DIM_DATE_TIMES_SQL}, {ORDERS_SQL}
+SELECT 'card_number' AS column_name, card_number AS key_value, count(*) AS rows FROM fact
+WHERE card_number IS NOT NULL AND card_number NOT IN (SELECT card_number FROM dim_card_details WHERE card_number IS NOT NULL)
+GROUP BY card_number
+UNION ALL
+SELECT 'date_uuid', date_uuid, count(*) FROM fact
+WHERE date_uuid IS NOT NULL AND date_uuid NOT IN (SELECT date_uuid FROM dim_date_times WHERE date_uuid IS NOT NULL)
+GROUP BY date_uuid
+UNION ALL
+SELECT 'product_code', product_code, count(*) FROM fact
+WHERE product_code IS NOT NULL AND product_code NOT IN (SELECT product_code FROM dim_products WHERE product_code IS NOT NULL)
+GROUP BY product_code
+UNION ALL
+SELECT 'store_code', store_code, count(*) FROM fact
+WHERE store_code IS NOT NULL AND store_code NOT IN (SELECT store_code FROM dim_store_details WHERE store_code IS NOT NULL)
+GROUP BY store_code
+UNION ALL
+SELECT 'user_uuid', user_uuid, count(*) FROM fact
+WHERE user_uuid IS NOT NULL AND user_uuid NOT IN (SELECT user_uuid FROM dim_users WHERE user_uuid IS NOT NULL)
+GROUP BY user_uuid"""
+
+UNSOLD_PRODUCTS_SQL = f"""WITH {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT product_code, category, still_available FROM dim_products p
+WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.product_code = p.product_code)"""
+
+REVENUE_BY_WEIGHT_CLASS_SQL = f"""WITH {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT p.weight_class, count(*) AS orders, CAST(sum(f.product_quantity) AS BIGINT) AS units, {_MONEY} AS total_sales,
+       sum(p.weight_in_kg * f.product_quantity) AS shipped_kg
+FROM fact f JOIN dim_products p USING (product_code) GROUP BY p.weight_class"""
+
+DUCKDB_SQL.update(
+    {
+        "card_provider_mix": CARD_PROVIDER_MIX_SQL,
+        "revenue_by_customer_country": REVENUE_BY_CUSTOMER_COUNTRY_SQL,
+        "inactive_customers": INACTIVE_CUSTOMERS_SQL,
+        "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
+        "unsold_products": UNSOLD_PRODUCTS_SQL,
+        "revenue_by_weight_class": REVENUE_BY_WEIGHT_CLASS_SQL,
+    }
+)
