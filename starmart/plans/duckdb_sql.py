@@ -35,8 +35,11 @@ def _canonical_uuid(col: str) -> str:
 
 DIM_STORE_DETAILS_SQL = f"""
 dim_store_details AS (
-  SELECT replace(replace(address, chr(10), ', '), '/', '') AS address, locality, store_code,
-         staff AS staff_numbers, opened AS opening_date, store_type, country_code, cont AS continent
+  SELECT replace(replace(address, chr(10), ', '), '/', '') AS address,
+         CASE WHEN regexp_full_match(longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(longitude AS DOUBLE) END AS longitude,
+         locality, store_code, staff AS staff_numbers, opened AS opening_date, store_type,
+         CASE WHEN regexp_full_match(latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(latitude AS DOUBLE) END AS latitude,
+         country_code, cont AS continent
   FROM (
     SELECT *, {_parse('opening_date')} AS opened,
            TRY_CAST(NULLIF(regexp_replace(staff_numbers, '[^0-9]', '', 'g'), '') AS SMALLINT) AS staff,
@@ -69,8 +72,8 @@ _WEIGHT_KG = """CASE
 
 DIM_PRODUCTS_SQL = f"""
 dim_products AS (
-  SELECT product_name, price AS product_price, kg AS weight_in_kg, category, product_code,
-         removed IS DISTINCT FROM 'Removed' AS still_available,
+  SELECT unnamed_0, product_name, price AS product_price, kg AS weight_in_kg, category, "EAN", added AS date_added,
+         {_canonical_uuid('uuid')} AS uuid, removed IS DISTINCT FROM 'Removed' AS still_available, product_code,
          CASE WHEN kg < 2 THEN 'Light' WHEN kg < 40 THEN 'Mid-Sized' WHEN kg < 140 THEN 'Heavy'
               WHEN kg >= 140 THEN 'Truck_Required' END AS weight_class
   FROM (
@@ -306,3 +309,301 @@ DUCKDB_SQL.update(
         "revenue_by_weight_class": REVENUE_BY_WEIGHT_CLASS_SQL,
     }
 )
+
+_LINES = "fact f JOIN dim_products p USING (product_code)"
+_MEASURES = f"count(*) AS orders, CAST(sum(f.product_quantity) AS BIGINT) AS units, {_MONEY} AS total_sales"
+_SALE_DATE = "make_date(CAST(d.year AS INTEGER), CAST(d.month AS INTEGER), CAST(d.day AS INTEGER))"
+
+LOAD_USERS_SQL = f"WITH {DIM_USERS_SQL} SELECT * FROM dim_users"
+LOAD_CARD_DETAILS_SQL = f"WITH {DIM_CARD_DETAILS_SQL} SELECT * FROM dim_card_details"
+LOAD_STORE_DETAILS_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}
+SELECT address, longitude, locality, store_code, staff_numbers, opening_date, store_type, latitude, country_code, continent
+FROM dim_store_details"""
+LOAD_PRODUCTS_SQL = f"""WITH {DIM_PRODUCTS_SQL}
+SELECT product_name, product_price, weight_in_kg, category, "EAN", date_added, uuid, still_available, product_code, weight_class
+FROM dim_products"""
+LOAD_ORDERS_SQL = f"WITH {ORDERS_SQL} SELECT * FROM fact"
+LOAD_SALE_TIMES_SQL = f"WITH {DIM_DATE_TIMES_SQL} SELECT * FROM dim_date_times"
+
+DAILY_SALES_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT {_SALE_DATE} AS sale_date, {_MEASURES} FROM {_LINES} JOIN dim_date_times d USING (date_uuid) GROUP BY 1"""
+
+SALES_BY_HOUR_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT CAST(substr(d.timestamp, 1, 2) AS INTEGER) AS hour, {_MEASURES}
+FROM {_LINES} JOIN dim_date_times d USING (date_uuid) GROUP BY 1"""
+
+SALES_BY_WEEKDAY_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT CAST(isodow({_SALE_DATE}) AS INTEGER) AS weekday, {_MEASURES}
+FROM {_LINES} JOIN dim_date_times d USING (date_uuid) GROUP BY 1"""
+
+REVENUE_BY_COUNTRY_MONTH_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}, {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT s.country_code, d.year, d.month, {_MEASURES}
+FROM {_LINES} JOIN dim_store_details s USING (store_code) JOIN dim_date_times d USING (date_uuid)
+GROUP BY s.country_code, d.year, d.month"""
+
+MONTHLY_REVENUE_RUNNING_TOTAL_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL},
+m AS (SELECT d.year, d.month, sum(p.product_price * f.product_quantity) AS sales
+      FROM {_LINES} JOIN dim_date_times d USING (date_uuid) GROUP BY d.year, d.month)
+SELECT year, month, CAST(round(sales, 2) AS DECIMAL(38,2)) AS total_sales,
+       CAST(round(sum(sales) OVER (PARTITION BY year ORDER BY CAST(month AS INTEGER)
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS DECIMAL(38,2)) AS running_total
+FROM m"""
+
+YEAR_OVER_YEAR_GROWTH_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL},
+y AS (SELECT d.year, CAST(d.year AS INTEGER) AS n, {_MONEY} AS total_sales
+      FROM {_LINES} JOIN dim_date_times d USING (date_uuid) GROUP BY d.year)
+SELECT a.year, a.total_sales, b.total_sales AS previous_year_sales,
+       CASE WHEN b.total_sales <> 0 THEN CAST(a.total_sales - b.total_sales AS DOUBLE) / CAST(b.total_sales AS DOUBLE) * 100 END
+       AS growth_pct
+FROM y a LEFT JOIN y b ON b.n = a.n - 1"""
+
+TOP_STORES_PER_MONTH_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL},
+m AS (SELECT d.year, d.month, f.store_code, {_MONEY} AS total_sales
+      FROM {_LINES} JOIN dim_date_times d USING (date_uuid) GROUP BY d.year, d.month, f.store_code),
+r AS (SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY total_sales DESC NULLS FIRST,
+                                   store_code ASC NULLS LAST) AS store_rank FROM m)
+SELECT year, month, CAST(store_rank AS INTEGER) AS store_rank, store_code, total_sales FROM r WHERE store_rank <= 3"""
+
+TOP_CUSTOMERS_SQL = f"""WITH {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT f.user_uuid, {_MEASURES} FROM {_LINES} GROUP BY f.user_uuid
+ORDER BY total_sales DESC NULLS FIRST, user_uuid ASC NULLS LAST LIMIT 10"""
+
+AVERAGE_BASKET_BY_STORE_TYPE_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT s.store_type, count(*) AS orders, avg(CAST(f.product_quantity AS DOUBLE)) AS avg_units,
+       avg(CAST(p.product_price * f.product_quantity AS DOUBLE)) AS avg_row_sales
+FROM {_LINES} JOIN dim_store_details s USING (store_code) GROUP BY s.store_type"""
+
+REMOVED_PRODUCTS_STILL_SELLING_SQL = f"""WITH {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT p.product_code, {_MEASURES} FROM {_LINES} WHERE NOT p.still_available GROUP BY p.product_code"""
+
+_PER_STORE = f"s2 AS (SELECT f.store_code, sum(p.product_price * f.product_quantity) AS sales FROM {_LINES} GROUP BY f.store_code)"
+
+REVENUE_PER_STAFF_MEMBER_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}, {_PER_STORE}
+SELECT s.store_code, s.staff_numbers, CAST(round(coalesce(s2.sales, 0), 2) AS DECIMAL(38,2)) AS total_sales,
+       CAST(round(coalesce(s2.sales, 0), 2) AS DOUBLE) / s.staff_numbers AS sales_per_staff
+FROM dim_store_details s LEFT JOIN s2 USING (store_code) WHERE s.staff_numbers > 0"""
+
+STORE_OPENING_COHORTS_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}, {_PER_STORE}
+SELECT CAST(year(s.opening_date) AS INTEGER) AS opening_year, count(*) AS stores,
+       CAST(round(coalesce(sum(s2.sales), 0), 2) AS DECIMAL(38,2)) AS total_sales
+FROM dim_store_details s LEFT JOIN s2 USING (store_code) GROUP BY 1"""
+
+_PER_USER = f"""pu AS (SELECT f.user_uuid, sum(p.product_price * f.product_quantity) AS sales FROM {_LINES}
+                WHERE f.user_uuid IS NOT NULL GROUP BY f.user_uuid)"""
+
+USER_JOIN_COHORTS_SQL = f"""WITH {DIM_USERS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}, {_PER_USER},
+buyers AS (SELECT DISTINCT user_uuid FROM fact WHERE user_uuid IS NOT NULL)
+SELECT CAST(year(u.join_date) AS INTEGER) AS join_year, count(*) AS users,
+       count(DISTINCT CASE WHEN b.user_uuid IS NOT NULL THEN u.user_uuid END) AS buying_users,
+       CAST(round(coalesce(sum(pu.sales), 0), 2) AS DECIMAL(38,2)) AS total_sales
+FROM dim_users u LEFT JOIN buyers b ON b.user_uuid = u.user_uuid LEFT JOIN pu ON pu.user_uuid = u.user_uuid
+GROUP BY 1"""
+
+CUSTOMER_BIRTH_DECADES_SQL = f"""WITH {DIM_USERS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}, {_PER_USER}
+SELECT CAST(floor(year(u.date_of_birth) / 10) * 10 AS INTEGER) AS decade, count(DISTINCT u.user_uuid) AS customers,
+       CAST(round(coalesce(sum(pu.sales), 0), 2) AS DECIMAL(38,2)) AS total_sales
+FROM dim_users u LEFT JOIN pu ON pu.user_uuid = u.user_uuid GROUP BY 1"""
+
+STORE_TYPE_SHARE_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL},
+total AS (SELECT count(*) AS n FROM fact)
+SELECT {_MONEY} AS total_sales, s.store_type, (200 * count(*) + max(total.n)) // (2 * max(total.n)) AS "percentage_total(%)"
+FROM {_LINES} JOIN dim_store_details s USING (store_code), total GROUP BY s.store_type"""
+
+CHECK_PRIMARY_KEYS_SQL = f"""WITH {DIM_USERS_SQL}, {DIM_CARD_DETAILS_SQL}, {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL},
+{DIM_DATE_TIMES_SQL},
+k AS (SELECT 'dim_card_details' AS table_name, card_number AS key_value FROM dim_card_details
+      UNION ALL SELECT 'dim_date_times', date_uuid FROM dim_date_times
+      UNION ALL SELECT 'dim_products', product_code FROM dim_products
+      UNION ALL SELECT 'dim_store_details', store_code FROM dim_store_details
+      UNION ALL SELECT 'dim_users', user_uuid FROM dim_users)
+SELECT table_name, key_value, count(*) AS rows FROM k GROUP BY table_name, key_value
+HAVING count(*) > 1 OR key_value IS NULL"""
+
+CONFORM_STAR_SQL = f"""WITH pk AS ({CHECK_PRIMARY_KEYS_SQL}), fk AS ({CHECK_FOREIGN_KEYS_SQL}),
+c(constraint_kind, table_name, column_name) AS (VALUES
+  ('primary', 'dim_card_details', 'card_number'), ('primary', 'dim_date_times', 'date_uuid'),
+  ('primary', 'dim_products', 'product_code'), ('primary', 'dim_store_details', 'store_code'),
+  ('primary', 'dim_users', 'user_uuid'), ('foreign', 'orders_table', 'card_number'),
+  ('foreign', 'orders_table', 'date_uuid'), ('foreign', 'orders_table', 'product_code'),
+  ('foreign', 'orders_table', 'store_code'), ('foreign', 'orders_table', 'user_uuid'))
+SELECT c.constraint_kind, c.table_name, c.column_name,
+       CAST(CASE WHEN c.constraint_kind = 'primary' THEN (SELECT count(*) FROM pk WHERE pk.table_name = c.table_name)
+                 ELSE (SELECT count(*) FROM fk WHERE fk.column_name = c.column_name) END AS BIGINT) AS violating_values,
+       CAST(CASE WHEN c.constraint_kind = 'primary' THEN (SELECT coalesce(sum(rows), 0) FROM pk WHERE pk.table_name = c.table_name)
+                 ELSE (SELECT coalesce(sum(rows), 0) FROM fk WHERE fk.column_name = c.column_name) END AS BIGINT) AS violating_rows
+FROM c"""
+
+CATEGORY_LEVELS_SQL = f"""WITH {DIM_USERS_SQL}, {DIM_CARD_DETAILS_SQL}, {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL},
+{DIM_DATE_TIMES_SQL},
+v AS (SELECT 'dim_users' AS table_name, 'country' AS column_name, country AS value FROM dim_users
+      UNION ALL SELECT 'dim_users', 'country_code', country_code FROM dim_users
+      UNION ALL SELECT 'dim_card_details', 'card_provider', card_provider FROM dim_card_details
+      UNION ALL SELECT 'dim_store_details', 'continent', continent FROM dim_store_details
+      UNION ALL SELECT 'dim_store_details', 'store_type', store_type FROM dim_store_details
+      UNION ALL SELECT 'dim_store_details', 'country_code', country_code FROM dim_store_details
+      UNION ALL SELECT 'dim_products', 'category', category FROM dim_products
+      UNION ALL SELECT 'dim_products', 'still_available', CAST(still_available AS VARCHAR) FROM dim_products
+      UNION ALL SELECT 'dim_date_times', 'time_period', time_period FROM dim_date_times)
+SELECT table_name, column_name, value, count(*) AS rows FROM v GROUP BY ALL"""
+
+_KEPT_SALE_ROWS = f"""kept AS (
+  SELECT source_file, row_key, timestamp, CAST(CAST(month AS INTEGER) AS VARCHAR) AS month,
+         CAST(CAST(year AS INTEGER) AS VARCHAR) AS year, CAST(CAST(day AS INTEGER) AS VARCHAR) AS day, time_period,
+         {_canonical_uuid('date_uuid')} AS date_uuid,
+         strptime(CAST(year AS INTEGER) || '-' || CAST(month AS INTEGER) || '-' || CAST(day AS INTEGER) || ' ' || timestamp,
+                  '%Y-%m-%d %H:%M:%S') AS sale_moment
+  FROM date_details
+  WHERE timestamp IS NOT NULL AND NOT regexp_matches(timestamp, '\\p{{L}}')
+    AND regexp_full_match(year, '[+-]?[0-9]{{1,18}}') AND regexp_full_match(month, '[+-]?[0-9]{{1,18}}')
+    AND regexp_full_match(day, '[+-]?[0-9]{{1,18}}')
+    AND regexp_full_match(timestamp, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+    AND TRY_CAST(year AS INTEGER) BETWEEN 1 AND 9999
+    AND try_strptime(CAST(year AS INTEGER) || '-' || CAST(month AS INTEGER) || '-' || CAST(day AS INTEGER)
+                     || ' ' || timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    AND coalesce(length(time_period) <= 12, true) AND NOT {_bad_uuid('date_uuid')}
+)"""
+
+LATE_SALE_TIMES_SQL = f"""WITH {_KEPT_SALE_ROWS},
+per_file AS (SELECT source_file, max(sale_moment) AS newest FROM kept GROUP BY source_file),
+bar AS (SELECT source_file, max(newest) OVER (ORDER BY source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+        FROM per_file)
+SELECT k.source_file, k.row_key, k.date_uuid, k.sale_moment,
+       CAST(epoch(b.before) - epoch(k.sale_moment) AS BIGINT) AS lateness_seconds
+FROM kept k JOIN bar b USING (source_file) WHERE k.sale_moment < b.before"""
+
+REDELIVERED_SALE_TIMES_SQL = f"""WITH {_KEPT_SALE_ROWS}
+SELECT date_uuid, count(*) AS deliveries, min(source_file) AS first_file, max(source_file) AS last_file,
+       count(DISTINCT (timestamp, month, year, day, time_period)) > 1 AS conflicting
+FROM kept WHERE date_uuid IS NOT NULL GROUP BY date_uuid HAVING count(*) > 1"""
+
+UNPARSEABLE_DATES_SQL = f"""
+SELECT 'legacy_users' AS table_name, 'date_of_birth' AS column_name, date_of_birth AS raw_value, count(*) AS rows
+FROM legacy_users WHERE date_of_birth IS NOT NULL AND {_parse('date_of_birth')} IS NULL GROUP BY date_of_birth
+UNION ALL SELECT 'legacy_users', 'join_date', join_date, count(*) FROM legacy_users
+WHERE join_date IS NOT NULL AND {_parse('join_date')} IS NULL GROUP BY join_date
+UNION ALL SELECT 'store_details', 'opening_date', opening_date, count(*) FROM store_details
+WHERE opening_date IS NOT NULL AND {_parse('opening_date')} IS NULL GROUP BY opening_date
+UNION ALL SELECT 'products', 'date_added', date_added, count(*) FROM products
+WHERE date_added IS NOT NULL AND {_parse('date_added')} IS NULL GROUP BY date_added
+UNION ALL SELECT 'card_details', 'date_payment_confirmed', date_payment_confirmed, count(*) FROM card_details
+WHERE date_payment_confirmed IS NOT NULL AND {_parse_day_first('date_payment_confirmed')} IS NULL
+GROUP BY date_payment_confirmed"""
+
+WEIGHT_NOTATION_MIX_SQL = """
+SELECT CASE WHEN weight IS NULL THEN 'missing'
+            WHEN regexp_full_match(weight, '[0-9]+kg') THEN 'Nkg'
+            WHEN regexp_full_match(weight, '[0-9]+ml') THEN 'Nml'
+            WHEN regexp_full_match(weight, '[0-9]+kg \\.') THEN 'Nkg .'
+            WHEN regexp_full_match(weight, '[0-9]+oz') THEN 'Noz'
+            WHEN regexp_full_match(weight, '[0-9]+g') THEN 'Ng'
+            WHEN regexp_full_match(weight, '[0-9]+ x [0-9]+kg') THEN 'N x Mkg'
+            WHEN regexp_full_match(weight, '[+-]?[0-9]+(\\.[0-9]+)?g') THEN 'Rg'
+            WHEN regexp_full_match(weight, '[+-]?[0-9]+(\\.[0-9]+)?kg') THEN 'Rkg'
+            WHEN regexp_full_match(weight, '[0-9]+ x [0-9]+g') THEN 'N x Mg'
+            WHEN regexp_full_match(weight, '[0-9]+g \\.') THEN 'Ng .'
+            ELSE 'unknown' END AS notation, count(*) AS lines
+FROM products GROUP BY 1"""
+
+DENSE_ROW_INDEX_SQL = f"""WITH {DIM_PRODUCTS_SQL}
+SELECT unnamed_0, product_code, row_number() OVER (ORDER BY unnamed_0, product_code) - 1 AS row_index FROM dim_products"""
+
+DROP_ROWS_BY_ID_SQL = "SELECT * FROM products WHERE unnamed_0 IS NULL OR unnamed_0 NOT IN (0, 1, 2)"
+
+PATCH_CELLS_SQL = """
+SELECT unnamed_0, product_name, product_price,
+       CASE WHEN unnamed_0 = 2 THEN NULL ELSE weight END AS weight, category, "EAN",
+       CASE WHEN unnamed_0 = 0 THEN '2018-10-22' WHEN unnamed_0 = 1 THEN '2017-09-06' ELSE date_added END AS date_added,
+       uuid, removed, product_code
+FROM products"""
+
+FREQUENT_PRODUCT_PAIRS_SQL = f"""WITH {ORDERS_SQL},
+inc AS (SELECT DISTINCT date_uuid, product_code FROM fact WHERE date_uuid IS NOT NULL AND product_code IS NOT NULL)
+SELECT a.product_code AS product_a, b.product_code AS product_b, count(*) AS baskets
+FROM inc a JOIN inc b ON a.date_uuid = b.date_uuid AND a.product_code < b.product_code
+GROUP BY 1, 2 ORDER BY baskets DESC, product_a, product_b LIMIT 20"""
+
+WIDE_SALES_TABLE_SQL = f"""WITH {DIM_USERS_SQL}, {DIM_CARD_DETAILS_SQL}, {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL},
+{DIM_DATE_TIMES_SQL}, {ORDERS_SQL}
+SELECT f.date_uuid, f.user_uuid, f.card_number, f.store_code, f.product_code, f.product_quantity,
+       strptime(d.year || '-' || d.month || '-' || d.day || ' ' || d.timestamp, '%Y-%m-%d %H:%M:%S') AS sale_moment,
+       s.store_type, s.country_code, u.country_code AS user_country_code, c.card_provider, p.category, p.product_price,
+       CAST(p.product_price * f.product_quantity AS DECIMAL(18,2)) AS line_sales
+FROM fact f JOIN dim_products p USING (product_code) JOIN dim_store_details s USING (store_code)
+JOIN dim_date_times d USING (date_uuid) JOIN dim_users u USING (user_uuid) JOIN dim_card_details c USING (card_number)"""
+
+SINK_TABLE_SQL = f"WITH {DIM_USERS_SQL} SELECT 'dim_users' AS table_name, count(*) AS rows_written FROM dim_users"
+
+LOAD_WAREHOUSE_SQL = f"""WITH {DIM_USERS_SQL}, {DIM_CARD_DETAILS_SQL}, {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL},
+{DIM_DATE_TIMES_SQL}, {ORDERS_SQL},
+c(table_name, rows_in, rows_out) AS (
+  SELECT 'dim_users', (SELECT count(*) FROM legacy_users), (SELECT count(*) FROM dim_users)
+  UNION ALL SELECT 'dim_card_details', (SELECT count(*) FROM card_details), (SELECT count(*) FROM dim_card_details)
+  UNION ALL SELECT 'dim_store_details', (SELECT count(*) FROM store_details), (SELECT count(*) FROM dim_store_details)
+  UNION ALL SELECT 'dim_products', (SELECT count(*) FROM products), (SELECT count(*) FROM dim_products)
+  UNION ALL SELECT 'orders_table', (SELECT count(*) FROM orders_table), (SELECT count(*) FROM fact)
+  UNION ALL SELECT 'dim_date_times', (SELECT count(*) FROM date_details), (SELECT count(*) FROM dim_date_times))
+SELECT table_name, rows_in, rows_out, rows_in - rows_out AS rows_rejected FROM c"""
+
+STREAM_MONTHLY_REVENUE_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
+SELECT d.year, d.month, {_MEASURES} FROM {_LINES} JOIN dim_date_times d USING (date_uuid) GROUP BY d.year, d.month"""
+
+STREAM_DAILY_SALE_COUNTS_SQL = f"""WITH {DIM_DATE_TIMES_SQL}
+SELECT {_SALE_DATE} AS sale_date, count(*) AS sales FROM dim_date_times d GROUP BY 1"""
+
+UPSERT_SALE_TIMES_SQL = f"""WITH {_KEPT_SALE_ROWS},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY date_uuid ORDER BY source_file DESC, CAST(row_key AS BIGINT) DESC) AS r
+           FROM kept)
+SELECT timestamp, month, year, day, time_period, date_uuid FROM ranked WHERE r = 1"""
+
+DUCKDB_SQL.update(
+    {
+        "load_users": LOAD_USERS_SQL,
+        "load_card_details": LOAD_CARD_DETAILS_SQL,
+        "load_store_details": LOAD_STORE_DETAILS_SQL,
+        "load_products": LOAD_PRODUCTS_SQL,
+        "load_orders": LOAD_ORDERS_SQL,
+        "load_sale_times": LOAD_SALE_TIMES_SQL,
+        "daily_sales": DAILY_SALES_SQL,
+        "sales_by_hour": SALES_BY_HOUR_SQL,
+        "sales_by_weekday": SALES_BY_WEEKDAY_SQL,
+        "revenue_by_country_month": REVENUE_BY_COUNTRY_MONTH_SQL,
+        "monthly_revenue_running_total": MONTHLY_REVENUE_RUNNING_TOTAL_SQL,
+        "year_over_year_growth": YEAR_OVER_YEAR_GROWTH_SQL,
+        "top_stores_per_month": TOP_STORES_PER_MONTH_SQL,
+        "top_customers": TOP_CUSTOMERS_SQL,
+        "average_basket_by_store_type": AVERAGE_BASKET_BY_STORE_TYPE_SQL,
+        "removed_products_still_selling": REMOVED_PRODUCTS_STILL_SELLING_SQL,
+        "revenue_per_staff_member": REVENUE_PER_STAFF_MEMBER_SQL,
+        "store_opening_cohorts": STORE_OPENING_COHORTS_SQL,
+        "user_join_cohorts": USER_JOIN_COHORTS_SQL,
+        "customer_birth_decades": CUSTOMER_BIRTH_DECADES_SQL,
+        "store_type_share": STORE_TYPE_SHARE_SQL,
+        "check_primary_keys": CHECK_PRIMARY_KEYS_SQL,
+        "conform_star": CONFORM_STAR_SQL,
+        "category_levels": CATEGORY_LEVELS_SQL,
+        "late_sale_times": LATE_SALE_TIMES_SQL,
+        "redelivered_sale_times": REDELIVERED_SALE_TIMES_SQL,
+        "unparseable_dates": UNPARSEABLE_DATES_SQL,
+        "weight_notation_mix": WEIGHT_NOTATION_MIX_SQL,
+        "dense_row_index": DENSE_ROW_INDEX_SQL,
+        "drop_rows_by_id": DROP_ROWS_BY_ID_SQL,
+        "patch_cells": PATCH_CELLS_SQL,
+        "frequent_product_pairs": FREQUENT_PRODUCT_PAIRS_SQL,
+        "wide_sales_table": WIDE_SALES_TABLE_SQL,
+        "sink_table": SINK_TABLE_SQL,
+        "load_warehouse": LOAD_WAREHOUSE_SQL,
+    }
+)
+
+# End states of the streaming and merge jobs, and what the connectors read back.
+STREAM_AND_SOURCE_SQL = {
+    "stream_sale_times": LOAD_SALE_TIMES_SQL,
+    "stream_orders_load": LOAD_ORDERS_SQL,
+    "stream_monthly_revenue": STREAM_MONTHLY_REVENUE_SQL,
+    "stream_daily_sale_counts": STREAM_DAILY_SALE_COUNTS_SQL,
+    "upsert_sale_times": UPSERT_SALE_TIMES_SQL,
+    "scan_csv": "SELECT * FROM products",
+    "scan_json_columns": "SELECT * FROM date_details",
+    "scan_document_tables": "SELECT * FROM card_details",
+    "scan_rest_entities": "SELECT * FROM store_details",
+}

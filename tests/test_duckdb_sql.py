@@ -1,5 +1,6 @@
 """Spark jobs against independent DuckDB SQL over the same raw tables."""
 
+import math
 from decimal import Decimal
 
 import duckdb
@@ -11,18 +12,29 @@ from starmart.plans.duckdb_sql import DUCKDB_SQL
 TABLES = ["legacy_users", "card_details", "store_details", "products", "date_details", "orders_table"]
 ORDERED = {
     "top_store_localities", "staff_by_country", "sales_by_channel", "country_store_type_sales",
-    "top_sales_months", "sales_pace_by_year", "top_sales_year_months",
+    "top_sales_months", "sales_pace_by_year", "top_sales_year_months", "top_customers",
+    "frequent_product_pairs",
 }
 
 
 def normal(value):
-    if isinstance(value, float):
-        return round(value, 6)
     if isinstance(value, Decimal):
-        return round(float(value), 6)
+        return float(value)
     return value
 
 
+def same(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_rows_equal(got, want):
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(same(x, y) for x, y in zip(g, w)), (g, w)
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def sample(request, data_dir):
     folder = f"{data_dir}/{request.param}"
@@ -38,7 +50,7 @@ def test_matches_duckdb_sql(spark, sample, name):
     want = [tuple(normal(v) for v in row) for row in con.execute(DUCKDB_SQL[name]).fetchall()]
     got = [tuple(normal(v) for v in row) for row in getattr(jobs, name)(spark, folder).collect()]
     if name in ORDERED:
-        assert got == want
+        assert_rows_equal(got, want)
     else:
-        key = lambda r: tuple((v is None, str(v)) for v in r)
-        assert sorted(got, key=key) == sorted(want, key=key)
+        key = lambda r: tuple((v is None, round(v, 3) if isinstance(v, float) else str(v)) for v in r)
+        assert_rows_equal(sorted(got, key=key), sorted(want, key=key))
