@@ -446,7 +446,7 @@ v AS (SELECT 'dim_users' AS table_name, 'country' AS column_name, country AS val
       UNION ALL SELECT 'dim_date_times', 'time_period', time_period FROM dim_date_times)
 SELECT table_name, column_name, value, count(*) AS rows FROM v GROUP BY ALL"""
 
-_KEPT_SALE_ROWS = f"""kept AS (
+KEPT_SALE_ROWS_SQL = f"""kept AS (
   SELECT source_file, row_key, timestamp, CAST(CAST(month AS INTEGER) AS VARCHAR) AS month,
          CAST(CAST(year AS INTEGER) AS VARCHAR) AS year, CAST(CAST(day AS INTEGER) AS VARCHAR) AS day, time_period,
          {_canonical_uuid('date_uuid')} AS date_uuid,
@@ -463,7 +463,7 @@ _KEPT_SALE_ROWS = f"""kept AS (
     AND coalesce(length(time_period) <= 12, true) AND NOT {_bad_uuid('date_uuid')}
 )"""
 
-LATE_SALE_TIMES_SQL = f"""WITH {_KEPT_SALE_ROWS},
+LATE_SALE_TIMES_SQL = f"""WITH {KEPT_SALE_ROWS_SQL},
 per_file AS (SELECT source_file, max(sale_moment) AS newest FROM kept GROUP BY source_file),
 bar AS (SELECT source_file, max(newest) OVER (ORDER BY source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
         FROM per_file)
@@ -471,7 +471,7 @@ SELECT k.source_file, k.row_key, k.date_uuid, k.sale_moment,
        CAST(epoch(b.before) - epoch(k.sale_moment) AS BIGINT) AS lateness_seconds
 FROM kept k JOIN bar b USING (source_file) WHERE k.sale_moment < b.before"""
 
-REDELIVERED_SALE_TIMES_SQL = f"""WITH {_KEPT_SALE_ROWS}
+REDELIVERED_SALE_TIMES_SQL = f"""WITH {KEPT_SALE_ROWS_SQL}
 SELECT date_uuid, count(*) AS deliveries, min(source_file) AS first_file, max(source_file) AS last_file,
        count(DISTINCT (timestamp, month, year, day, time_period)) > 1 AS conflicting
 FROM kept WHERE date_uuid IS NOT NULL GROUP BY date_uuid HAVING count(*) > 1"""
@@ -544,17 +544,6 @@ c(table_name, rows_in, rows_out) AS (
   UNION ALL SELECT 'dim_date_times', (SELECT count(*) FROM date_details), (SELECT count(*) FROM dim_date_times))
 SELECT table_name, rows_in, rows_out, rows_in - rows_out AS rows_rejected FROM c"""
 
-STREAM_MONTHLY_REVENUE_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
-SELECT d.year, d.month, {_MEASURES} FROM {_LINES} JOIN dim_date_times d USING (date_uuid) GROUP BY d.year, d.month"""
-
-STREAM_DAILY_SALE_COUNTS_SQL = f"""WITH {DIM_DATE_TIMES_SQL}
-SELECT {_SALE_DATE} AS sale_date, count(*) AS sales FROM dim_date_times d GROUP BY 1"""
-
-UPSERT_SALE_TIMES_SQL = f"""WITH {_KEPT_SALE_ROWS},
-ranked AS (SELECT *, row_number() OVER (PARTITION BY date_uuid ORDER BY source_file DESC, CAST(row_key AS BIGINT) DESC) AS r
-           FROM kept)
-SELECT timestamp, month, year, day, time_period, date_uuid FROM ranked WHERE r = 1"""
-
 DUCKDB_SQL.update(
     {
         "load_users": LOAD_USERS_SQL,
@@ -595,15 +584,37 @@ DUCKDB_SQL.update(
     }
 )
 
-# End states of the streaming and merge jobs, and what the connectors read back.
-STREAM_AND_SOURCE_SQL = {
-    "stream_sale_times": LOAD_SALE_TIMES_SQL,
-    "stream_orders_load": LOAD_ORDERS_SQL,
-    "stream_monthly_revenue": STREAM_MONTHLY_REVENUE_SQL,
-    "stream_daily_sale_counts": STREAM_DAILY_SALE_COUNTS_SQL,
-    "upsert_sale_times": UPSERT_SALE_TIMES_SQL,
-    "scan_csv": "SELECT * FROM products",
-    "scan_json_columns": "SELECT * FROM date_details",
-    "scan_document_tables": "SELECT * FROM card_details",
-    "scan_rest_entities": "SELECT * FROM store_details",
-}
+# Answer sizes of the nine business questions, in the order the report asks them.
+_QUESTION_SQL = [
+    ("stores_by_country", STORES_BY_COUNTRY_SQL),
+    ("top_store_localities", TOP_STORE_LOCALITIES_SQL),
+    ("top_sales_months", TOP_SALES_MONTHS_SQL),
+    ("sales_by_channel", SALES_BY_CHANNEL_SQL),
+    ("store_type_share", STORE_TYPE_SHARE_SQL),
+    ("top_sales_year_months", TOP_SALES_YEAR_MONTHS_SQL),
+    ("staff_by_country", STAFF_BY_COUNTRY_SQL),
+    ("country_store_type_sales", COUNTRY_STORE_TYPE_SALES_SQL),
+    ("sales_pace_by_year", SALES_PACE_BY_YEAR_SQL),
+]
+BUSINESS_QUESTIONS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS question, (SELECT count(*) FROM ({sql})) AS result_rows" for name, sql in _QUESTION_SQL
+)
+
+
+def _profile_sql() -> str:
+    from starmart.schemas import RAW_SCHEMAS
+
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for field in schema.fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, "
+                f"'{field.dataType.simpleString()}' AS data_type, count(\"{field.name}\") AS non_null, count(*) AS rows "
+                f"FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_TABLE_SQL = _profile_sql()
+
+DUCKDB_SQL.update({"business_questions_report": BUSINESS_QUESTIONS_REPORT_SQL, "profile_table": PROFILE_TABLE_SQL})

@@ -66,6 +66,7 @@ def test_store_service_reads_every_number_once(spark, tmp_path):
     options = {
         "count_url": f"file://{tmp_path}/count.json",
         "record_url": f"file://{tmp_path}/records/{{index}}.json",
+        # A made-up access key: the test service is a folder of files.
         "api_key": "made-up-key-for-the-test",
         "partitions": "3",
     }
