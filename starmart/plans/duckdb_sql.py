@@ -36,9 +36,9 @@ def _canonical_uuid(col: str) -> str:
 DIM_STORE_DETAILS_SQL = f"""
 dim_store_details AS (
   SELECT replace(replace(address, chr(10), ', '), '/', '') AS address,
-         CASE WHEN regexp_full_match(longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(longitude AS DOUBLE) END AS longitude,
+         CASE WHEN regexp_full_match(longitude, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(longitude AS DOUBLE) END AS longitude,
          locality, store_code, staff AS staff_numbers, opened AS opening_date, store_type,
-         CASE WHEN regexp_full_match(latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(latitude AS DOUBLE) END AS latitude,
+         CASE WHEN regexp_full_match(latitude, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(latitude AS DOUBLE) END AS latitude,
          country_code, cont AS continent
   FROM (
     SELECT *, {_parse('opening_date')} AS opened,
