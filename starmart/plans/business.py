@@ -65,14 +65,28 @@ def store_type_share(star: Star) -> DataFrame:
     The share's denominator is every fact row, matched to a store or not, so
     shares need not add up to 100.  The share is rounded to two places before
     it is multiplied by 100, so halves round up.  Unordered.
+
+    One pass over the fact: rows are counted per store code (all rows, and
+    rows whose product is known, with their revenue); the grand total and the
+    per-type figures both come from that small per-store aggregate.
     """
-    lines = priced_lines(star.orders, star.products).join(
-        star.stores.select("store_code", "store_type"), "store_code"
+    prices = star.products.select("product_code", "product_price")
+    per_store = (
+        star.orders.join(prices, "product_code", "left")
+        .groupBy("store_code")
+        .agg(
+            F.count(F.lit(1)).alias("all_rows"),
+            F.count("product_price").alias("rows"),
+            F.sum(c("product_price") * c("product_quantity")).alias("sales"),
+        )
     )
-    per_type = lines.groupBy("store_type").agg(
-        F.sum("line_sales").alias("sales"), F.count(F.lit(1)).alias("rows")
+    total = per_store.agg(F.sum("all_rows").alias("all_rows"))
+    per_type = (
+        per_store.join(star.stores.select("store_code", "store_type"), "store_code")
+        .groupBy("store_type")
+        .agg(F.sum("sales").alias("sales"), F.sum("rows").alias("rows"))
+        .filter(c("rows") > 0)
     )
-    total = star.orders.agg(F.count(F.lit(1)).alias("all_rows"))
     share = F.round(c("rows").cast("decimal(20,0)") / c("all_rows").cast("decimal(20,0)"), 2) * 100
     return per_type.crossJoin(F.broadcast(total)).select(
         money(c("sales")).alias("total_sales"),

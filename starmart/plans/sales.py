@@ -173,10 +173,21 @@ def _sales_per_user(star: Star) -> DataFrame:
 
 
 def user_join_cohorts(star: Star) -> DataFrame:
-    """Customers by the year they joined: how many, how many bought, and their revenue."""
-    buyers = star.orders.filter(c("user_uuid").isNotNull()).select("user_uuid").distinct().withColumn("bought", F.lit(True))
+    """Customers by the year they joined: how many, how many bought, and their revenue.
+
+    One pass over the fact: every user id found in the fact gets a row, with
+    the revenue of its lines whose product is known (null if none is).
+    """
+    prices = star.products.select("product_code", "product_price")
+    per_user = (
+        star.orders.filter(c("user_uuid").isNotNull())
+        .join(prices, "product_code", "left")
+        .groupBy("user_uuid")
+        .agg(F.sum(c("product_price") * c("product_quantity")).alias("sales"))
+        .withColumn("bought", F.lit(True))
+    )
     users = star.users.select("user_uuid", F.year("join_date").alias("join_year"))
-    joined = users.join(buyers, "user_uuid", "left").join(_sales_per_user(star), "user_uuid", "left")
+    joined = users.join(per_user, "user_uuid", "left")
     return joined.groupBy("join_year").agg(
         F.count(F.lit(1)).alias("users"),
         F.count_distinct(F.when(c("bought"), c("user_uuid"))).alias("buying_users"),
