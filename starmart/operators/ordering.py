@@ -5,6 +5,11 @@ partition the rows on the sort key, work inside each partition, and stitch
 partitions together with a per-partition summary (one row per partition,
 broadcast back).  Sorting on the whole key, including tie-breakers, lets the
 range partitioner split even a very frequent leading value across tasks.
+
+The range-partitioned rows are checkpointed once to the session's checkpoint
+folder: the summary and the per-partition work then read the same
+partitions, so partition numbers agree between them (two independent range
+exchanges could sample different bounds).
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from starmart.session import ship_python_code
+from starmart.session import checkpoint_dir, ship_python_code
 
 c = F.col
 _PART = "_range_part"
@@ -35,8 +40,12 @@ def dense_index(df: DataFrame, order: list[Column], name: str = "row_index", par
     The order must be total (unique) for positions to be reproducible.
     """
     n = _partition_count(df, partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumns(
-        {_PART: F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
+    checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumns({_PART: F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -67,7 +76,13 @@ def previous_in_order(
     ship_python_code()
     n = _partition_count(df, partitions)
     order = [c(value)] + [c(t) for t in tie_breakers]
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(_PART, F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn(_PART, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     summary = ranged.groupBy(_PART).agg(F.max(value).alias("_last"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     boundaries = summary.select(_PART, F.max("_last").over(before).alias("_boundary"))

@@ -36,3 +36,23 @@ def test_previous_in_order_empty_and_single(spark):
     assert [tuple(r) for r in previous_in_order(df, "t", ["id"], "prev", partitions=3).collect()] == [(5, "a", None)]
     empty = spark.createDataFrame([], "t bigint, id string")
     assert previous_in_order(empty, "t", ["id"], "prev").count() == 0
+
+
+def test_previous_in_order_many_rows_many_partitions(spark):
+    rnd = random.Random(23)
+    data = [(rnd.randrange(0, 10**9), f"u{i:06d}") for i in range(20000)]
+    # Input from a de-duplication: its row order may differ each time it is computed.
+    df = spark.createDataFrame(data + data[:500], "t bigint, id string").repartition(7).dropDuplicates(["t", "id"])
+    out = previous_in_order(df, "t", ["id"], "prev", partitions=8).collect()
+    ordered = sorted(data)
+    expected = {ident: (ordered[i - 1][0] if i else None) for i, (_, ident) in enumerate(ordered)}
+    assert {r.id: r.prev for r in out} == expected
+
+
+def test_dense_index_many_rows_many_partitions(spark):
+    rnd = random.Random(29)
+    keys = rnd.sample(range(10**9), 20000)
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(7)
+    out = dense_index(df, [F.col("k")], partitions=8).collect()
+    expected = {k: i for i, k in enumerate(sorted(keys))}
+    assert {r.k: r.row_index for r in out} == expected
