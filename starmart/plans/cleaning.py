@@ -236,7 +236,7 @@ def conform_orders(raw: DataFrame) -> Cleaned:
 SALE_TIME_COLUMNS = ["timestamp", "month", "year", "day", "time_period", "date_uuid"]
 
 
-def _sale_time_rules_and_output(raw: DataFrame) -> tuple[DataFrame, list, list]:
+def sale_time_rules_and_output(raw: DataFrame) -> tuple[DataFrame, list, list]:
     d = raw.withColumn("_moment", sale_moment(c("year"), c("month"), c("day"), c("timestamp")))
     rules = [
         ("timestamp_null", c("timestamp").isNull()),
@@ -262,7 +262,7 @@ def clean_sale_time_rows(raw: DataFrame, keep_source: bool = False) -> Cleaned:
     With ``keep_source`` the kept rows also carry ``source_file``, ``row_key``
     and the parsed ``sale_moment``, for audits of the delivery order.
     """
-    d, rules, output = _sale_time_rules_and_output(raw)
+    d, rules, output = sale_time_rules_and_output(raw)
     if keep_source:
         output = [c("source_file"), c("row_key")] + output + [c("_moment").alias("sale_moment")]
     return split_by_rules(d, raw.columns, rules, output)

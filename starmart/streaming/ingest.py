@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.plans.cleaning import SALE_TIME_COLUMNS, clean_sale_time_rows, conform_orders
+from starmart.operators.rows import REASON, first_failed_rule
+from starmart.plans.cleaning import (
+    SALE_TIME_COLUMNS,
+    clean_sale_time_rows,
+    conform_orders,
+    sale_time_rules_and_output,
+)
 from starmart.plans.measures import money, priced_lines
 from starmart.plans.star import Star
 from starmart.schemas import RAW_SCHEMAS
-from starmart.sources.sinks import path_exists, publish_table
+from starmart.sources.sinks import publish_table
 
 c = F.col
 BATCH = "batch_id"
@@ -53,25 +59,34 @@ def stream_sale_times(
     """Append newly seen clean sales to ``{out_root}/dim_date_times`` as files arrive.
 
     Rows are cleaned as the batch loader cleans them; rejects go to
-    ``{out_root}/rejected/dim_date_times``.  A sale already in the table
-    (equal in all six columns, from any earlier batch) is not added again;
-    late rows are never dropped.  Earlier batches are read back, which
-    keeps the table itself as the de-duplication state.
+    ``{out_root}/rejected/dim_date_times``.  A sale already seen (equal in
+    all six columns, in any earlier batch) is dropped by the stream's
+    de-duplication state, kept in the checkpoint, so no batch re-reads the
+    published table; late rows are never dropped (there is no watermark).
+    Rejected rows keep their file and row key in the de-duplication key, so
+    each of them reaches the rejects table.
     """
     table = f"{out_root}/dim_date_times"
     rejects = f"{out_root}/rejected/dim_date_times"
+    raw_columns = source.columns
+    d, rules, output = sale_time_rules_and_output(source)
+    evaluated = d.withColumn(REASON, first_failed_rule(rules)).select(
+        *raw_columns,
+        c(REASON),
+        *[col.alias(f"_clean_{name}") for col, name in zip(output, SALE_TIME_COLUMNS)],
+        F.when(c(REASON).isNotNull(), c("source_file")).alias("_rejected_file"),
+        F.when(c(REASON).isNotNull(), c("row_key")).alias("_rejected_key"),
+    )
+    key = [f"_clean_{x}" for x in SALE_TIME_COLUMNS] + [REASON, "_rejected_file", "_rejected_key"]
+    unique = evaluated.dropDuplicates(key)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_sale_time_rows(batch)
-        fresh = cleaned.kept.dropDuplicates(SALE_TIME_COLUMNS)
-        if path_exists(spark, table):
-            seen = spark.read.parquet(table).filter(c(BATCH) < batch_id).select(*SALE_TIME_COLUMNS)
-            cond = [fresh[x].eqNullSafe(seen[x]) for x in SALE_TIME_COLUMNS]
-            fresh = fresh.join(seen, cond, "left_anti")
-        _write_batch(fresh, table, batch_id)
-        _write_batch(cleaned.rejected, rejects, batch_id)
+        kept = batch.filter(c(REASON).isNull()).select(*[c(f"_clean_{x}").alias(x) for x in SALE_TIME_COLUMNS])
+        rejected = batch.filter(c(REASON).isNotNull()).select(*raw_columns, REASON)
+        _write_batch(kept, table, batch_id)
+        _write_batch(rejected, rejects, batch_id)
 
-    return source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return unique.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def stream_orders_load(
