@@ -18,7 +18,7 @@ from starmart.operators.rows import patch_cells as patch_listed_cells
 from starmart.plans import audits, baskets, business, forecast, sales, warehouse
 from starmart.plans.cleaning import clean_products
 from starmart.plans.star import RawStar
-from starmart.session import warehouse_root
+from starmart.session import new_run_id, warehouse_root
 
 
 def _star(spark: SparkSession, folder: str) -> RawStar:
@@ -135,8 +135,6 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean users as a new table in a fresh folder of the warehouse."""
-    from starmart.session import new_run_id
-
     root = f"{warehouse_root(spark)}/sink-{new_run_id()}"
     return warehouse.sink_users(spark, _star(spark, folder), root)
 

@@ -3,8 +3,6 @@ or read back from a published warehouse folder."""
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.rows import Cleaned
@@ -84,10 +82,7 @@ class PublishedStar(Star):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    @cached_property
-    def _tables(self) -> dict[str, DataFrame]:
-        return {}
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:

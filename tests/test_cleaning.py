@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starmart.plans import cleaning
 from starmart.plans.star import CLEANERS, RawStar
-from starmart.sources.raw import read_raw
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "../odd"])
