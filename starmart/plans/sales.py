@@ -310,9 +310,11 @@ def wide_sales_table(star: Star) -> DataFrame:
     """One wide row per order line with every dimension's main attributes.
 
     Row-level joins: a fact row without a match in any dimension drops out,
-    and one matching several rows appears once per match.  The fixed-size
-    store and product dimensions broadcast; the growing ones are
-    sort-merge joined, with adaptive execution splitting skewed keys.
+    and one matching several rows appears once per match.  The growing
+    dimensions (sale times, users, cards) are sort-merge joined first, while
+    the fact rows are still narrow, with adaptive execution splitting skewed
+    keys; the fixed-size store and product dimensions are broadcast last, so
+    their columns never travel through a shuffle.
     """
     users = star.users.select("user_uuid", c("country_code").alias("user_country_code"))
     cards = star.cards.select("card_number", "card_provider")
@@ -322,11 +324,11 @@ def wide_sales_table(star: Star) -> DataFrame:
         "date_uuid", sale_moment(c("year"), c("month"), c("day"), c("timestamp")).alias("sale_moment")
     )
     joined = (
-        star.orders.join(products, "product_code")
-        .join(stores, "store_code")
-        .join(dates, "date_uuid")
+        star.orders.join(dates, "date_uuid")
         .join(users, "user_uuid")
         .join(cards, "card_number")
+        .join(stores, "store_code")
+        .join(products, "product_code")
     )
     return joined.select(
         "date_uuid", "user_uuid", "card_number", "store_code", "product_code", "product_quantity",
