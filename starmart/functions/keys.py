@@ -9,6 +9,8 @@ _HEX_GROUPS = r"[0-9a-fA-F]{4}(?:-?[0-9a-fA-F]{4}){7}"
 # Standard form, upper case, braces around the whole value, and a hyphen
 # after any group of four hex digits (or none at all) are accepted.
 UUID_INPUT = r"\A(?:\{" + _HEX_GROUPS + r"\}|" + _HEX_GROUPS + r")\z"
+# The canonical form itself: lower-case hex, hyphens 8-4-4-4-12.
+CANONICAL = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def is_uuid(col: Column) -> Column:
@@ -20,7 +22,8 @@ def canonical_uuid(col: Column) -> Column:
     """Lower-case hyphenated 8-4-4-4-12 form of an accepted UUID text.
 
     Null for a null or a text that is not a UUID; pair with :func:`is_uuid`
-    to tell the two apart.
+    to tell the two apart.  Texts already in canonical form (nearly all of
+    them) pass through after one anchored match; only the rest are rebuilt.
     """
     # Hex letters lower-cased and braces and hyphens deleted in one pass (the
     # text is already known to be a UUID, so no other character occurs).
@@ -33,4 +36,4 @@ def canonical_uuid(col: Column) -> Column:
         F.substring(hex32, 17, 4),
         F.substring(hex32, 21, 12),
     )
-    return F.when(is_uuid(col), canonical)
+    return F.when(col.rlike(CANONICAL), col).when(is_uuid(col), canonical)
