@@ -61,3 +61,26 @@ def publish_table(df: DataFrame, root: str, name: str, run_id: str | None = None
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target_path):
         raise RuntimeError(f"could not publish {target}")
     return target
+
+
+def publish_once(df: DataFrame, target: str, staging_root: str) -> bool:
+    """Write ``df`` to ``target`` unless an earlier attempt already published it.
+
+    The rows go to a fresh staging folder under ``staging_root`` and are
+    renamed into place only when complete, so ``target`` is either absent or
+    whole.  A replayed attempt of the same deterministic batch finds it
+    complete and writes nothing; nothing is ever deleted.  Returns whether
+    this call published.
+    """
+    spark = df.sparkSession
+    fs, target_path, jvm = _fs(spark, target)
+    if fs.exists(target_path):
+        return False
+    staging = f"{staging_root.rstrip('/')}/{new_run_id()}"
+    df.write.mode("errorifexists").parquet(staging)
+    fs.mkdirs(target_path.getParent())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target_path):
+        if fs.exists(target_path):
+            return False
+        raise RuntimeError(f"could not publish {target}")
+    return True

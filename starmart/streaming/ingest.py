@@ -2,9 +2,10 @@
 
 Each job reads a folder of landing files as a stream and writes with
 ``foreachBatch``.  Every micro-batch writes only its own ``batch_id``
-partition with dynamic partition overwrite, and the checkpoint records which
-batches committed, so a restart after a stop re-runs at most the unfinished
-batch and replaces its partial output: nothing is lost or applied twice.
+partition, staged and renamed into place once complete, and the checkpoint
+records which batches committed.  A restart re-runs at most the unfinished
+batch; if that batch's partition was already published, the replay writes
+nothing, so no row is lost or applied twice and no file is deleted.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from starmart.plans.cleaning import (
 from starmart.plans.measures import money, priced_lines
 from starmart.plans.star import Star
 from starmart.schemas import RAW_SCHEMAS
-from starmart.sources.sinks import publish_table
+from starmart.sources.sinks import publish_once, publish_table
 
 c = F.col
 BATCH = "batch_id"
@@ -39,13 +40,23 @@ def landing_stream(spark: SparkSession, path: str, table: str, files_per_batch:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
+    publish_once(df, f"{path}/{BATCH}={batch_id}", f"{path}/_staging/{BATCH}={batch_id}")
+
+
+def _split_and_write(batch: DataFrame, batch_id: int, outputs: list[tuple[DataFrame, str]]) -> None:
+    """Write several outputs of one micro-batch from a single evaluation.
+
+    The batch is cached and counted first, which runs any stateful operator
+    once and commits its state even when a replay finds every output already
+    published; the outputs are then written from the cache.
+    """
+    batch.persist()
+    try:
+        batch.count()
+        for df, path in outputs:
+            _write_batch(df, path, batch_id)
+    finally:
+        batch.unpersist()
 
 
 def read_batched(spark: SparkSession, path: str) -> DataFrame:
@@ -83,8 +94,7 @@ def stream_sale_times(
     def process(batch: DataFrame, batch_id: int) -> None:
         kept = batch.filter(c(REASON).isNull()).select(*[c(f"_clean_{x}").alias(x) for x in SALE_TIME_COLUMNS])
         rejected = batch.filter(c(REASON).isNotNull()).select(*raw_columns, REASON)
-        _write_batch(kept, table, batch_id)
-        _write_batch(rejected, rejects, batch_id)
+        _split_and_write(batch, batch_id, [(kept, table), (rejected, rejects)])
 
     return unique.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -98,8 +108,7 @@ def stream_orders_load(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cleaned = conform_orders(batch)
-        _write_batch(cleaned.kept, table, batch_id)
-        _write_batch(cleaned.rejected, rejects, batch_id)
+        _split_and_write(batch, batch_id, [(cleaned.kept, table), (cleaned.rejected, rejects)])
 
     return source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
