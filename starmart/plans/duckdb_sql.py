@@ -123,7 +123,8 @@ SELECT category, count(*) AS orders, CAST(sum(product_quantity) AS BIGINT) AS un
 FROM fact JOIN dim_products USING (product_code) GROUP BY category"""
 
 PRODUCTS_BY_WEIGHT_CLASS_SQL = f"""WITH {DIM_PRODUCTS_SQL}
-SELECT weight_class, count(*) AS products, sum(weight_in_kg) AS total_weight_kg FROM dim_products GROUP BY weight_class"""
+SELECT weight_class, count(*) AS products, CAST(sum(CAST(weight_in_kg AS DECIMAL(38,12))) AS DOUBLE) AS total_weight_kg
+FROM dim_products GROUP BY weight_class"""
 
 COUNTRY_STORE_TYPE_SALES_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
 SELECT CAST(round(sum(product_price * product_quantity), 2) AS DECIMAL(38,2)) AS total_sales, s.store_type, s.country_code
@@ -296,7 +297,7 @@ WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.product_code = p.product_code)"""
 
 REVENUE_BY_WEIGHT_CLASS_SQL = f"""WITH {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
 SELECT p.weight_class, count(*) AS orders, CAST(sum(f.product_quantity) AS BIGINT) AS units, {_MONEY} AS total_sales,
-       sum(p.weight_in_kg * f.product_quantity) AS shipped_kg
+       CAST(sum(CAST(p.weight_in_kg * f.product_quantity AS DECIMAL(38,12))) AS DOUBLE) AS shipped_kg
 FROM fact f JOIN dim_products p USING (product_code) GROUP BY p.weight_class"""
 
 DUCKDB_SQL.update(
@@ -369,8 +370,9 @@ SELECT f.user_uuid, {_MEASURES} FROM {_LINES} GROUP BY f.user_uuid
 ORDER BY total_sales DESC NULLS FIRST, user_uuid ASC NULLS LAST LIMIT 10"""
 
 AVERAGE_BASKET_BY_STORE_TYPE_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
-SELECT s.store_type, count(*) AS orders, avg(CAST(f.product_quantity AS DOUBLE)) AS avg_units,
-       avg(CAST(p.product_price * f.product_quantity AS DOUBLE)) AS avg_row_sales
+SELECT s.store_type, count(*) AS orders,
+       CAST(sum(f.product_quantity) AS DOUBLE) / count(f.product_quantity) AS avg_units,
+       CAST(sum(p.product_price * f.product_quantity) AS DOUBLE) / count(p.product_price * f.product_quantity) AS avg_row_sales
 FROM {_LINES} JOIN dim_store_details s USING (store_code) GROUP BY s.store_type"""
 
 REMOVED_PRODUCTS_STILL_SELLING_SQL = f"""WITH {DIM_PRODUCTS_SQL}, {ORDERS_SQL}

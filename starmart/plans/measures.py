@@ -31,6 +31,20 @@ def money(col: Column) -> Column:
     return F.round(col, 2).cast(MONEY)
 
 
+def exact_double_sum(col: Column) -> Column:
+    """Sum of a double column accumulated in decimals (12 places), as a double.
+
+    A plain double sum depends on the order rows are added in, so it could
+    change with partitioning; this one does not.
+    """
+    return F.sum(col.cast("decimal(38,12)")).cast("double")
+
+
+def exact_mean(col: Column) -> Column:
+    """Mean of a numeric column as a double: exact sum over the non-null count."""
+    return F.sum(col).cast("double") / F.count(col)
+
+
 def priced_lines(orders: DataFrame, products: DataFrame, *product_columns: str) -> DataFrame:
     """Fact rows inner-joined to their product, with ``line_sales``."""
     prod = products.select("product_code", "product_price", *product_columns)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from starmart.functions import sale_moment
 from starmart.plans.measures import (
     as_number,
+    exact_double_sum,
+    exact_mean,
     finish,
     measures_by_dimension,
     money,
@@ -66,7 +68,7 @@ def revenue_by_weight_class(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.sum("product_quantity").alias("units"),
         F.sum("line_sales").alias("sales"),
-        F.sum(c("weight_in_kg") * c("product_quantity")).alias("shipped_kg"),
+        exact_double_sum(c("weight_in_kg") * c("product_quantity")).alias("shipped_kg"),
     )
     return per.select(
         "weight_class",
@@ -111,8 +113,8 @@ def average_basket_by_store_type(star: Star) -> DataFrame:
     lines = _lines(star).join(star.stores.select("store_code", "store_type"), "store_code")
     return lines.groupBy("store_type").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.avg(c("product_quantity").cast("double")).alias("avg_units"),
-        F.avg(c("line_sales")).cast("double").alias("avg_row_sales"),
+        exact_mean(c("product_quantity")).alias("avg_units"),
+        exact_mean(c("line_sales")).alias("avg_row_sales"),
     )
 
 
@@ -302,7 +304,7 @@ def basket_size_distribution(star: Star) -> DataFrame:
 def products_by_weight_class(star: Star) -> DataFrame:
     """Clean products and their total weight per weight class."""
     return star.products.groupBy("weight_class").agg(
-        F.count(F.lit(1)).alias("products"), F.sum("weight_in_kg").alias("total_weight_kg")
+        F.count(F.lit(1)).alias("products"), exact_double_sum(c("weight_in_kg")).alias("total_weight_kg")
     )
 
 

@@ -1,6 +1,5 @@
 """Spark jobs against independent DuckDB SQL over the same raw tables."""
 
-import math
 from decimal import Decimal
 
 import duckdb
@@ -23,16 +22,12 @@ def normal(value):
     return value
 
 
-def same(a, b):
-    if isinstance(a, float) or isinstance(b, float):
-        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    return a == b
-
-
 def assert_rows_equal(got, want):
+    # Exact, floats included: money is decimal, means and weight sums are
+    # computed from exact sums in both engines.
     assert len(got) == len(want)
     for g, w in zip(got, want):
-        assert len(g) == len(w) and all(same(x, y) for x, y in zip(g, w)), (g, w)
+        assert g == w, (g, w)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -52,5 +47,5 @@ def test_matches_duckdb_sql(spark, sample, name):
     if name in ORDERED:
         assert_rows_equal(got, want)
     else:
-        key = lambda r: tuple((v is None, round(v, 3) if isinstance(v, float) else str(v)) for v in r)
+        key = lambda r: tuple((v is None, str(v)) for v in r)
         assert_rows_equal(sorted(got, key=key), sorted(want, key=key))
