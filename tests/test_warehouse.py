@@ -36,3 +36,12 @@ def test_load_and_report_over_published_star(spark, data_dir, tmp_path):
     report = {r.question: r.result_rows for r in warehouse.business_questions_report(spark, root).collect()}
     assert len(report) == 9 and report["top_sales_months"] == 6
     assert spark.read.parquet(f"{root}/answers/top_sales_months").count() == 6
+
+
+def test_publish_once_keeps_the_first_complete_version(spark, tmp_path):
+    from starmart.sources.sinks import publish_once
+
+    target, staging = str(tmp_path / "t" / "batch_id=0"), str(tmp_path / "t" / "_staging")
+    assert publish_once(spark.range(3), target, staging) is True
+    assert publish_once(spark.range(7), target, staging) is False
+    assert spark.read.parquet(target).count() == 3
