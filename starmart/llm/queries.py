@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.contamination import find_contamination
 from starmart.llm.near_duplicates import near_duplicate_groups
+from starmart.llm.quality_rules import judge_quality, quality_limits, text_counts
+from starmart.llm.secrets import STRONG, find_secrets
+from starmart.llm.shards import describe_documents, kd_shards, number_rows
+from starmart.llm.staging import staged
+
+
+SHARDS = 8
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts over every whole document and the verdict of the quality rules."""
+    documents = _table(spark, folder, "documents")
+    counted = staged(documents.select("doc_id", "lang", "source", text_counts(documents).alias("c")).select("doc_id", "lang", "source", "c.*"), "text-counts")
+    judged = judge_quality(counted, quality_limits(counted))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, and the one document kept per group."""
     return near_duplicate_groups(_table(spark, folder, "documents"), percent=85)
@@ -26,3 +41,23 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"), "hits", "items",
     )
+
+
+def _listed(spans: Column) -> Column:
+    """kind:start:end of every span, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every whole document, with a digest of those found by the strong patterns."""
+    found = find_secrets(_table(spark, folder, "documents"))
+    strong = F.filter("secrets", lambda s: s["kind"].isin(*STRONG))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, STRONG), F.sha2(_listed(strong).cast("binary"), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Put all documents into eight shards of near equal bytes and number them within each."""
+    placed = kd_shards(describe_documents(_table(spark, folder, "documents")), shards=SHARDS)
+    numbered = number_rows(placed.select("doc_id", "size", "text_crc32", "shard"), "shard", "doc_id")
+    return numbered.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
