@@ -11,9 +11,14 @@ from starmart.llm.quality_rules import judge_quality, quality_limits, text_count
 from starmart.llm.secrets import STRONG, find_secrets
 from starmart.llm.shards import describe_documents, kd_shards, number_rows
 from starmart.llm.staging import staged
+from starmart.llm.url_filters import filter_urls
 
 
 SHARDS = 8
+#: Rules of the url filter: host/path and verdict.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+#: Characters of a document that a page repeats as its heading.
+HEADING = 60
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +66,20 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = kd_shards(describe_documents(_table(spark, folder, "documents")), shards=SHARDS)
     numbered = number_rows(placed.select("doc_id", "size", "text_crc32", "shard"), "shard", "doc_id")
     return numbered.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its url.
+
+    A page is labelled if its heading opens a document with a quality or toxicity label.
+    """
+    pages = _table(spark, folder, "pages")
+    opening = lambda text: F.trim(F.regexp_replace(F.substring(text, 1, HEADING), r"\s+", " "))
+    heading = F.regexp_extract("html", r"(?s)<h1>([^<]{20,})</h1>", 1)
+    for escaped, plain in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
+        heading = F.replace(heading, F.lit(escaped), F.lit(plain))
+    labels = _table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    known = _table(spark, folder, "documents").select("doc_id", opening(F.col("text")).alias("opening")).join(labels, "doc_id")
+    known = known.groupBy("opening").agg(F.min("good").alias("good"))
+    labelled = pages.select("page_id", opening(heading).alias("opening")).where("opening <> ''").join(known, "opening").select("page_id", "good")
+    return filter_urls(pages, labelled, URL_RULES)
