@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.contamination import find_contamination
 from starmart.llm.near_duplicates import near_duplicate_groups
+from starmart.llm.pieces import decode_ids, encode_texts, share_model
 from starmart.llm.quality_rules import judge_quality, quality_limits, text_counts
 from starmart.llm.secrets import STRONG, find_secrets
 from starmart.llm.shards import describe_documents, kd_shards, number_rows
@@ -15,6 +18,7 @@ from starmart.llm.url_filters import filter_urls
 
 
 SHARDS = 8
+SEGMENTATIONS = 3
 #: Rules of the url filter: host/path and verdict.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 #: Characters of a document that a page repeats as its heading.
@@ -83,3 +87,14 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     known = known.groupBy("opening").agg(F.min("good").alias("good"))
     labelled = pages.select("page_id", opening(heading).alias("opening")).where("opening <> ''").join(known, "opening").select("page_id", "good")
     return filter_urls(pages, labelled, URL_RULES)
+
+
+def encoded_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """The piece ids of every whole document, its next best segmentations, and whether decoding restores it.
+
+    The model file defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    model = share_model(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), model, n=SEGMENTATIONS)
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decode_ids(encoded, model).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "score", "alternatives", restored.alias("restored"))
