@@ -2,7 +2,8 @@
 
 A sketch is a set of rows (keys, bucket, weight).  Two sketches merge by adding
 weights, in any order and with the same result, so sketches per source roll up
-into sketches per language.  A quantile is off by at most 1% of its value plus 0.001.
+into sketches per language.  A quantile is off by at most half a bucket's width,
+by default 1% of its value, plus 0.001.
 """
 
 from __future__ import annotations
@@ -12,18 +13,19 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_STEP = math.log(1.02)
+#: Relative width of a bucket.
+WIDTH = 0.02
 _UNIT = 0.001
 
 
-def bucket(value: Column) -> Column:
+def bucket(value: Column, width: float = WIDTH) -> Column:
     """The bucket of a value; negative values count as 0, null stays null."""
-    return F.round(F.log1p(F.greatest(value, F.lit(0.0)) / _UNIT) / _STEP).cast("int")
+    return F.round(F.log1p(F.greatest(value, F.lit(0.0)) / _UNIT) / math.log1p(width)).cast("int")
 
 
-def bucket_value(number: Column) -> Column:
+def bucket_value(number: Column, width: float = WIDTH) -> Column:
     """The value in the middle of a bucket."""
-    return F.expm1(number * _STEP) * _UNIT
+    return F.expm1(number * math.log1p(width)) * _UNIT
 
 
 def merged(sketches: DataFrame, *keys: str) -> DataFrame:
@@ -31,13 +33,13 @@ def merged(sketches: DataFrame, *keys: str) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("weight").alias("weight"))
 
 
-def quantiles(sketches: DataFrame, keys: list[str], **shares: float) -> DataFrame:
+def quantiles(sketches: DataFrame, keys: list[str], width: float = WIDTH, **shares: float) -> DataFrame:
     """For each value of ``keys`` the total weight and one column per named share, such as ``median=0.5``.
 
-    A sketch has at most a few thousand rows, whatever it counts.
+    ``width`` is that of the buckets.  Whatever a sketch counts, it has at most some 100 / width rows.
     """
     upto = Window.partitionBy(*keys).orderBy("bucket")
     every = Window.partitionBy(*keys)
     placed = sketches.withColumn("upto", F.sum("weight").over(upto)).withColumn("total", F.sum("weight").over(every))
-    least = [bucket_value(F.min(F.when(F.col("upto") >= share * F.col("total"), F.col("bucket")))).alias(name) for name, share in shares.items()]
+    least = [bucket_value(F.min(F.when(F.col("upto") >= share * F.col("total"), F.col("bucket"))), width).alias(name) for name, share in shares.items()]
     return placed.groupBy(*keys).agg(F.max("total").alias("total"), *least)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.contamination import find_contamination
 from starmart.llm.near_duplicates import near_duplicate_groups
+from starmart.llm.perplexity import classify_fluency
+from starmart.llm.personal_data import KINDS, find_personal_data
 from starmart.llm.pieces import decode_ids, encode_texts, share_model
 from starmart.llm.quality_rules import judge_quality, quality_limits, text_counts
 from starmart.llm.secrets import STRONG, find_secrets
@@ -98,3 +100,17 @@ def encoded_documents(spark: SparkSession, folder: str, model_path: str | None =
     encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), model, n=SEGMENTATIONS)
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decode_ids(encoded, model).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "score", "alternatives", restored.alias("restored"))
+
+
+def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """The perplexity of every document under a model of the trusted ones, and whether its language allows it."""
+    trusted = _table(spark, folder, "labels").where("quality = 1 and toxic = 0")
+    return classify_fluency(_table(spark, folder, "documents"), trusted)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every whole document, with a digest of what the exact patterns found."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    exact = F.filter("personal", lambda s: s["exact"])
+    count = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(_listed(exact).cast("binary"), 256).alias("base_sha256"), _listed(F.col("personal")).alias("spans"))
