@@ -4,21 +4,23 @@ Each document is the set of its distinct five-word shingles.  A signature has
 one minimum per hash function; each (coordinate, value) pair is a posting key.
 
 1. Documents with equal sets collapse into one *text*, however many copies exist.
-2. Two similar texts agree in at least ``MATCHES`` of ``COORDINATES`` keys, so they
-   share one among each text's first ``COORDINATES - MATCHES + 1`` keys, rarest
-   first.  Only those keys are posted; a key that one text holds is skipped.
-3. Within a key every text is compared with one leader, not with all others, and
-   linked texts merge into groups.  Then only texts of different groups that share
-   a key are compared, so a large group of copies never yields all its pairs, and
-   no link that joins two groups is lost.
-4. A pair counts if enough coordinates agree and the full shingle sets are similar.
-
-At a similarity of 0.85 a pair misses the match threshold with a chance of about
-3 in 100,000; above it, far less.
+2. Two similar texts agree in at least m of the n keys (``least_matches``), so they
+   share one among each text's first n - m + 1 keys, rarest first.  Only those keys
+   are posted; a key that one text holds is skipped.
+3. Within a key every text is compared with one leader, not with all others.  Linked
+   texts merge into groups, and texts that agree in m keys into looser clusters.
+4. Groups of a large cluster are compared in blocks of texts inside tasks.  All other
+   texts of different groups that share a key are compared pair by pair.  So a large
+   group of copies never yields all its pairs, and no link that joins two groups is lost.
+
+A pair counts if enough coordinates agree and the full shingle sets are similar.
+Two texts at exactly the wanted similarity agree in fewer than m keys with a chance
+of about 3 in 100,000; more similar ones far less.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,13 +28,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.executors import map_batches
+from starmart.llm.executors import map_batches, ship_package
 from starmart.llm.staging import small_or_plain, staged
 from starmart.llm.word_hashes import byte_codes, mix, sequence_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 COORDINATES = 64
-MATCHES = 42
+#: Texts compared at once within a large cluster; smaller clusters are compared pair by pair.
+BLOCK_TEXTS = 128
+
+
+def least_matches(percent: int) -> int:
+    """Coordinates that texts of this similarity share, less 4.2 standard deviations."""
+    share = percent / 100
+    return math.floor(COORDINATES * share - 4.2 * math.sqrt(COORDINATES * share * (1 - share)))
 
 
 def _shingles(text: bytes | None) -> np.ndarray:
@@ -79,7 +88,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _posted(texts: DataFrame) -> DataFrame:
+def _posted(texts: DataFrame, percent: int) -> DataFrame:
     """(key, text_key, n_shingles): the necessary keys of each text that another text holds too."""
     keys = texts.select("text_key", "n_shingles", F.explode("signature").alias("key"))
     shared = staged(keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"), "signature-keys")
@@ -88,27 +97,32 @@ def _posted(texts: DataFrame) -> DataFrame:
         keys.join(shared, "key")
         .withColumn("rank", F.row_number().over(by_text.orderBy("holders", "key")))
         .withColumn("lone", COORDINATES - F.count("*").over(by_text))
-        .where(F.col("rank") + F.col("lone") <= COORDINATES - MATCHES + 1)
+        .where(F.col("rank") + F.col("lone") <= COORDINATES - least_matches(percent) + 1)
         .select("key", "text_key", "n_shingles")
     )
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that agree in enough coordinates and whose full sets are similar."""
+def _likely(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of similar size that agree in enough coordinates."""
     side = lambda name: texts.select(F.col("text_key").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("signature").alias(f"s_{name}"))
-    likely = staged(
+    return (
         pairs.join(side("b"), "b").join(side("a"), "a")
         .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where(F.size(F.array_intersect("s_a", "s_b")) >= MATCHES)
-        .select("a", "b", "n_a", "n_b"),
-        "likely-pairs",
-    )
-    involved = likely.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    ids = staged(texts.join(involved, "text_key").select("doc_id"), "documents-to-compare")
-    sets = staged(
-        map_batches(documents.join(small_or_plain(ids), "doc_id", "leftsemi"), _full_sets, "text_key bigint, shingles array<bigint>").dropDuplicates(["text_key"]),
-        "shingle-sets",
+        .where(F.size(F.array_intersect("s_a", "s_b")) >= least_matches(percent))
+        .select("a", "b", "n_a", "n_b")
     )
+
+
+def _sets_of(keys: DataFrame, texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """(text_key, shingles) with the full sets of the texts in ``keys``, read again from one copy each."""
+    ids = staged(texts.join(keys.distinct(), "text_key").select("doc_id"), "documents-to-compare")
+    found = map_batches(documents.join(small_or_plain(ids), "doc_id", "leftsemi"), _full_sets, "text_key bigint, shingles array<bigint>")
+    return staged(found.dropDuplicates(["text_key"]), "shingle-sets")
+
+
+def _similar(likely: DataFrame, texts: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar."""
+    sets = _sets_of(likely.select(F.explode(F.array("a", "b")).alias("text_key")), texts, documents)
     both = F.size(F.array_intersect("x_a", "x_b"))
     return (
         likely.join(sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("x_b")), "b")
@@ -118,6 +132,54 @@ def _similar(pairs: DataFrame, texts: DataFrame, documents: DataFrame, percent:
     )
 
 
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, columns = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    counts = np.zeros((len(sets), len(sets)), np.float64)
+    for first in range(0, int(columns[-1]) + 1, 8192):
+        part = slice(*np.searchsorted(columns, [first, first + 8192]))
+        holds = np.zeros((len(sets), 8192), np.float32)
+        holds[owners[part], columns[part] - first] = 1
+        counts += holds @ holds.T
+    return counts
+
+
+def _block_links(percent: int):
+    """A function that compares all texts of two blocks and returns only links that join separate groups."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        keys = table["text_key"].to_pylist()
+        sets = [row.values.to_numpy() for row in table["shingles"].combine_chunks()]
+        common, sizes = _common(sets), np.array([len(s) for s in sets])
+        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        groups = np.unique(table["part"].to_numpy(), return_inverse=True)[1]
+        links = []
+        for a, b in np.argwhere(np.triu(linked, 1)):
+            if groups[a] != groups[b]:
+                links.append((keys[a], keys[b]))
+                groups[groups == groups[b]] = groups[a]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return compare
+
+
+def _links_in_clusters(members: DataFrame, texts: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links between the groups (``part``) of each large cluster in ``members`` (text_key, cluster, texts, part).
+
+    A cluster is dealt into blocks, and every two blocks meet in one task, so no task holds a whole
+    cluster and no pair becomes a row.
+    """
+    sets = _sets_of(members.select("text_key"), texts, documents)
+    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("text_key"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.select("text_key", "cluster", "part", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    ship_package(members.sparkSession)
+    return dealt.join(sets, "text_key").groupBy("cluster", "low", "high").applyInArrow(_block_links(percent), "a bigint, b bigint")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for the nodes of the undirected ``links`` (a, b); a component is named by its least node.
 
@@ -165,17 +227,23 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
         "distinct-texts",
     )
-    posted = staged(_posted(texts), "postings")
+    posted = staged(_posted(texts, percent), "postings")
 
     leaders = posted.groupBy("key").agg(F.min("text_key").alias("a"))
     near_leader = posted.join(leaders, "key").where("a <> text_key").select("a", F.col("text_key").alias("b")).distinct()
-    found = staged(_similar(near_leader, texts, source, percent), "leader-links")
-    groups = connected_components(found)
+    likely = staged(_likely(near_leader, texts, percent), "likely-pairs")
+    links = staged(_similar(likely, texts, source, percent), "leader-links")
+    groups = connected_components(links)
 
-    grouped = staged(
-        posted.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("part", F.coalesce("component", "text_key")).drop("component"),
-        "grouped-postings",
-    )
+    clusters = connected_components(likely)
+    large = clusters.groupBy("component").agg(F.count("*").alias("texts")).where(F.col("texts") > BLOCK_TEXTS)
+    clusters = staged(clusters.join(large, "component").select(F.col("node").alias("text_key"), F.col("component").alias("cluster"), "texts"), "large-clusters")
+    part = F.coalesce("component", "text_key").alias("part")
+    members = clusters.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select("text_key", "cluster", "texts", part)
+    within = staged(_links_in_clusters(members, texts, source, percent), "cluster-links")
+
+    grouped = posted.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").join(clusters.drop("texts"), "text_key", "left")
+    grouped = staged(grouped.select("key", "text_key", "n_shingles", F.coalesce("cluster", part).alias("part")), "grouped-postings")
     parts = grouped.groupBy("key", "part").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     left, right = (parts.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("part", "least", "most"))) for x in "ab")
     meeting = left.join(right, "key").where(f"part_a < part_b and 100 * most_a >= {percent} * least_b and 100 * most_b >= {percent} * least_a")
@@ -185,9 +253,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
         .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
         .select("a", "b").distinct()
     )
-    more = staged(_similar(across, texts, source, percent), "group-links")
+    across = staged(_similar(staged(_likely(across, texts, percent), "likely-pairs"), texts, source, percent), "group-links")
+    more = within.union(across)
     if not more.isEmpty():
-        groups = connected_components(found.union(more))
+        groups = connected_components(links.union(more))
 
     named = texts.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("part", F.coalesce("component", "text_key"))
     least = named.groupBy("part").agg(F.min("doc_id").alias("component_id"), F.sum("copies").alias("documents")).where("documents > 1")
@@ -197,3 +266,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
         prints.drop("signature").join(small_or_plain(shared), "text_key", "left")
         .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
     )
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """``documents`` with only the least doc_id of each group of near-duplicates; other rows stay as they are."""
+    dropped = staged(near_duplicate_groups(documents, percent).where("not kept").select("doc_id").distinct(), "near-duplicates")
+    return documents.join(small_or_plain(dropped), "doc_id", "leftanti").select(*documents.columns)
