@@ -8,7 +8,7 @@ one minimum per hash function; each (coordinate, value) pair is a posting key.
    share one among each text's first n - m + 1 keys, rarest first.  Only those keys
    are posted; a key that one text holds is skipped.
 3. Within a key every text is compared with one leader, not with all others.  Linked
-   texts merge into groups, and texts that agree in m keys into looser clusters.
+   texts merge into groups, and texts that agree in fewer keys into looser clusters.
 4. Groups of a large cluster are compared in blocks of texts inside tasks.  All other
    texts of different groups that share a key are compared pair by pair.  So a large
    group of copies never yields all its pairs, and no link that joins two groups is lost.
@@ -36,6 +36,8 @@ SHINGLE_WORDS = 5
 COORDINATES = 64
 #: Texts compared at once within a large cluster; smaller clusters are compared pair by pair.
 BLOCK_TEXTS = 128
+#: Share of the necessary matches from which a text joins the cluster of a leader.
+CLUSTER_PERCENT = 60
 
 
 def least_matches(percent: int) -> int:
@@ -102,14 +104,15 @@ def _posted(texts: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _likely(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of similar size that agree in enough coordinates."""
+def _agreeing(pairs: DataFrame, texts: DataFrame, percent: int, matches: int) -> DataFrame:
+    """The pairs (a, b) of similar size that agree in at least ``matches`` coordinates."""
     side = lambda name: texts.select(F.col("text_key").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("signature").alias(f"s_{name}"))
     return (
         pairs.join(side("b"), "b").join(side("a"), "a")
         .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where(F.size(F.array_intersect("s_a", "s_b")) >= least_matches(percent))
-        .select("a", "b", "n_a", "n_b")
+        .withColumn("matches", F.size(F.array_intersect("s_a", "s_b")))
+        .where(F.col("matches") >= matches)
+        .select("a", "b", "n_a", "n_b", "matches")
     )
 
 
@@ -231,11 +234,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
 
     leaders = posted.groupBy("key").agg(F.min("text_key").alias("a"))
     near_leader = posted.join(leaders, "key").where("a <> text_key").select("a", F.col("text_key").alias("b")).distinct()
-    likely = staged(_likely(near_leader, texts, percent), "likely-pairs")
-    links = staged(_similar(likely, texts, source, percent), "leader-links")
+    matches = least_matches(percent)
+    related = staged(_agreeing(near_leader, texts, percent, matches * CLUSTER_PERCENT // 100), "related-pairs")
+    links = staged(_similar(related.where(F.col("matches") >= matches), texts, source, percent), "leader-links")
     groups = connected_components(links)
 
-    clusters = connected_components(likely)
+    clusters = connected_components(related)
     large = clusters.groupBy("component").agg(F.count("*").alias("texts")).where(F.col("texts") > BLOCK_TEXTS)
     clusters = staged(clusters.join(large, "component").select(F.col("node").alias("text_key"), F.col("component").alias("cluster"), "texts"), "large-clusters")
     part = F.coalesce("component", "text_key").alias("part")
@@ -253,7 +257,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
         .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
         .select("a", "b").distinct()
     )
-    across = staged(_similar(staged(_likely(across, texts, percent), "likely-pairs"), texts, source, percent), "group-links")
+    across = staged(_similar(staged(_agreeing(across, texts, percent, matches), "likely-pairs"), texts, source, percent), "group-links")
     more = within.union(across)
     if not more.isEmpty():
         groups = connected_components(links.union(more))
