@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from starmart.llm.executors import ship_package
 
 SPACE = "▁"  # stands for a space in the model's pieces
-CACHED_WORDS = 800_000
-_WORDS_AT_ONCE = 1_000_000
+CACHED_WORDS = 250_000
+_WORDS_AT_ONCE = 1_500_000
 _IDS_AT_ONCE = 1 << 18
 
 ENCODED = "ids array<int>, score double, alternatives array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>"
@@ -41,6 +41,9 @@ _ALTERNATIVES = pa.list_(pa.struct([
 ]))
 
 
+_NO_PIECE = (None, 0.0)
+
+
 class PieceModel:
     """Pieces and log-probabilities of a SentencePiece model with byte fallback."""
 
@@ -65,7 +68,7 @@ class PieceModel:
         self.pieces = {piece.replace(SPACE, " "): (i, float(scores[i])) for piece, i in pieces.items()}
         self.byte_score = min(score for _, score in self.pieces.values())
         #: Every end of a piece, so that a search towards the left knows when to stop.
-        self.ends = dict.fromkeys((piece[start:] for piece in self.pieces for start in range(1, len(piece))), (None, 0.0)) | self.pieces
+        self.ends = dict.fromkeys((piece[start:] for piece in self.pieces for start in range(1, len(piece))), _NO_PIECE) | self.pieces
         self.known: dict[str, tuple[bytes, float, float]] = {}
         texts = [b""] * len(ids)
         for piece, (i, _) in self.pieces.items():
@@ -76,6 +79,11 @@ class PieceModel:
         self.sizes = np.array([len(text) for text in texts])
         self.places = np.cumsum(self.sizes) - self.sizes
 
+    def _spelled(self, character: str) -> tuple[float, tuple[int, ...]]:
+        """Score and ids of a character written as bytes."""
+        data = character.encode()
+        return self.byte_score * len(data), tuple([self.byte_ids[b] for b in data])
+
     def _arriving(self, word: str, end: int) -> list[tuple[int, float, tuple[int, ...]]]:
         """The pieces (start, score, ids) of ``word`` that end at ``end``."""
         edges = []
@@ -87,8 +95,7 @@ class PieceModel:
             if found[0] is not None:
                 edges.append((start, found[1], (found[0],)))
         if not edges or edges[0][0] != end - 1:
-            data = word[end - 1].encode()
-            edges.append((end - 1, self.byte_score * len(data), tuple([self.byte_ids[b] for b in data])))
+            edges.append((end - 1, *self._spelled(word[end - 1])))
         return edges
 
     def solve(self, words: set[str]) -> dict[str, tuple[bytes, float, float]]:
@@ -97,7 +104,7 @@ class PieceModel:
         Sorted words share the scores of the positions in their common beginning.
         """
         solved = {}
-        arriving = self._arriving
+        get, spelled = self.ends.get, self._spelled
         last, best, second, back = "", [0.0], [-np.inf], [None]
         for word in sorted(words):
             same = 0
@@ -107,22 +114,33 @@ class PieceModel:
                 same += 1
             del best[same + 1 :], second[same + 1 :], back[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                first = next_best = -np.inf
-                chosen = None
-                for edge in arriving(word, end):
-                    start, score, _ = edge
-                    total = best[start] + score
-                    if total > first:
-                        other = second[start] + score
-                        first, next_best, chosen = total, first if first > other else other, edge
-                    elif total > next_best:
-                        next_best = total
+                start = end - 1
+                piece, score = get(word[start:end]) or _NO_PIECE
+                chosen = (start, (piece,))
+                if piece is None:  # no piece of one character
+                    score, ids = spelled(word[start])
+                    chosen = (start, ids)
+                first, next_best = best[start] + score, second[start] + score
+                while start:
+                    start -= 1
+                    found = get(word[start:end])
+                    if found is None:
+                        break
+                    piece, score = found
+                    if piece is not None:
+                        total = best[start] + score
+                        if total > first:
+                            other = second[start] + score
+                            next_best = first if first > other else other
+                            first, chosen = total, (start, (piece,))
+                        elif total > next_best:
+                            next_best = total
                 best.append(first)
                 second.append(next_best)
                 back.append(chosen)
             at, parts = len(word), []
             while at:
-                at, _, ids = back[at]
+                at, ids = back[at]
                 parts.append(ids)
             solved[word] = array("i", chain.from_iterable(reversed(parts))).tobytes(), best[-1], best[-1] - second[-1]
             last = word
@@ -160,18 +178,16 @@ class PieceModel:
         return b"".join(parts)[1:].decode("utf-8", "replace")
 
 
-def _alternatives(model: PieceModel, words: list[str], found: list[tuple[bytes, float, float]], n: int) -> list[dict]:
+def _alternatives(model: PieceModel, words: list[str], ids: tuple[bytes, ...], losses: tuple[float, ...], score: float, n: int) -> list[dict]:
     """The ``n - 1`` best texts after the first, as their score and changes to the best one."""
-    nearest = heapq.nsmallest(n - 1, range(len(words)), key=lambda k: found[k][2])
+    nearest = np.argsort(losses, kind="stable")[: n - 1].tolist()
     best: list[tuple[float, list[tuple[int, int]]]] = [(0.0, [])]
     others = {}
     for k in sorted(nearest):
         others[k] = model.segmentations(words[k], n)
-        losses = [others[k][0][0] - score for score, _ in others[k]]
-        best = heapq.nsmallest(n, [(loss + more, changes + [(k, j)] if j else changes) for loss, changes in best for j, more in enumerate(losses)])
-    score = sum([word[1] for word in found])
-    place = lambda k: sum([len(word[0]) for word in found[:k]]) // 4
-    edit = lambda k, j: {"at": place(k), "drop": len(found[k][0]) // 4, "ids": others[k][j][1]}
+        more = [others[k][0][0] - value for value, _ in others[k]]
+        best = heapq.nsmallest(n, [(loss + extra, changes + [(k, j)] if j else changes) for loss, changes in best for j, extra in enumerate(more)])
+    edit = lambda k, j: {"at": sum(map(len, ids[:k])) // 4, "drop": len(ids[k]) // 4, "ids": others[k][j][1]}
     return [{"score": score - loss, "changes": [edit(*change) for change in changes]} for loss, changes in best[1:]]
 
 
@@ -185,17 +201,17 @@ def _encoder(shared, n: int) -> Callable[[pa.Array], pa.Array]:
 
         def finish(group: list[list[str]]) -> None:
             """Encode texts, given as words, after solving all their new words together."""
-            new = {word for words in group for word in words if word not in known}
-            if len(known) + len(new) > CACHED_WORDS:
-                new.update(word for words in group for word in words)
-                known.clear()
-            known.update(model.solve(new))
+            distinct = set(chain.from_iterable(group))
+            known.update(model.solve(distinct - known.keys()))
             for words in group:
-                found = [known[word] for word in words]
-                ids.append(b"".join([word[0] for word in found]))
+                best, values, losses = zip(*map(known.__getitem__, words)) if words else ((), (), ())
+                ids.append(b"".join(best))
                 sizes.append(len(ids[-1]) // 4)
-                scores.append(sum([word[1] for word in found]))
-                alternatives.append(_alternatives(model, words, found, n) if n > 1 else [])
+                scores.append(sum(values))
+                alternatives.append(_alternatives(model, words, best, losses, scores[-1], n) if n > 1 else [])
+            if len(known) > CACHED_WORDS:  # the words just seen are the likeliest to come again
+                for word in known.keys() - distinct:
+                    del known[word]
 
         group, size = [], 0
         for text in texts:
