@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from starmart.llm.executors import ship_package
 
 SPACE = "▁"  # stands for a space in the model's pieces
-CACHED_WORDS = 250_000
-_WORDS_AT_ONCE = 1_500_000
+CACHED_WORDS = 500_000
+_WORDS_AT_ONCE = 500_000
 _IDS_AT_ONCE = 1 << 18
 
 ENCODED = "ids array<int>, score double, alternatives array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>"
@@ -69,7 +69,7 @@ class PieceModel:
         self.byte_score = min(score for _, score in self.pieces.values())
         #: Every end of a piece, so that a search towards the left knows when to stop.
         self.ends = dict.fromkeys((piece[start:] for piece in self.pieces for start in range(1, len(piece))), _NO_PIECE) | self.pieces
-        self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.forget()
         texts = [b""] * len(ids)
         for piece, (i, _) in self.pieces.items():
             texts[i] = piece.encode()
@@ -79,6 +79,12 @@ class PieceModel:
         self.sizes = np.array([len(text) for text in texts])
         self.places = np.cumsum(self.sizes) - self.sizes
 
+    def forget(self) -> None:
+        """Empty the cache: solved words by number, and for each number its ids, score and loss to the next best."""
+        self.known: dict[str, int] = {}
+        self.known_ids, self.known_ends = array("i"), array("q", [0])
+        self.known_scores, self.known_losses = array("d"), array("d")
+
     def _spelled(self, character: str) -> tuple[float, tuple[int, ...]]:
         """Score and ids of a character written as bytes."""
         data = character.encode()
@@ -98,12 +104,11 @@ class PieceModel:
             edges.append((end - 1, *self._spelled(word[end - 1])))
         return edges
 
-    def solve(self, words: set[str]) -> dict[str, tuple[bytes, float, float]]:
-        """For each word the ids of its best segmentation as 32-bit integers, its score, and how much worse the next is.
+    def solve(self, words: set[str]) -> None:
+        """Cache the best segmentation of each word, its score, and how much worse the next one is.
 
         Sorted words share the scores of the positions in their common beginning.
         """
-        solved = {}
         get, spelled = self.ends.get, self._spelled
         last, best, second, back = "", [0.0], [-np.inf], [None]
         for word in sorted(words):
@@ -142,9 +147,12 @@ class PieceModel:
             while at:
                 at, ids = back[at]
                 parts.append(ids)
-            solved[word] = array("i", chain.from_iterable(reversed(parts))).tobytes(), best[-1], best[-1] - second[-1]
+            self.known[word] = len(self.known_scores)
+            self.known_ids.extend(chain.from_iterable(reversed(parts)))
+            self.known_ends.append(len(self.known_ids))
+            self.known_scores.append(best[-1])
+            self.known_losses.append(best[-1] - second[-1])
             last = word
-        return solved
 
     def segmentations(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best (score, ids) of a word."""
@@ -178,16 +186,16 @@ class PieceModel:
         return b"".join(parts)[1:].decode("utf-8", "replace")
 
 
-def _alternatives(model: PieceModel, words: list[str], ids: tuple[bytes, ...], losses: tuple[float, ...], score: float, n: int) -> list[dict]:
+def _alternatives(model: PieceModel, words: list[str], losses: np.ndarray, sizes: np.ndarray, score: float, n: int) -> list[dict]:
     """The ``n - 1`` best texts after the first, as their score and changes to the best one."""
-    nearest = np.argsort(losses, kind="stable")[: n - 1].tolist()
+    nearest = np.argpartition(losses, n - 2)[: n - 1].tolist() if len(losses) >= n else range(len(losses))
     best: list[tuple[float, list[tuple[int, int]]]] = [(0.0, [])]
     others = {}
     for k in sorted(nearest):
         others[k] = model.segmentations(words[k], n)
         more = [others[k][0][0] - value for value, _ in others[k]]
         best = heapq.nsmallest(n, [(loss + extra, changes + [(k, j)] if j else changes) for loss, changes in best for j, extra in enumerate(more)])
-    edit = lambda k, j: {"at": sum(map(len, ids[:k])) // 4, "drop": len(ids[k]) // 4, "ids": others[k][j][1]}
+    edit = lambda k, j: {"at": int(sizes[:k].sum()), "drop": int(sizes[k]), "ids": others[k][j][1]}
     return [{"score": score - loss, "changes": [edit(*change) for change in changes]} for loss, changes in best[1:]]
 
 
@@ -195,23 +203,27 @@ def _encoder(shared, n: int) -> Callable[[pa.Array], pa.Array]:
     split = re.compile(" *[^ \n]+| +|\n").findall
 
     def encode(texts: pa.Array) -> pa.Array:
-        model = shared.value
-        known = model.known  # kept by the worker from task to task
+        model = shared.value  # kept by the worker from task to task, with its cache
         ids, sizes, scores, alternatives = [], [0], [], []
 
         def finish(group: list[list[str]]) -> None:
             """Encode texts, given as words, after solving all their new words together."""
             distinct = set(chain.from_iterable(group))
-            known.update(model.solve(distinct - known.keys()))
+            new = distinct - model.known.keys()
+            if len(model.known) + len(new) > CACHED_WORDS:
+                model.forget()
+                new = distinct
+            model.solve(new)
+            flat, ends = np.array(model.known_ids), np.array(model.known_ends)
+            values, losses = np.array(model.known_scores), np.array(model.known_losses)
             for words in group:
-                best, values, losses = zip(*map(known.__getitem__, words)) if words else ((), (), ())
-                ids.append(b"".join(best))
-                sizes.append(len(ids[-1]) // 4)
-                scores.append(sum(values))
-                alternatives.append(_alternatives(model, words, best, losses, scores[-1], n) if n > 1 else [])
-            if len(known) > CACHED_WORDS:  # the words just seen are the likeliest to come again
-                for word in known.keys() - distinct:
-                    del known[word]
+                rows = np.fromiter(map(model.known.__getitem__, words), np.int64, len(words))
+                counts = ends[rows + 1] - ends[rows]
+                upto = np.cumsum(counts)
+                ids.append(flat[np.repeat(ends[rows + 1] - upto, counts) + np.arange(upto[-1] if words else 0)])
+                sizes.append(len(ids[-1]))
+                scores.append(float(values[rows].sum()))
+                alternatives.append(_alternatives(model, words, losses[rows], counts, scores[-1], n) if n > 1 else [])
 
         group, size = [], 0
         for text in texts:
@@ -222,7 +234,7 @@ def _encoder(shared, n: int) -> Callable[[pa.Array], pa.Array]:
                 finish(group)
                 group, size = [], 0
         finish(group)
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
         return pa.StructArray.from_arrays([lists, pa.array(scores, pa.float64()), pa.array(alternatives, _ALTERNATIVES)], ["ids", "score", "alternatives"])
 
     return encode
