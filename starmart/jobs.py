@@ -19,42 +19,48 @@ from starmart.plans import audits, baskets, business, forecast, sales, warehouse
 from starmart.plans.cleaning import clean_products
 from starmart.plans.star import RawStar
 from starmart.session import new_run_id, warehouse_root
+from starmart.sources.sinks import publish_table
 
 
 def _star(spark: SparkSession, folder: str) -> RawStar:
     return RawStar(spark, folder)
 
 
+def _load(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Publish one clean table and its rejects under the warehouse root."""
+    return warehouse.load_table(spark, _star(spark, folder), warehouse_root(spark), table)
+
+
 # Loading the star -----------------------------------------------------------
 
 def load_users(spark: SparkSession, folder: str) -> DataFrame:
     """Clean legacy users (``dim_users``)."""
-    return _star(spark, folder).users
+    return _load(spark, folder, "dim_users")
 
 
 def load_card_details(spark: SparkSession, folder: str) -> DataFrame:
     """Clean card rows from every document page (``dim_card_details``)."""
-    return _star(spark, folder).cards
+    return _load(spark, folder, "dim_card_details")
 
 
 def load_store_details(spark: SparkSession, folder: str) -> DataFrame:
     """Clean store records, web portal included (``dim_store_details``)."""
-    return _star(spark, folder).stores
+    return _load(spark, folder, "dim_store_details")
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
     """Clean product catalogue (``dim_products``)."""
-    return _star(spark, folder).products
+    return _load(spark, folder, "dim_products")
 
 
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed order lines, every row kept (``orders_table``)."""
-    return _star(spark, folder).orders
+    return _load(spark, folder, "orders_table")
 
 
 def load_sale_times(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct clean sale moments from all files (``dim_date_times``)."""
-    return _star(spark, folder).sale_times
+    return _load(spark, folder, "dim_date_times")
 
 
 # The nine business questions ------------------------------------------------
@@ -133,10 +139,12 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.check_foreign_keys(_star(spark, folder))
 
 
-def sink_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the clean users as a new table in a fresh folder of the warehouse."""
-    root = f"{warehouse_root(spark)}/sink-{new_run_id()}"
-    return warehouse.sink_users(spark, _star(spark, folder), root)
+def sink_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the clean users as a new table in the folder ``target``; fails if they are there already.
+
+    Without a target a new folder of the warehouse is taken.
+    """
+    return warehouse.sink_users(spark, _star(spark, folder), target or f"{warehouse_root(spark)}/sink-{new_run_id()}")
 
 
 # Audits of the raw deliveries -----------------------------------------------
@@ -194,14 +202,14 @@ LISTED_PRODUCT_IDS = [0, 1, 2]
 PRODUCT_CORRECTIONS = [(0, "date_added", "2018-10-22"), (1, "date_added", "2017-09-06"), (2, "weight", None)]
 
 
-def drop_rows_by_id(spark: SparkSession, folder: str) -> DataFrame:
+def drop_rows_by_id(spark: SparkSession, folder: str, ids: list[int] = LISTED_PRODUCT_IDS) -> DataFrame:
     """The raw catalogue without the listed row ids."""
-    return drop_listed_rows(spark, _star(spark, folder).raw("products"), "unnamed_0", LISTED_PRODUCT_IDS)
+    return drop_listed_rows(spark, _star(spark, folder).raw("products"), "unnamed_0", ids)
 
 
-def patch_cells(spark: SparkSession, folder: str) -> DataFrame:
+def patch_cells(spark: SparkSession, folder: str, corrections: list[tuple] = PRODUCT_CORRECTIONS) -> DataFrame:
     """The raw catalogue with the listed cells corrected."""
-    return patch_listed_cells(spark, _star(spark, folder).raw("products"), "unnamed_0", PRODUCT_CORRECTIONS)
+    return patch_listed_cells(spark, _star(spark, folder).raw("products"), "unnamed_0", corrections)
 
 
 def dense_row_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,8 +342,8 @@ def products_by_weight_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wide_sales_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines with every dimension's main attributes."""
-    return sales.wide_sales_table(_star(spark, folder))
+    """Publish the order lines with every dimension's main attributes."""
+    return spark.read.parquet(publish_table(sales.wide_sales_table(_star(spark, folder)), warehouse_root(spark), "wide_sales"))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ exchanges could sample different bounds).
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -90,16 +91,13 @@ def previous_in_order(
     schema = StructType(ranged.schema.fields + [StructField(previous, LongType(), True)])
 
     def shift(batches):
-        last = None
-        for pdf in batches:
-            prev = pdf[value].shift(1)
-            if len(pdf):
-                prev.iloc[0] = last if last is not None else None
-                last = pdf[value].iloc[-1]
-            pdf[previous] = prev.astype("Int64")
-            yield pdf
-
-    shifted = ranged.mapInPandas(shift, schema)
+        last = pa.nulls(1, pa.int64())
+        for batch in batches:
+            values = pa.concat_arrays([last, batch.column(value)])
+            last = values[-1:]
+            yield pa.RecordBatch.from_arrays([*batch.columns, values[:-1]], [*batch.schema.names, previous])
+
+    shifted = ranged.mapInArrow(shift, schema)
     return (
         shifted.join(F.broadcast(boundaries), _PART)
         .withColumn(previous, F.coalesce(c(previous), c("_boundary")))

@@ -66,29 +66,25 @@ def store_type_share(star: Star) -> DataFrame:
     shares need not add up to 100.  The share is rounded to two places before
     it is multiplied by 100, so halves round up.  Unordered.
 
-    One pass over the fact: rows are counted per store code (all rows, and
-    rows whose product is known, with their revenue); the grand total and the
-    per-type figures both come from that small per-store aggregate.
+    One pass over the fact: it is counted per store and product before any join,
+    so a product listed twice does not change the number of fact rows.
     """
-    prices = star.products.select("product_code", "product_price")
+    lines = star.orders.groupBy("store_code", "product_code").agg(F.count(F.lit(1)).alias("n"), F.sum("product_quantity").alias("units"))
+    prices = star.products.groupBy("product_code").agg(F.count("product_price").alias("listings"), F.sum("product_price").alias("price"))
     per_store = (
-        star.orders.join(prices, "product_code", "left")
+        lines.join(prices, "product_code", "left")
         .groupBy("store_code")
-        .agg(
-            F.count(F.lit(1)).alias("all_rows"),
-            F.count("product_price").alias("rows"),
-            F.sum(c("product_price") * c("product_quantity")).alias("sales"),
-        )
+        .agg(F.sum("n").alias("store_rows"), F.sum(c("n") * c("listings")).alias("rows"), F.sum(c("price") * c("units")).alias("sales"))
+        .withColumn("all_rows", F.sum("store_rows").over(Window.partitionBy()))  # one row per store
     )
-    total = per_store.agg(F.sum("all_rows").alias("all_rows"))
     per_type = (
         per_store.join(star.stores.select("store_code", "store_type"), "store_code")
         .groupBy("store_type")
-        .agg(F.sum("sales").alias("sales"), F.sum("rows").alias("rows"))
+        .agg(F.sum("sales").alias("sales"), F.sum("rows").alias("rows"), F.max("all_rows").alias("all_rows"))
         .filter(c("rows") > 0)
     )
     share = F.round(c("rows").cast("decimal(20,0)") / c("all_rows").cast("decimal(20,0)"), 2) * 100
-    return per_type.crossJoin(F.broadcast(total)).select(
+    return per_type.select(
         money(c("sales")).alias("total_sales"),
         "store_type",
         share.cast("decimal(5,2)").alias("percentage_total(%)"),

@@ -361,13 +361,13 @@ FROM y a LEFT JOIN y b ON b.n = a.n - 1"""
 TOP_STORES_PER_MONTH_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL},
 m AS (SELECT d.year, d.month, f.store_code, {_MONEY} AS total_sales
       FROM {_LINES} JOIN dim_date_times d USING (date_uuid) GROUP BY d.year, d.month, f.store_code),
-r AS (SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY total_sales DESC NULLS FIRST,
+r AS (SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY total_sales DESC NULLS LAST,
                                    store_code ASC NULLS LAST) AS store_rank FROM m)
 SELECT year, month, CAST(store_rank AS INTEGER) AS store_rank, store_code, total_sales FROM r WHERE store_rank <= 3"""
 
 TOP_CUSTOMERS_SQL = f"""WITH {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
 SELECT f.user_uuid, {_MEASURES} FROM {_LINES} GROUP BY f.user_uuid
-ORDER BY total_sales DESC NULLS FIRST, user_uuid ASC NULLS LAST LIMIT 10"""
+ORDER BY total_sales DESC NULLS LAST, user_uuid ASC NULLS LAST LIMIT 10"""
 
 AVERAGE_BASKET_BY_STORE_TYPE_SQL = f"""WITH {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL}
 SELECT s.store_type, count(*) AS orders,

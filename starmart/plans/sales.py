@@ -136,7 +136,7 @@ def top_customers(star: Star, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("product_quantity").alias("units"), F.sum("line_sales").alias("sales")
     )
     return finish(per, ["user_uuid"]).orderBy(
-        c("total_sales").desc_nulls_first(), c("user_uuid").asc_nulls_last()
+        c("total_sales").desc_nulls_last(), c("user_uuid").asc_nulls_last()
     ).limit(k)
 
 
@@ -264,7 +264,7 @@ def top_stores_per_month(star: Star, k: int = 3) -> DataFrame:
     per = measures_by_dimension(
         _lines(star), "date_uuid", star.sale_times, ["year", "month", "store_code"], carry=["store_code"]
     ).select("year", "month", "store_code", money(c("sales")).alias("total_sales"))
-    ranked = Window.partitionBy("year", "month").orderBy(c("total_sales").desc_nulls_first(), c("store_code").asc_nulls_last())
+    ranked = Window.partitionBy("year", "month").orderBy(c("total_sales").desc_nulls_last(), c("store_code").asc_nulls_last())
     return (
         per.withColumn("store_rank", F.row_number().over(ranked))
         .filter(c("store_rank") <= k)
@@ -385,12 +385,10 @@ def approx_top_products(star: Star, share: float = TOP_PRODUCT_SHARE) -> DataFra
     Units are summed per product with map-side combining; the grand total is
     taken from that small per-product result, so the fact is scanned once.
     """
-    per = star.orders.filter(c("product_code").isNotNull()).groupBy("product_code").agg(
-        F.sum("product_quantity").alias("units")
-    )
+    per = star.orders.groupBy("product_code").agg(F.sum("product_quantity").alias("units"))
     total = per.agg(F.sum("units").alias("all_units"))
     return (
         per.crossJoin(F.broadcast(total))
-        .filter(c("units") >= c("all_units") * F.lit(share))
+        .filter(c("product_code").isNotNull() & (c("units") >= c("all_units") * F.lit(share)))
         .select("product_code", c("units").cast("double").alias("est_units"))
     )

@@ -20,6 +20,14 @@ c = F.col
 PRIMARY_KEYS = {name: key for name, _, key in STAR_TABLES if key}
 
 
+def load_table(spark: SparkSession, raw: RawStar, root: str, name: str) -> DataFrame:
+    """Clean one source, publish the table and its rejects with their reasons, and return the published table."""
+    run_id = new_run_id()
+    cleaned = raw.cleaned(name)
+    publish_table(cleaned.rejected, root, f"rejected/{name}", run_id)
+    return spark.read.parquet(publish_table(cleaned.kept, root, name, run_id))
+
+
 def load_warehouse(spark: SparkSession, raw: RawStar, root: str) -> DataFrame:
     """Clean all six sources, publish the star and its rejects, and report row counts.
 
@@ -28,15 +36,12 @@ def load_warehouse(spark: SparkSession, raw: RawStar, root: str) -> DataFrame:
     Returns ``table_name, rows_in, rows_out, rows_rejected`` read back from
     what was written.
     """
-    run_id = new_run_id()
-    cleaned = {name: raw.cleaned(name) for name in CLEANERS}
+    for name in CLEANERS:
+        raw.cleaned(name)
 
     def load(name: str) -> tuple:
-        source, _ = CLEANERS[name]
-        publish_table(cleaned[name].kept, root, name, run_id)
-        publish_table(cleaned[name].rejected, root, f"rejected/{name}", run_id)
-        rows_in = raw.raw(source).count()
-        rows_out = spark.read.parquet(f"{root}/{name}").count()
+        rows_in = raw.raw(CLEANERS[name][0]).count()
+        rows_out = load_table(spark, raw, root, name).count()
         return (name, rows_in, rows_out, rows_in - rows_out)
 
     # The six tables are independent: their jobs are submitted concurrently.

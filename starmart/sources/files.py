@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,6 +110,9 @@ def text_page_tables(path: str, content: bytes) -> Iterable[tuple[int, int, list
             yield page_no, row_no, [cell if cell != "" else None for cell in line.split("\t")]
 
 
+# Table rows a task turns into one output batch.
+ROWS_AT_ONCE = 10_000
+
 CARD_CELLS = ["card_number", "expiry_date", "card_provider", "date_payment_confirmed"]
 
 
@@ -123,8 +127,8 @@ def read_document_tables(
 
     Documents are spread over tasks as binary files; each task runs the
     extractor over its documents (vectorised output through Arrow).  All
-    pages are read, repeated header rows included.  An extractor error fails
-    the job rather than leaving a document out.
+    pages are read, repeated header rows included.  An extractor error or a row
+    with more cells than declared fails the job rather than losing data.
     """
     cells = cells or CARD_CELLS
     ship_python_code()
@@ -142,13 +146,17 @@ def read_document_tables(
 
     def extract(batches):
         for pdf in batches:
-            rows = []
             for doc_path, content in zip(pdf["doc_path"], pdf["content"]):
-                for page, row, values in extractor(doc_path, bytes(content)):
-                    padded = (list(values) + [None] * len(cells))[: len(cells)]
-                    rows.append([doc_path, page, row] + padded)
-            yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields]).astype(
-                {"page": "int32", "row_on_page": "int32"}
-            )
+                rows = iter(extractor(doc_path, bytes(content)))
+                while chunk := list(islice(rows, ROWS_AT_ONCE)):
+                    yield as_frame(doc_path, chunk)
+
+    def as_frame(doc_path, chunk):
+        padded = []
+        for page, row, values in chunk:
+            if len(values) > len(cells):
+                raise ValueError(f"{doc_path}, page {page}, row {row}: {len(values)} cells, {len(cells)} expected")
+            padded.append([doc_path, page, row, *values, *[None] * (len(cells) - len(values))])
+        return pd.DataFrame(padded, columns=[f.name for f in out_schema.fields]).astype({"page": "int32", "row_on_page": "int32"})
 
     return docs.mapInPandas(extract, out_schema)

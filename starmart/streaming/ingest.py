@@ -139,7 +139,7 @@ def stream_monthly_revenue(
             "year", "month", c("orders").cast("bigint").alias("orders"),
             c("units").cast("bigint").alias("units"), money(c("sales")).alias("total_sales"),
         )
-        publish_table(out, out_root, target, f"b{batch_id}")
+        publish_table(out, out_root, target)
 
     return (
         totals.writeStream.outputMode("complete")
@@ -165,7 +165,7 @@ def stream_daily_sale_counts(
     ).agg(F.count(F.lit(1)).alias("sales"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_table(batch, out_root, "daily_sale_counts", f"b{batch_id}")
+        publish_table(batch, out_root, "daily_sale_counts")
 
     return (
         per_day.writeStream.outputMode("complete")

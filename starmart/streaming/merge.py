@@ -1,11 +1,10 @@
 """Merging sale-time deliveries into the date-times dimension by ``date_uuid``.
 
 Deliveries are ordered by file name, then by row key as a number; for each
-sale the last delivery wins.  The stored table keeps that order key in two
-extra columns, so re-merging a file already merged changes nothing.  The
-merge is one aggregation (``max_by`` over the order key, combined on each
-partition before the shuffle), and the new version replaces the old one in
-a single publish step.
+sale the last delivery wins.  A table beside the dimension keeps that order key,
+so re-merging a file already merged changes nothing.  The merge is one
+aggregation (the greatest record by order key, combined on each partition
+before the shuffle).
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.cleaning import SALE_TIME_COLUMNS, clean_sale_time_rows
+from starmart.session import new_run_id
 from starmart.sources.sinks import path_exists, publish_table
 
 c = F.col
@@ -32,21 +32,25 @@ def _as_versions(raw: DataFrame) -> DataFrame:
 def merge_sale_times(spark: SparkSession, raw_files: DataFrame, root: str, name: str = "dim_date_times") -> str:
     """Merge raw sale-time rows into ``{root}/{name}``; returns the table path.
 
-    Rejected rows change nothing.  The table is created on first merge.
+    Rejected rows change nothing.  The table is created on first merge; rows that
+    another job loaded count as delivered before all files.  The table keeps its
+    six columns, ``{root}/{name}_deliveries`` holds each sale's last delivery.
     """
     incoming = _as_versions(raw_files)
-    target = f"{root.rstrip('/')}/{name}"
+    root = root.rstrip("/")
+    target, deliveries = f"{root}/{name}", f"{root}/{name}_deliveries"
     if path_exists(spark, target):
-        incoming = spark.read.parquet(target).select(*SALE_TIME_COLUMNS, *ORDER_COLUMNS).unionByName(incoming)
-    order = F.struct(*[c(x) for x in ORDER_COLUMNS])
-    record = F.struct(*[c(x) for x in SALE_TIME_COLUMNS + ORDER_COLUMNS])
-    latest = incoming.groupBy("date_uuid").agg(F.max_by(record, order).alias("r")).select("r.*")
-    # The new version is fully written to staging (reading the old one) before
-    # it replaces the old version, so the merge never reads what it replaces.
-    publish_table(latest, root, name)
+        known = spark.read.parquet(target).select(*SALE_TIME_COLUMNS)
+        if path_exists(spark, deliveries):
+            known = known.join(spark.read.parquet(deliveries), "date_uuid", "left")
+        else:
+            known = known.withColumns({"_source_file": F.lit(None).cast("string"), "_row_order": F.lit(None).cast("bigint")})
+        incoming = incoming.unionByName(known)
+    record = F.struct(*[c(x) for x in ORDER_COLUMNS + SALE_TIME_COLUMNS])
+    merged = f"{root}/_staging/merged-{new_run_id()}"
+    incoming.groupBy("date_uuid").agg(F.max(record).alias("r")).select("r.*").write.parquet(merged)
+    # Both tables come from the written result, so neither reads what it replaces.
+    latest = spark.read.parquet(merged)
+    publish_table(latest.select(*SALE_TIME_COLUMNS), root, name)
+    publish_table(latest.select("date_uuid", *ORDER_COLUMNS), root, f"{name}_deliveries")
     return target
-
-
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The merged dimension without its order-key columns."""
-    return spark.read.parquet(path).select(*SALE_TIME_COLUMNS)

@@ -1,7 +1,7 @@
 """Merging sale-time deliveries by date_uuid: the last delivery wins, a
 re-merge changes nothing, rejected rows change nothing."""
 
-from starmart.streaming.merge import merge_sale_times, read_merged
+from starmart.streaming.merge import merge_sale_times
 
 SCHEMA = (
     "source_file string, row_key string, timestamp string, month string, year string, day string, "
@@ -16,7 +16,7 @@ def rows(spark, data):
 
 
 def merged(spark, path):
-    return sorted(tuple(r) for r in read_merged(spark, path).collect())
+    return sorted(tuple(r) for r in spark.read.parquet(path).collect())
 
 
 def test_last_delivery_wins_and_remerge_is_stable(spark, tmp_path):
