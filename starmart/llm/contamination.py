@@ -184,4 +184,5 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without the rows that hold a benchmark passage."""
-    return find_contamination(documents, benchmark).where(F.size("hits") == 0).select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("_row"), "text")
+    return find_contamination(rows, benchmark).where(F.size("hits") == 0).select("_row.*")

@@ -171,8 +171,8 @@ class PieceModel:
                 found.append((-total, ids))
                 continue
             for start, score, piece in arriving[at]:
-                pushed += 1
-                heapq.heappush(queue, (-(before[start] + score + behind), pushed, start, score + behind, (piece, path)))
+                pushed -= 1  # of equal scores the longest path goes on, so ties do not multiply
+                heapq.heappush(queue, (-round(before[start] + score + behind, 6), pushed, start, score + behind, (piece, path)))
         return found
 
     def decode(self, ids: np.ndarray) -> str:

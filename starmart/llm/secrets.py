@@ -91,4 +91,5 @@ def without_secrets(documents: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts")).cast(state)
     rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.expr("text").substr((done["at"] + 1).cast("int"), F.length("text")))
     cleaned = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, rest)).otherwise(F.col("text"))
-    return find_secrets(documents).withColumn("text", cleaned).select(*documents.columns)
+    rows = find_secrets(documents.select(F.struct("*").alias("_row"), "text")).withColumn("text", cleaned)
+    return rows.select(*(F.col(name) if name == "text" else F.col(f"_row.`{name}`") for name in documents.columns))
