@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     catalogue = available_jobs()
     if args.list or not args.job:
         for name in sorted(catalogue):
-            print(f"{name:40s} {(catalogue[name].__doc__ or '').strip()}")
+            print(f"{name:40s} {(catalogue[name].__doc__ or '').strip().partition(chr(10))[0]}")
         return 0
     if args.job not in catalogue:
         parser.error(f"unknown job {args.job!r}")
