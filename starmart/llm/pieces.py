@@ -6,9 +6,9 @@ end uses these scores as its heuristic; they are exact, so complete segmentation
 leave the queue in order of their score.
 
 No piece continues past a space or line break, so the lattice falls apart into
-words.  Each distinct word is solved once per worker while it stays cached, and the
-n best segmentations of a text differ from the best one in the n-1 words with the
-smallest loss.
+words.  The distinct words of many texts are solved together, one character of all
+words at a time, and the n best segmentations of a text differ from the best one in
+the n-1 words with the smallest loss.
 
 One space is put before the text.  Characters without a piece are written as bytes,
 so decoding restores every text.
@@ -18,21 +18,25 @@ from __future__ import annotations
 
 import heapq
 import re
-from array import array
 from collections.abc import Callable
-from itertools import chain
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.executors import ship_package
 
 SPACE = "▁"  # stands for a space in the model's pieces
-CACHED_WORDS = 500_000
-_WORDS_AT_ONCE = 500_000
+#: Longer words are solved one by one.
+LONG_WORD = 64
+_BYTES_AT_ONCE = 1 << 24
+_CHARACTERS_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 18
+_CHARACTER_BITS = 21
 
 ENCODED = "ids array<int>, score double, alternatives array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>"
 _ALTERNATIVES = pa.list_(pa.struct([
@@ -44,6 +48,16 @@ _ALTERNATIVES = pa.list_(pa.struct([
 _NO_PIECE = (None, 0.0)
 
 
+class Solved(NamedTuple):
+    """Best segmentations of words: all ids, and per word their place and count, score and loss to the next best."""
+
+    ids: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+    scores: np.ndarray
+    losses: np.ndarray
+
+
 class PieceModel:
     """Pieces and log-probabilities of a SentencePiece model with byte fallback."""
 
@@ -69,7 +83,18 @@ class PieceModel:
         self.byte_score = min(score for _, score in self.pieces.values())
         #: Every end of a piece, so that a search towards the left knows when to stop.
         self.ends = dict.fromkeys((piece[start:] for piece in self.pieces for start in range(1, len(piece))), _NO_PIECE) | self.pieces
-        self.forget()
+        numbers = {end: number for number, end in enumerate(self.ends)}
+        #: Number of the end of a piece after one more character to its left.
+        self.steps = pa.array([numbers.get(end[1:], len(numbers)) << _CHARACTER_BITS | ord(end[0]) for end in numbers], pa.int64())
+        self.piece_of_end = np.array([-1 if i is None else i for i, _ in self.ends.values()], np.int32)
+        self.single = np.full(1 << _CHARACTER_BITS, -1, np.int32)
+        for piece in self.pieces:
+            if len(piece) == 1:
+                self.single[ord(piece)] = numbers[piece]
+        self.longest = max(map(len, self.pieces))
+        self.scores = np.zeros(len(ids))
+        for i, score in self.pieces.values():
+            self.scores[i] = score
         texts = [b""] * len(ids)
         for piece, (i, _) in self.pieces.items():
             texts[i] = piece.encode()
@@ -79,12 +104,6 @@ class PieceModel:
         self.sizes = np.array([len(text) for text in texts])
         self.places = np.cumsum(self.sizes) - self.sizes
 
-    def forget(self) -> None:
-        """Empty the cache: solved words by number, and for each number its ids, score and loss to the next best."""
-        self.known: dict[str, int] = {}
-        self.known_ids, self.known_ends = array("i"), array("q", [0])
-        self.known_scores, self.known_losses = array("d"), array("d")
-
     def _spelled(self, character: str) -> tuple[float, tuple[int, ...]]:
         """Score and ids of a character written as bytes."""
         data = character.encode()
@@ -104,55 +123,109 @@ class PieceModel:
             edges.append((end - 1, *self._spelled(word[end - 1])))
         return edges
 
-    def solve(self, words: set[str]) -> None:
-        """Cache the best segmentation of each word, its score, and how much worse the next one is.
-
-        Sorted words share the scores of the positions in their common beginning.
+    def solve(self, words: pa.StringArray) -> Solved:
+        """The best segmentation of each of the (distinct, non-empty) words."""
+        sizes = pc.utf8_length(words).to_numpy()
+        characters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        alone = (sizes > LONG_WORD) | (np.minimum.reduceat(self.single[characters], starts) < 0)
+        together = np.flatnonzero(~alone)
+        together = together[np.argsort(-sizes[together], kind="stable")]
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes[together]) // _CHARACTERS_AT_ONCE)) + 1
+        order, parts = [], []
+        for some in np.split(together, cuts):
+            if len(some):
+                order.append(some)
+                parts.append(self._solve_together(characters, starts[some], sizes[some].astype(np.int64)))
+        for k in np.flatnonzero(alone):
+            order.append([k])
+            parts.append(self._solve_alone(words[int(k)].as_py()))
+        ids, counts, scores, losses = map(np.concatenate, zip(*parts))
+        back = np.argsort(np.concatenate(order))
+        return Solved(ids, (np.cumsum(counts) - counts)[back], counts[back], scores[back], losses[back])
+
+    def _solve_together(self, characters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ids, their count, score and loss to the next best, of words sorted from long to short.
+
+        Column k holds the k-th character of all words that have one; those are the first
+        words, so a word has the same row in each column.
         """
-        get, spelled = self.ends.get, self._spelled
-        last, best, second, back = "", [0.0], [-np.inf], [None]
-        for word in sorted(words):
-            same = 0
-            for a, b in zip(word, last):
-                if a != b:
-                    break
-                same += 1
-            del best[same + 1 :], second[same + 1 :], back[same + 1 :]
-            for end in range(same + 1, len(word) + 1):
-                start = end - 1
-                piece, score = get(word[start:end]) or _NO_PIECE
-                chosen = (start, (piece,))
-                if piece is None:  # no piece of one character
-                    score, ids = spelled(word[start])
-                    chosen = (start, ids)
-                first, next_best = best[start] + score, second[start] + score
-                while start:
-                    start -= 1
-                    found = get(word[start:end])
-                    if found is None:
-                        break
-                    piece, score = found
-                    if piece is not None:
-                        total = best[start] + score
-                        if total > first:
-                            other = second[start] + score
-                            next_best = first if first > other else other
-                            first, chosen = total, (start, (piece,))
-                        elif total > next_best:
-                            next_best = total
-                best.append(first)
-                second.append(next_best)
-                back.append(chosen)
-            at, parts = len(word), []
-            while at:
-                at, ids = back[at]
-                parts.append(ids)
-            self.known[word] = len(self.known_scores)
-            self.known_ids.extend(chain.from_iterable(reversed(parts)))
-            self.known_ends.append(len(self.known_ids))
-            self.known_scores.append(best[-1])
-            self.known_losses.append(best[-1] - second[-1])
-            last = word
+        rows = np.arange(len(sizes))
+        alive = np.searchsorted(-sizes, -np.arange(sizes[0]))
+        offsets = np.concatenate([[0], np.cumsum(alive)])
+        column = np.repeat(np.arange(sizes[0]), alive)
+        row = np.arange(offsets[-1]) - offsets[column]
+        grid = characters[starts[row] + column]
+
+        # All pieces by length, as the places where they end and their ids.
+        at, state = np.arange(offsets[-1]), self.single[grid]
+        matches = [(at, self.piece_of_end[state])]
+        for size in range(2, self.longest + 1):
+            inside = column[at] >= size - 1
+            at, state = at[inside], state[inside].astype(np.int64)
+            before = grid[offsets[column[at] - size + 1] + row[at]]
+            state = pc.index_in(pa.array(state << _CHARACTER_BITS | before), value_set=self.steps).fill_null(-1).to_numpy()
+            at, state = at[state >= 0], state[state >= 0]
+            piece = self.piece_of_end[state]
+            matches.append((at[piece >= 0], piece[piece >= 0]))
+        bounds = [np.searchsorted(ends, offsets) for ends, _ in matches]
+
+        # Scores after 0, 1, 2... characters of each word.
+        places = np.concatenate([[0], len(sizes) + offsets])
+        best, second = np.zeros(places[-1]), np.full(places[-1], -np.inf)
+        chosen, chosen_size = matches[0][1].copy(), np.ones(offsets[-1], np.int64)
+        for k, count in enumerate(alive):
+            here = slice(places[k + 1], places[k + 1] + count)
+            score = self.scores[chosen[offsets[k] : offsets[k + 1]]]
+            best[here] = best[places[k] : places[k] + count] + score
+            second[here] = second[places[k] : places[k] + count] + score
+            for size in range(2, min(k + 1, self.longest) + 1):
+                some = slice(bounds[size - 1][k], bounds[size - 1][k + 1])
+                if some.start == some.stop:
+                    continue
+                ends, pieces = matches[size - 1][0][some], matches[size - 1][1][some]
+                score = self.scores[pieces]
+                came = places[k + 1 - size] + ends - offsets[k]
+                to = len(sizes) + ends
+                total, old = best[came] + score, best[to]
+                second[to] = np.maximum(np.maximum(second[to], second[came] + score), np.minimum(total, old))
+                better = total > old
+                best[to[better]] = total[better]
+                chosen[ends[better]] = pieces[better]
+                chosen_size[ends[better]] = size
+
+        path, left, counts = [], sizes.copy(), np.zeros(len(sizes), np.int64)
+        active = rows
+        while len(active):
+            ends = offsets[left[active] - 1] + active
+            path.append((active, chosen[ends]))
+            counts[active] += 1
+            left[active] -= chosen_size[ends]
+            active = active[left[active] > 0]
+        ids, last = np.empty(counts.sum(), np.int32), np.cumsum(counts) - 1
+        for step, (active, pieces) in enumerate(path):
+            ids[last[active] - step] = pieces
+        final = places[sizes] + rows
+        return ids, counts, best[final], best[final] - second[final]
+
+    def _solve_alone(self, word: str) -> tuple[list, ...]:
+        """The same for one word of any length and any characters."""
+        best, second, back = [0.0], [-np.inf], [(0, ())]
+        for end in range(1, len(word) + 1):
+            first, next_best, chosen = -np.inf, -np.inf, (0, ())
+            for start, score, ids in self._arriving(word, end):
+                total = best[start] + score
+                next_best = max(next_best, second[start] + score, min(total, first))
+                if total > first:
+                    first, chosen = total, (start, ids)
+            best.append(first)
+            second.append(next_best)
+            back.append(chosen)
+        at, ids = len(word), []
+        while at:
+            at, piece = back[at]
+            ids.extend(reversed(piece))
+        return ids[::-1], [len(ids)], [best[-1]], [best[-1] - second[-1]]
 
     def segmentations(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best (score, ids) of a word."""
@@ -186,56 +259,68 @@ class PieceModel:
         return b"".join(parts)[1:].decode("utf-8", "replace")
 
 
-def _alternatives(model: PieceModel, words: list[str], losses: np.ndarray, sizes: np.ndarray, score: float, n: int) -> list[dict]:
-    """The ``n - 1`` best texts after the first, as their score and changes to the best one."""
+def _alternatives(segmentations: Callable, losses: np.ndarray, sizes: np.ndarray, score: float, n: int) -> list[dict]:
+    """The ``n - 1`` best texts after the first, as their score and changes to the best one.
+
+    ``segmentations(k)`` gives the n best ones of the k-th word.
+    """
     nearest = np.argpartition(losses, n - 2)[: n - 1].tolist() if len(losses) >= n else range(len(losses))
     best: list[tuple[float, list[tuple[int, int]]]] = [(0.0, [])]
     others = {}
     for k in sorted(nearest):
-        others[k] = model.segmentations(words[k], n)
+        others[k] = segmentations(k)
         more = [others[k][0][0] - value for value, _ in others[k]]
         best = heapq.nsmallest(n, [(loss + extra, changes + [(k, j)] if j else changes) for loss, changes in best for j, extra in enumerate(more)])
     edit = lambda k, j: {"at": int(sizes[:k].sum()), "drop": int(sizes[k]), "ids": others[k][j][1]}
     return [{"score": score - loss, "changes": [edit(*change) for change in changes]} for loss, changes in best[1:]]
 
 
-def _encoder(shared, n: int) -> Callable[[pa.Array], pa.Array]:
-    split = re.compile(" *[^ \n]+| +|\n").findall
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The words of all texts in a row, and where those of each text begin and end.
+
+    A word is a run of other characters with the spaces before it, spaces alone, or a line break.
+    """
+    spaced = pc.binary_join_element_wise("", texts, " ").fill_null("")
+    offsets = np.frombuffer(spaced.buffers()[1], np.int32)[: len(spaced) + 1]
+    data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8)[: offsets[-1]]
+    space, line = data == ord(" "), data == ord("\n")
+    begins = line.copy()
+    begins[1:] |= line[:-1] | (space[1:] & ~space[:-1])
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.append(np.flatnonzero(begins), len(data)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    first, last = np.searchsorted(starts, offsets[:-1]), np.searchsorted(starts, offsets[1:])
+    return words.dictionary_encode(), first, np.where(np.diff(offsets) == 1, first, last)  # an empty text has no words
+
+
+def _encode(model: PieceModel, texts: pa.Array, n: int) -> pa.StructArray:
+    words, first, last = _words(texts)
+    ids, sizes, scores, alternatives = [np.empty(0, np.int32)], [0], [], []
+    rows = words.indices.to_numpy()
+    solved = model.solve(words.dictionary) if len(rows) else None
+    segmentations = cache(lambda row: model.segmentations(words.dictionary[row].as_py(), n))
+    for start, end in zip(first, last):
+        if start == end:
+            sizes.append(0)
+            scores.append(0.0)
+            alternatives.append([])
+            continue
+        some = rows[start:end]
+        counts = solved.counts[some]
+        upto = np.cumsum(counts)
+        ids.append(solved.ids[np.repeat(solved.places[some] - upto + counts, counts) + np.arange(upto[-1])])
+        sizes.append(len(ids[-1]))
+        scores.append(float(solved.scores[some].sum()))
+        alternatives.append(_alternatives(lambda k: segmentations(int(some[k])), solved.losses[some], counts, scores[-1], n) if n > 1 else [])
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+    return pa.StructArray.from_arrays([lists, pa.array(scores, pa.float64()), pa.array(alternatives, _ALTERNATIVES)], ["ids", "score", "alternatives"])
+
 
+def _encoder(shared, n: int) -> Callable[[pa.Array], pa.Array]:
     def encode(texts: pa.Array) -> pa.Array:
-        model = shared.value  # kept by the worker from task to task, with its cache
-        ids, sizes, scores, alternatives = [], [0], [], []
-
-        def finish(group: list[list[str]]) -> None:
-            """Encode texts, given as words, after solving all their new words together."""
-            distinct = set(chain.from_iterable(group))
-            new = distinct - model.known.keys()
-            if len(model.known) + len(new) > CACHED_WORDS:
-                model.forget()
-                new = distinct
-            model.solve(new)
-            flat, ends = np.array(model.known_ids), np.array(model.known_ends)
-            values, losses = np.array(model.known_scores), np.array(model.known_losses)
-            for words in group:
-                rows = np.fromiter(map(model.known.__getitem__, words), np.int64, len(words))
-                counts = ends[rows + 1] - ends[rows]
-                upto = np.cumsum(counts)
-                ids.append(flat[np.repeat(ends[rows + 1] - upto, counts) + np.arange(upto[-1] if words else 0)])
-                sizes.append(len(ids[-1]))
-                scores.append(float(values[rows].sum()))
-                alternatives.append(_alternatives(model, words, losses[rows], counts, scores[-1], n) if n > 1 else [])
-
-        group, size = [], 0
-        for text in texts:
-            text = text.as_py()
-            group.append(split(" " + text) if text else [])
-            size += len(group[-1])
-            if size > _WORDS_AT_ONCE:
-                finish(group)
-                group, size = [], 0
-        finish(group)
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
-        return pa.StructArray.from_arrays([lists, pa.array(scores, pa.float64()), pa.array(alternatives, _ALTERNATIVES)], ["ids", "score", "alternatives"])
+        upto = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(upto // _BYTES_AT_ONCE)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([_encode(shared.value, texts[start:end], n) for start, end in zip(cuts, cuts[1:])])
 
     return encode
 
