@@ -33,12 +33,12 @@ from starmart.llm.executors import ship_package
 SPACE = "▁"  # stands for a space in the model's pieces
 #: Longer words are solved one by one.
 LONG_WORD = 64
-_BYTES_AT_ONCE = 1 << 24
+_BYTES_AT_ONCE = 1 << 22
 _CHARACTERS_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 18
 _CHARACTER_BITS = 21
 
-ENCODED = "ids array<int>, score double, alternatives array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>"
+ENCODED = "ids array<int>, score double, restored boolean, alternatives array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>"
 _ALTERNATIVES = pa.list_(pa.struct([
     ("score", pa.float64()),
     ("changes", pa.list_(pa.struct([("at", pa.int32()), ("drop", pa.int32()), ("ids", pa.list_(pa.int32()))]))),
@@ -250,13 +250,17 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space put before it."""
+        return self.spell(ids)[1:].decode("utf-8", "replace")
+
+    def spell(self, ids: np.ndarray) -> bytes:
+        """The bytes that the pieces stand for."""
         parts = []
         for at in range(0, len(ids), _IDS_AT_ONCE):
             some = ids[at : at + _IDS_AT_ONCE]
             sizes = self.sizes[some]
             ends = np.cumsum(sizes)
             parts.append(self.flat[np.repeat(self.places[some] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes())
-        return b"".join(parts)[1:].decode("utf-8", "replace")
+        return b"".join(parts)
 
 
 def _alternatives(segmentations: Callable, losses: np.ndarray, sizes: np.ndarray, score: float, n: int) -> list[dict]:
@@ -275,14 +279,18 @@ def _alternatives(segmentations: Callable, losses: np.ndarray, sizes: np.ndarray
     return [{"score": score - loss, "changes": [edit(*change) for change in changes]} for loss, changes in best[1:]]
 
 
-def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, each after a space, and where each begins; null has none."""
+    spaced = pc.binary_join_element_wise("", texts, " ").fill_null("")
+    offsets = np.frombuffer(spaced.buffers()[1], np.int32)[: len(spaced) + 1]
+    return np.frombuffer(spaced.buffers()[2] or b"", np.uint8)[: offsets[-1]], offsets
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
     """The words of all texts in a row, and where those of each text begin and end.
 
     A word is a run of other characters with the spaces before it, spaces alone, or a line break.
     """
-    spaced = pc.binary_join_element_wise("", texts, " ").fill_null("")
-    offsets = np.frombuffer(spaced.buffers()[1], np.int32)[: len(spaced) + 1]
-    data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8)[: offsets[-1]]
     space, line = data == ord(" "), data == ord("\n")
     begins = line.copy()
     begins[1:] |= line[:-1] | (space[1:] & ~space[:-1])
@@ -294,15 +302,17 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]
 
 
 def _encode(model: PieceModel, texts: pa.Array, n: int) -> pa.StructArray:
-    words, first, last = _words(texts)
-    ids, sizes, scores, alternatives = [np.empty(0, np.int32)], [0], [], []
+    data, offsets = _spaced(texts)
+    words, first, last = _words(data, offsets)
+    ids, sizes, scores, restored, alternatives = [np.empty(0, np.int32)], [0], [], [], []
     rows = words.indices.to_numpy()
     solved = model.solve(words.dictionary) if len(rows) else None
     segmentations = cache(lambda row: model.segmentations(words.dictionary[row].as_py(), n))
-    for start, end in zip(first, last):
+    for start, end, begin, stop in zip(first, last, offsets[:-1], offsets[1:]):
         if start == end:
             sizes.append(0)
             scores.append(0.0)
+            restored.append(True)
             alternatives.append([])
             continue
         some = rows[start:end]
@@ -311,9 +321,11 @@ def _encode(model: PieceModel, texts: pa.Array, n: int) -> pa.StructArray:
         ids.append(solved.ids[np.repeat(solved.places[some] - upto + counts, counts) + np.arange(upto[-1])])
         sizes.append(len(ids[-1]))
         scores.append(float(solved.scores[some].sum()))
+        restored.append(model.spell(ids[-1]) == data[begin:stop].tobytes())
         alternatives.append(_alternatives(lambda k: segmentations(int(some[k])), solved.losses[some], counts, scores[-1], n) if n > 1 else [])
     lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
-    return pa.StructArray.from_arrays([lists, pa.array(scores, pa.float64()), pa.array(alternatives, _ALTERNATIVES)], ["ids", "score", "alternatives"])
+    columns = {"ids": lists, "score": pa.array(scores, pa.float64()), "restored": pa.array(restored, pa.bool_()), "alternatives": pa.array(alternatives, _ALTERNATIVES)}
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
 def _encoder(shared, n: int) -> Callable[[pa.Array], pa.Array]:
@@ -340,15 +352,15 @@ def share_model(spark: SparkSession, path: str):
 
 
 def encode_texts(documents: DataFrame, model, n: int = 1) -> DataFrame:
-    """Add ids, score and alternatives to every row of ``documents``.
+    """Add ids, score, restored and alternatives to every row of ``documents``.
 
-    ids is the best segmentation of ``text``.  alternatives holds up to ``n - 1`` next
+    ids is the best segmentation of ``text``; restored tells whether decoding it gives the text back.  alternatives holds up to ``n - 1`` next
     best ones, each as its score and changes to ids: at place ``at``, ``drop`` ids
     give way to others.  Null and empty texts have no ids.  ``model`` comes from
     ``share_model``.  Existing columns with these names are replaced.
     """
     encode = F.arrow_udf(_encoder(model, n), ENCODED)
-    return documents.withColumn("_encoded", encode("text")).withColumns({c: F.col(f"_encoded.{c}") for c in ("ids", "score", "alternatives")}).drop("_encoded")
+    return documents.withColumn("_encoded", encode("text")).withColumns({c: F.col(f"_encoded.{c}") for c in ("ids", "score", "restored", "alternatives")}).drop("_encoded")
 
 
 def decode_ids(documents: DataFrame, model, column: str = "ids") -> DataFrame:

@@ -11,7 +11,7 @@ from starmart.llm.contamination import find_contamination
 from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.perplexity import classify_fluency
 from starmart.llm.personal_data import KINDS, find_personal_data
-from starmart.llm.pieces import decode_ids, encode_texts, share_model
+from starmart.llm.pieces import encode_texts, share_model
 from starmart.llm.quality_rules import judge_quality, quality_limits, text_counts
 from starmart.llm.secrets import STRONG, find_secrets
 from starmart.llm.shards import describe_documents, kd_shards, number_rows
@@ -98,8 +98,7 @@ def encoded_documents(spark: SparkSession, folder: str, model_path: str | None =
     """
     model = share_model(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), model, n=SEGMENTATIONS)
-    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decode_ids(encoded, model).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "score", "alternatives", restored.alias("restored"))
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "score", "alternatives", "restored")
 
 
 def document_fluency(spark: SparkSession, folder: str) -> DataFrame:

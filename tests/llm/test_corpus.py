@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,7 +211,7 @@ def test_pieces_restore_every_text_and_rank_segmentations(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = documents(spark, ODD + ["  two  spaces \n\n tab\t", prose(50)])
     rows = decode_ids(encode_texts(docs, shared := share_model(spark, path), n=3), shared).collect()
-    assert all(row.decoded == (row.text or "") for row in rows)
+    assert all(row.decoded == (row.text or "") and row.restored for row in rows)
     model = PieceModel(open(path, "rb").read())
 
     def every(word):
@@ -224,6 +225,10 @@ def test_pieces_restore_every_text_and_rank_segmentations(spark):
     for word in (" thing", " stations", "a"):
         want = sorted(every(word), reverse=True)[:6]
         assert np.allclose([s for s, _ in model.segmentations(word, 6)], [s for s, _ in want])
+    # Words solved together and those solved alone score as the search says.
+    for word in (" thing", "the" * 30, " \U0001f600the", "stations"):
+        solved, (first, second) = model.solve(pa.array([word, "a"])), model.segmentations(word, 2)
+        assert np.isclose(solved.scores[0], first[0]) and np.isclose(solved.losses[0], first[0] - second[0], atol=1e-5)
     best = {row.doc_id: row for row in rows}[9]
     assert len(best.alternatives) == 2 and best.score >= best.alternatives[0].score >= best.alternatives[1].score
 
