@@ -23,8 +23,6 @@ SHARDS = 8
 SEGMENTATIONS = 3
 #: Rules of the url filter: host/path and verdict.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Characters of a document that a page repeats as its heading.
-HEADING = 60
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,20 +72,27 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
+def _article(html: Column) -> Column:
+    """The text of a page's article, less the heading, which repeats the text's first words."""
+    text = F.regexp_extract(html, r"(?s)<article[^>]*>(.*)</article>", 1)
+    text = F.regexp_replace(text, r"(?s)^\s*<h1[^>]*>.*?</h1>|<[^>]*>", "")
+    for escaped, plain in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its url.
 
-    A page is labelled if its heading opens a document with a quality or toxicity label.
+    A page is labelled if its whole article is the text of a document with a quality
+    and toxicity label; white space does not count.
     """
     pages = _table(spark, folder, "pages")
-    opening = lambda text: F.trim(F.regexp_replace(F.substring(text, 1, HEADING), r"\s+", " "))
-    heading = F.regexp_extract("html", r"(?s)<h1>([^<]{20,})</h1>", 1)
-    for escaped, plain in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
-        heading = F.replace(heading, F.lit(escaped), F.lit(plain))
+    digest = lambda text: F.sha2(F.nullif(F.regexp_replace(text, r"\s+", ""), F.lit("")).cast("binary"), 256).alias("digest")
     labels = _table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    known = _table(spark, folder, "documents").select("doc_id", opening(F.col("text")).alias("opening")).join(labels, "doc_id")
-    known = known.groupBy("opening").agg(F.min("good").alias("good"))
-    labelled = pages.select("page_id", opening(heading).alias("opening")).where("opening <> ''").join(known, "opening").select("page_id", "good")
+    known = _table(spark, folder, "documents").join(labels, "doc_id").select(digest(F.col("text")), "good")
+    known = known.groupBy("digest").agg(F.min("good").alias("good"))
+    labelled = pages.select("page_id", digest(_article(F.col("html")))).join(known, "digest").select("page_id", "good")
     return filter_urls(pages, labelled, URL_RULES)
 
 

@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from html import escape
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from starmart.llm.personal_data import find_personal_data, train_field
 from starmart.llm.pieces import PieceModel, decode_ids, encode_texts, share_model
 from starmart.llm.quality_rules import good_documents, judge_quality, quality_limits, text_counts
 from starmart.llm.quantile_sketches import bucket, merged, quantiles
+from starmart.llm.queries import page_verdicts
 from starmart.llm.secrets import find_secrets, without_secrets
 from starmart.llm.shards import describe_documents, kd_shards, number_rows
 from starmart.llm.tool_calls import link_tool_calls
@@ -189,6 +191,21 @@ def test_url_rules_and_templates(spark):
     assert found[4].verdict == "block" and found[3].verdict == "block"
 
 
+def test_pages_take_the_label_of_their_whole_text(spark, tmp_path):
+    opening = prose(60, 30)
+    texts = [f"{opening} & <{k}>\n{prose(61 + k)}" for k in range(60)]
+    html = lambda text: f"<nav>x</nav><article><h1>{escape(text[:60])}</h1><p><b>{escape(text)}</b></p></article><footer>y</footer>".replace("\n", "</p>\n<p>")
+    tables = {
+        "documents": (list(enumerate(texts)), "doc_id int, text string"),
+        "labels": ([(k, k % 2, 0) for k in range(60)], "doc_id int, quality int, toxic int"),
+        "pages": ([(k, f"http://shop.net/{'good' if k % 2 else 'bad'}/{k}", html(text)) for k, text in enumerate(texts)], "page_id int, url string, html string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = page_verdicts(spark, str(tmp_path)).collect()
+    assert len(found) == 60 and all(row.verdict == ("allow" if row.page_id % 2 else "block") for row in found)
+
+
 def test_tool_calls(spark):
     call = lambda turn, call_id, arguments, needs=None, name="find": (1, turn, "call", call_id, name, arguments, needs, None)
     result = lambda turn, call_id: (1, turn, "result", call_id, None, None, None, "ok")
