@@ -3,14 +3,14 @@
 Urls form a tree per host.  Level by level, a path segment that takes a fair
 share of its parent's pages stays literal and all others become the wildcard
 ``*``, so a node has a bounded number of branches however many pages it holds.
-Neighbouring branches of a host whose labelled pages do not differ significantly
-share their evidence.  A template is blocked if its share of good pages, smoothed
+Templates of a host share their evidence as long as each does not differ significantly
+from all those it joins.  A template is blocked if its share of good pages, smoothed
 towards the share of all pages, is too low.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.staging import small_or_plain, staged
@@ -24,6 +24,9 @@ DIFFERENCE = 1.96
 #: Pages of average quality added to each template, and the least share of good pages.
 PRIOR_PAGES, MIN_PURITY = 10, 0.5
 
+#: Decimals of the share of good pages by which templates are ordered; equal ones count as one.
+SHARE_DECIMALS = 3
+
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -68,19 +71,46 @@ def path_templates(pages: DataFrame) -> DataFrame:
     return rows.drop("_parts")
 
 
+def _smoothed(good: Column, n: Column, usual: Column) -> Column:
+    """The share of good pages among ``n``, with PRIOR_PAGES pages of the usual share added."""
+    return (good + PRIOR_PAGES * usual) / (n + PRIOR_PAGES)
+
+
+def _apart(share: Column, n: Column, other: Column, n_other: Column) -> Column:
+    """Whether two smoothed shares differ significantly."""
+    variance = lambda p, pages: p * (1 - p) / (pages + PRIOR_PAGES)
+    return F.abs(share - other) > DIFFERENCE * F.sqrt(variance(share, n) + variance(other, n_other))
+
+
+def _branches(levels: Column, usual: Column) -> Column:
+    """Pool ``levels`` (level, n, n_good), from the worst up, until one differs from the whole pool; it starts the next."""
+    share = lambda x: _smoothed(x["n_good"], x["n"], usual)
+
+    def add(pools: Column, x: Column) -> Column:
+        pool = F.element_at(pools, -1)
+        joined = F.struct(pool["level"].alias("level"), (pool["n"] + x["n"]).alias("n"), (pool["n_good"] + x["n_good"]).alias("n_good"))
+        apart = _apart(share(pool), pool["n"], share(x), x["n"])
+        return F.when(apart, F.concat(pools, F.array(x))).otherwise(F.concat(F.slice(pools, 1, F.size(pools) - 1), F.array(joined)))
+
+    return F.aggregate(F.slice(levels, 2, F.size(levels)), F.slice(levels, 1, 1), add)
+
+
 def judge_templates(labelled: DataFrame) -> DataFrame:
-    """(host, template, purity, verdict) from rows (host, template, good), where a null ``good`` is no label."""
+    """(host, template, purity, verdict) from rows (host, template, good), where a null ``good`` is no label.
+
+    A template whose own labels differ significantly from its branch keeps its own purity.
+    """
     counts = staged(labelled.groupBy("host", "template").agg(F.count("good").alias("n"), F.sum(F.col("good").cast("int")).alias("n_good")).fillna(0), "template-labels")
-    usual = counts.agg((F.sum("n_good") / F.sum("n")).alias("usual"))
-    smoothed = lambda good, n: (good + PRIOR_PAGES * F.coalesce("usual", F.lit(1.0))) / (n + PRIOR_PAGES)
-    by_purity = Window.partitionBy("host").orderBy("share", "template")
-    rows = counts.join(F.broadcast(usual)).withColumn("share", smoothed(F.col("n_good"), F.col("n")))
-    error = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + PRIOR_PAGES))
-    apart = F.col("share") - F.lag("share").over(by_purity) > DIFFERENCE * F.sqrt(error**2 + F.lag("error").over(by_purity) ** 2)
-    merged = rows.withColumn("error", error).withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("branch", F.sum("apart").over(by_purity))
-    together = Window.partitionBy("host", "branch")
-    purity = smoothed(F.sum("n_good").over(together), F.sum("n").over(together))
-    return merged.select("host", "template", purity.alias("purity")).withColumn("verdict", F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow"))
+    usual = counts.agg(F.coalesce(F.sum("n_good") / F.sum("n"), F.lit(1.0)).alias("usual"))
+    rows = counts.join(F.broadcast(usual)).withColumn("share", _smoothed(F.col("n_good"), F.col("n"), F.col("usual"))).withColumn("level", F.round("share", SHARE_DECIMALS))
+    levels = rows.groupBy("host", "usual", "level").agg(F.sum("n").alias("n"), F.sum("n_good").alias("n_good"))
+    hosts = levels.groupBy("host", "usual").agg(F.sort_array(F.collect_list(F.struct("level", "n", "n_good"))).alias("levels"))
+    hosts = small_or_plain(staged(hosts.select("host", _branches(F.col("levels"), F.col("usual")).alias("branches")), "url-evidence"))
+    merged = rows.join(hosts, "host").withColumn("branch", F.element_at(F.filter("branches", lambda b: b["level"] <= F.col("level")), -1))
+    pooled = _smoothed(F.col("branch.n_good"), F.col("branch.n"), F.col("usual"))
+    own = _apart(_smoothed(F.col("n_good"), F.col("n"), pooled), F.col("n"), pooled, F.col("branch.n"))
+    judged = merged.select("host", "template", F.when(own, F.col("share")).otherwise(pooled).alias("purity"))
+    return judged.withColumn("verdict", F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow"))
 
 
 def filter_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) -> DataFrame:

@@ -206,6 +206,14 @@ def test_pages_take_the_label_of_their_whole_text(spark, tmp_path):
     assert len(found) == 60 and all(row.verdict == ("allow" if row.page_id % 2 else "block") for row in found)
 
 
+def test_bad_templates_do_not_chain_to_good_ones(spark):
+    sizes = {f"/bad{n}": (n, False) for n in (100, 40, 20, 10, 3)} | {"/new": (1, None)} | {f"/good{n}": (n, True) for n in (3, 10, 40, 100, 1000)}
+    rows = [("shop.net", template, good) for template, (n, good) in sizes.items() for _ in range(n)]
+    found = {row.template: row.verdict for row in judge_templates(spark.createDataFrame(rows, "host string, template string, good boolean")).collect()}
+    assert {template for template, verdict in found.items() if verdict == "block"} == {"/bad100", "/bad40", "/bad20", "/bad10"}
+    assert len(found) == len(sizes)
+
+
 def test_tool_calls(spark):
     call = lambda turn, call_id, arguments, needs=None, name="find": (1, turn, "call", call_id, name, arguments, needs, None)
     result = lambda turn, call_id: (1, turn, "result", call_id, None, None, None, "ok")
