@@ -1,8 +1,8 @@
 """Judge web pages by their url: fixed rules first, then path templates learned from labelled pages.
 
-Urls form a tree per host.  Level by level, a path segment that takes a fair
-share of its parent's pages stays literal and all others become the wildcard
-``*``, so a node has a bounded number of branches however many pages it holds.
+Urls form a tree per host.  Level by level, a path segment stays literal if it takes
+a fair share of its parent's pages or if its labelled pages differ significantly from
+those beside it, whatever its size.  All others become the wildcard ``*``.
 Templates of a host share their evidence as long as each does not differ significantly
 from all those it joins.  A template is blocked if its share of good pages, smoothed
 towards the share of all pages, is too low.
@@ -17,6 +17,8 @@ from starmart.llm.staging import small_or_plain, staged
 
 #: A segment stays literal from this share of its parent's pages, and from this many pages.
 LITERAL_SHARE, LITERAL_PAGES = 0.02, 20
+#: Fewer labelled pages than this never differ significantly from others.
+LEAST_LABELS = 3
 #: Levels of the tree; all segments beyond form one last segment.
 MAX_DEPTH = 6
 #: Standard errors by which two branches must differ to stay apart.
@@ -52,18 +54,24 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
 
 
 def path_templates(pages: DataFrame) -> DataFrame:
-    """Replace ``path`` by ``template`` in a table that has host, path and any other columns."""
+    """Replace ``path`` by ``template`` in a table that has host, path, good (null without a label) and any other columns."""
     segments = F.split(F.col("path"), "/")
     tail = F.array_join(F.slice("_parts", MAX_DEPTH + 1, F.greatest(F.size("_parts") - MAX_DEPTH, F.lit(1))), "/")
     folded = F.when(F.size("_parts") > MAX_DEPTH, F.concat(F.slice("_parts", 1, MAX_DEPTH), F.array(tail))).otherwise(F.col("_parts"))
     rows = pages.withColumn("_parts", segments).withColumn("_parts", folded).withColumn("template", F.lit("")).drop("path")
-    deepest = rows.agg(F.max(F.size("_parts"))).first()[0] or 0
-    for level in range(1, deepest):  # the part before the first slash is empty
+    is_good = F.col("good").cast("int")
+    deepest, usual = rows.agg(F.max(F.size("_parts")), F.coalesce(F.avg(is_good), F.lit(1.0))).first()
+    for level in range(1, deepest or 0):  # the part before the first slash is empty
         segment = F.get("_parts", F.lit(level))
         there = rows.withColumn("_segment", segment).where("_segment is not null")
-        counts = staged(there.groupBy("host", "template", "_segment").agg(F.count("*").alias("_pages")), "url-branches")
-        parents = counts.groupBy("host", "template").agg(F.sum("_pages").alias("_all"))
-        literal = counts.where(F.col("_pages") >= LITERAL_PAGES).join(parents, ["host", "template"]).where(F.col("_pages") >= LITERAL_SHARE * F.col("_all"))
+        counts = staged(there.groupBy("host", "template", "_segment").agg(F.count("*").alias("_pages"), F.count("good").alias("_n"), F.coalesce(F.sum(is_good), F.lit(0)).alias("_good")), "url-branches")
+        parents = counts.groupBy("host", "template").agg(F.sum("_pages").alias("_all"), F.sum("_n").alias("_all_n"), F.sum("_good").alias("_all_good"))
+        large = (F.col("_pages") >= LITERAL_PAGES) & (F.col("_pages") >= LITERAL_SHARE * F.col("_all"))
+        n_beside = F.col("_all_n") - F.col("_n")
+        beside = _smoothed(F.col("_all_good") - F.col("_good"), n_beside, F.lit(usual))
+        unlike = (F.col("_n") >= LEAST_LABELS) & _apart(_smoothed(F.col("_good"), F.col("_n"), beside), F.col("_n"), beside, n_beside)
+        candidates = counts.where((F.col("_pages") >= LITERAL_PAGES) | (F.col("_n") >= LEAST_LABELS))
+        literal = candidates.join(parents, ["host", "template"]).where(large | unlike)
         literal = small_or_plain(staged(literal.select("host", "template", "_segment", F.lit(True).alias("_literal")), "literal-branches"))
         branch = F.when(F.col("_segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.when(F.col("_literal"), F.col("_segment")).otherwise("*")))
         rows = rows.withColumn("_segment", segment).join(literal, ["host", "template", "_segment"], "left")

@@ -214,6 +214,13 @@ def test_bad_templates_do_not_chain_to_good_ones(spark):
     assert len(found) == len(sizes)
 
 
+def test_small_sections_with_other_labels_stay_apart(spark):
+    pages = spark.createDataFrame([(k, f"http://shop.net/s{k % 80}/{k}") for k in range(1600)], "page_id int, url string")
+    found = filter_urls(pages, pages.selectExpr("page_id", "page_id % 80 <> 7 as good"), {}).collect()
+    assert {(row.template, row.verdict) for row in found if row.page_id % 80 == 7} == {("/s7/*", "block")}
+    assert {(row.template, row.verdict) for row in found if row.page_id % 80 != 7} == {("/*/*", "allow")}
+
+
 def test_tool_calls(spark):
     call = lambda turn, call_id, arguments, needs=None, name="find": (1, turn, "call", call_id, name, arguments, needs, None)
     result = lambda turn, call_id: (1, turn, "result", call_id, None, None, None, "ok")
