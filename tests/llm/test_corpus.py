@@ -279,6 +279,13 @@ def test_fluency_rejects_foreign_text(spark):
     assert classify_fluency(docs.limit(0), docs.select("doc_id").limit(0)).count() == 0
 
 
+def test_fluent_texts_of_any_length_are_kept(spark):
+    texts = [prose(k) for k in range(600)] + [" ".join(prose(k) for k in range(at, at + 150)) for at in (1000, 2000, 3000)]
+    docs = documents(spark, texts).withColumn("lang", F.lit("en"))
+    found = classify_fluency(docs, docs.where("doc_id < 600").select("doc_id")).where("doc_id >= 600").collect()
+    assert len(found) == 3 and all(row.kept for row in found)
+
+
 def test_personal_data(spark):
     texts = ["ä anna@mail.example.com!", "at 10.0.0.256 or 10.0.0.25", "card 4111 1111 1111 1111", "call +1 (017) 555-7713 now", "tel: (030) 555-1299.", "in 2019 we sold 1200", None, "", "9" * 50_000 + "a@" * 500]
     found = {row.doc_id: [(s.kind, texts[row.doc_id][s.start : s.end], s.exact) for s in row.personal] for row in find_personal_data(documents(spark, texts)).collect()}
