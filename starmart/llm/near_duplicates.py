@@ -240,8 +240,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     groups = connected_components(links)
 
     clusters = connected_components(related)
-    large = clusters.groupBy("component").agg(F.count("*").alias("texts")).where(F.col("texts") > BLOCK_TEXTS)
-    clusters = staged(clusters.join(large, "component").select(F.col("node").alias("text_key"), F.col("component").alias("cluster"), "texts"), "large-clusters")
+    large = clusters.groupBy("component").agg((F.count("*") + 1).alias("texts")).where(F.col("texts") > BLOCK_TEXTS)
+    least = large.select(F.col("component").alias("text_key"), F.col("component").alias("cluster"), "texts")  # the text that names a cluster has no row in it
+    clusters = clusters.join(large, "component").select(F.col("node").alias("text_key"), F.col("component").alias("cluster"), "texts")
+    clusters = staged(clusters.union(least), "large-clusters")
     part = F.coalesce("component", "text_key").alias("part")
     members = clusters.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select("text_key", "cluster", "texts", part)
     within = staged(_links_in_clusters(members, texts, source, percent), "cluster-links")

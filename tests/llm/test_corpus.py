@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import near_duplicates
 from starmart.llm.contamination import find_contamination, without_contamination
 from starmart.llm.near_duplicates import connected_components, near_duplicate_groups, without_near_duplicates
 from starmart.llm.perplexity import classify_fluency, kneser_ney
@@ -83,6 +84,21 @@ def test_near_duplicates_equal_all_pairs(spark, percent):
     assert sorted(row.doc_id for row in kept.collect()) == sorted({k for k, c in enumerate(want) if k == c})
 
 
+def test_least_text_of_a_large_cluster_is_compared_with_the_others(spark, monkeypatch):
+    key = lambda text: near_duplicates._set_hash(near_duplicates._shingles(text.encode()))
+    base = prose(70, 300)
+    least, twin = sorted((edited(base, k, 1) for k in (1, 2)), key=key)
+    looser = next(text for k in range(3, 10_000) if key(text := edited(base, k, 13)) > key(least))
+    outsider = next(text for k in range(100, 10_000) if key(text := prose(k)) < key(least))
+    # The twins share only a key that the outsider leads; the looser text brings both into one cluster.
+    holders = [(1, least), (1, looser), (2, looser), (2, twin), (3, outsider), (3, least), (3, twin)]
+    posted = spark.createDataFrame([(k, key(text), len(shingles(text))) for k, text in holders], "key bigint, text_key bigint, n_shingles bigint")
+    monkeypatch.setattr(near_duplicates, "_posted", lambda texts, percent: posted)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 1)
+    found = near_duplicate_groups(documents(spark, [least, twin, looser, outsider])).collect()
+    assert {row.doc_id: row.component_id for row in found} == {0: 0, 1: 0, 2: 2, 3: 3}
+
+
 def test_near_duplicates_of_repeated_rows_and_null_ids(spark):
     text = prose(3)
     rows = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id bigint, text string")
