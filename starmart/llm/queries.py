@@ -13,14 +13,20 @@ from starmart.llm.perplexity import classify_fluency
 from starmart.llm.personal_data import KINDS, find_personal_data
 from starmart.llm.pieces import encode_texts, share_model
 from starmart.llm.quality_rules import judge_quality, quality_limits, text_counts
+from starmart.llm.ranked_search import index_documents, search
 from starmart.llm.secrets import STRONG, find_secrets
 from starmart.llm.shards import describe_documents, kd_shards, number_rows
 from starmart.llm.staging import staged
 from starmart.llm.url_filters import filter_urls
+from starmart.llm.web_archives import read_archives, write_archives
+from starmart.llm.whitening import whiten
+from starmart.session import checkpoint_dir, new_run_id
 
 
 SHARDS = 8
 SEGMENTATIONS = 3
+COMPONENTS = 16
+RANKED = 50
 #: Rules of the url filter: host/path and verdict.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -118,3 +124,23 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     exact = F.filter("personal", lambda s: s["exact"])
     count = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, KINDS), F.sha2(_listed(exact).cast("binary"), 256).alias("base_sha256"), _listed(F.col("personal")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the first principal components of all of them, one row per component."""
+    found = whiten(_table(spark, folder, "embeddings"), "vec_id", "embedding", COMPONENTS)
+    rows = found.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.col("explained")[F.col("at")].alias("explained"), "identity_error")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives and read the records back."""
+    target = f"{checkpoint_dir(spark).rstrip('/')}/web-archives-{new_run_id()}"
+    records = read_archives(write_archives(_table(spark, folder, "pages"), "page_id", "url", "html", target))
+    number = lambda name: F.col(name).cast("bigint")
+    return records.select(number("record_key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "verified")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents closest to each benchmark item by the words they share."""
+    return search(index_documents(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"), "item_id", top=RANKED)

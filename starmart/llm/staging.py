@@ -11,16 +11,18 @@ from starmart.session import checkpoint_dir, new_run_id
 BROADCAST_ROWS = 500_000
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, options: dict[str, int] | None = None) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return the written table.
 
+    ``options`` go to the Parquet writer.
+
     Later jobs then read a file every executor can reach instead of repeating
     the work, also after executors are lost.  The files stay until the folder's
     own retention removes them, because the returned table is read lazily.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{new_run_id()}"
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
