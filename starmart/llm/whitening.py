@@ -147,8 +147,7 @@ def whiten(vectors: DataFrame, key: str, column: str, components: int = 16) -> D
     # Halves of 32 bits, so that no sum overflows.
     sums = _added_up(fit, lambda x: np.concatenate([[len(x)], (x >> 32).sum(axis=0), (x & 0xFFFFFFFF).sum(axis=0)]), "bigint") if length else None
     if sums is None:
-        empty = rows.limit(0) if not length else rows
-        return empty.select(key, F.lit(0).cast("bigint").alias("deviation"), F.array().cast("array<double>").alias("whitened"), F.lit(0).cast("bigint").alias("n"), F.array().cast("array<double>").alias("explained"), F.lit(0.0).alias("identity_error"))
+        return rows.select(key, F.lit(0).cast("bigint").alias("deviation"), F.array().cast("array<double>").alias("whitened"), F.lit(0).cast("bigint").alias("n"), F.array().cast("array<double>").alias("explained"), F.lit(0.0).alias("identity_error"))
     n = int(sums[0])
     totals = [(int(high) << 32) + int(low) for high, low in zip(sums[1 : length + 1], sums[length + 1 :])]
     whole = np.array([total // n for total in totals])
