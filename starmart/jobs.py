@@ -19,7 +19,7 @@ from starmart.plans import audits, baskets, business, forecast, sales, warehouse
 from starmart.plans.cleaning import clean_products
 from starmart.plans.star import RawStar
 from starmart.session import new_run_id, warehouse_root
-from starmart.sources.sinks import publish_table
+from starmart.sources.versions import publish_tables, read_table
 
 
 def _star(spark: SparkSession, folder: str) -> RawStar:
@@ -343,7 +343,8 @@ def products_by_weight_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_sales_table(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the order lines with every dimension's main attributes."""
-    return spark.read.parquet(publish_table(sales.wide_sales_table(_star(spark, folder)), warehouse_root(spark), "wide_sales"))
+    root = warehouse_root(spark)
+    return read_table(spark, root, "wide_sales", publish_tables({"wide_sales": sales.wide_sales_table(_star(spark, folder))}, root))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:

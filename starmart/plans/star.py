@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.rows import Cleaned
 from starmart.plans import cleaning
 from starmart.sources.raw import read_raw
+from starmart.sources.versions import Version, current_version, read_table
 
 # Published table name -> (raw source table, cleaner).
 CLEANERS = {
@@ -77,14 +78,12 @@ class RawStar(Star):
 
 
 class PublishedStar(Star):
-    """The star tables published under a warehouse folder."""
+    """The star tables published under a warehouse folder, all of one version."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: Version | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._tables: dict[str, DataFrame] = {}
+        self.version = version or current_version(spark, self.root)
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet(f"{self.root}/{name}")
-        return self._tables[name]
+        return read_table(self.spark, self.root, name, self.version)

@@ -3,50 +3,50 @@ business questions over the published tables."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.quality import key_violations_across, missing_references_across
+from starmart.operators.quality import key_violations_across, missing_references_across, union_all
 from starmart.plans import business
 from starmart.plans.star import CLEANERS, PublishedStar, RawStar, Star
 from starmart.schemas import FOREIGN_KEYS, STAR_TABLES
-from starmart.session import new_run_id
-from starmart.sources.sinks import publish_table, write_new_table
+from starmart.sources.sinks import write_new_table
+from starmart.sources.versions import publish_tables, read_table
 
 c = F.col
 
 PRIMARY_KEYS = {name: key for name, _, key in STAR_TABLES if key}
 
 
+def cleaned_tables(raw: RawStar, names: list[str]) -> dict[str, DataFrame]:
+    """The named star tables and, under ``rejected/``, the rows that left each with their reason."""
+    cleaned = {name: raw.cleaned(name) for name in names}
+    return {name: c.kept for name, c in cleaned.items()} | {f"rejected/{name}": c.rejected for name, c in cleaned.items()}
+
+
 def load_table(spark: SparkSession, raw: RawStar, root: str, name: str) -> DataFrame:
-    """Clean one source, publish the table and its rejects with their reasons, and return the published table."""
-    run_id = new_run_id()
-    cleaned = raw.cleaned(name)
-    publish_table(cleaned.rejected, root, f"rejected/{name}", run_id)
-    return spark.read.parquet(publish_table(cleaned.kept, root, name, run_id))
+    """Clean one source, publish the table with its rejects, and return the published table."""
+    return read_table(spark, root, name, publish_tables(cleaned_tables(raw, [name]), root))
+
+
+def count_rows(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each table, all counted in one job."""
+    tagged = [df.select(F.lit(name).alias("name")) for name, df in tables.items()]
+    counted = union_all(tagged).groupBy("name").count().collect()
+    return dict.fromkeys(tables, 0) | {row.name: row["count"] for row in counted}
 
 
 def load_warehouse(spark: SparkSession, raw: RawStar, root: str) -> DataFrame:
     """Clean all six sources, publish the star and its rejects, and report row counts.
 
-    Each table and its rejected rows are published as complete tables under
-    ``root``; a rerun replaces them.  Key violations do not stop the load.
-    Returns ``table_name, rows_in, rows_out, rows_rejected`` read back from
-    what was written.
+    All tables become visible together; a rerun replaces them.  Key violations do
+    not stop the load.  Returns ``table_name, rows_in, rows_out, rows_rejected``,
+    counted in what was written.
     """
-    for name in CLEANERS:
-        raw.cleaned(name)
-
-    def load(name: str) -> tuple:
-        rows_in = raw.raw(CLEANERS[name][0]).count()
-        rows_out = load_table(spark, raw, root, name).count()
-        return (name, rows_in, rows_out, rows_in - rows_out)
-
-    # The six tables are independent: their jobs are submitted concurrently.
-    with ThreadPoolExecutor(max_workers=len(CLEANERS)) as pool:
-        stats = list(pool.map(load, CLEANERS))
+    star = PublishedStar(spark, root, publish_tables(cleaned_tables(raw, list(CLEANERS)), root))
+    rows_in = count_rows({name: raw.raw(source) for name, (source, _) in CLEANERS.items()})
+    rows_out = count_rows({name: star.table(name) for name in CLEANERS})
+    stats = [(name, rows_in[name], rows_out[name], rows_in[name] - rows_out[name]) for name in CLEANERS]
     return spark.createDataFrame(stats, "table_name string, rows_in bigint, rows_out bigint, rows_rejected bigint")
 
 
@@ -110,20 +110,12 @@ def sink_users(spark: SparkSession, raw: RawStar, root: str) -> DataFrame:
 def business_questions_report(spark: SparkSession, root: str) -> DataFrame:
     """Answer the nine questions over the star published under ``root``.
 
-    Each answer is published as its own table under ``{root}/answers``, in
-    its stated order (answers are small, so each is one ordered file).
+    The answers are published together as tables ``answers/<question>``, each in its
+    stated order (answers are small, so each is one ordered file).
     Returns ``question, result_rows``.
     """
     star = PublishedStar(spark, root)
-    for name in CLEANERS:
-        star.table(name)
-    run_id = new_run_id()
-
-    def answer(question: str) -> tuple:
-        publish_table(business.QUESTIONS[question](star).coalesce(1), root, f"answers/{question}", run_id)
-        return (question, spark.read.parquet(f"{root}/answers/{question}").count())
-
-    # The answers are independent small jobs over the same published tables.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        out = list(pool.map(answer, business.QUESTIONS))
-    return spark.createDataFrame(out, "question string, result_rows bigint")
+    answers = {f"answers/{question}": answer(star).coalesce(1) for question, answer in business.QUESTIONS.items()}
+    version = publish_tables(answers, root)
+    rows = count_rows({question: read_table(spark, root, f"answers/{question}", version) for question in business.QUESTIONS})
+    return spark.createDataFrame(list(rows.items()), "question string, result_rows bigint")

@@ -1,11 +1,8 @@
-"""Writing tables to the warehouse.
-
-``write_new_table`` refuses to touch an existing table.  ``publish_table``
-makes a complete table visible in one step: the data is written to a fresh
-staging folder and only then renamed into place, so readers never see a
-half-written table and a rerun replaces rather than appends.  A replaced
-version is moved aside under ``_replaced/`` (never deleted here), where a
-retention job can expire it.
+"""Writing single tables.
+
+``write_new_table`` refuses to touch an existing table.  ``publish_once`` makes one
+part of a growing table visible once it is complete.  Tables that a job replaces are
+published by :mod:`starmart.sources.versions`.
 """
 
 from __future__ import annotations
@@ -43,26 +40,6 @@ def write_new_table(df: DataFrame, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def publish_table(df: DataFrame, root: str, name: str, run_id: str | None = None) -> str:
-    """Write ``df`` and make it visible as ``{root}/{name}`` only once complete."""
-    spark = df.sparkSession
-    run_id = run_id or new_run_id()
-    root = root.rstrip("/")
-    staging = f"{root}/_staging/{name}-{run_id}"
-    target = f"{root}/{name}"
-    df.write.mode("errorifexists").parquet(staging)
-    fs, target_path, jvm = _fs(spark, target)
-    if fs.exists(target_path):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{root}/_replaced/{name}-{run_id}")
-        fs.mkdirs(aside.getParent())
-        if not fs.rename(target_path, aside):
-            raise RuntimeError(f"could not move {target} aside")
-    fs.mkdirs(target_path.getParent())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target_path):
-        raise RuntimeError(f"could not publish {target}")
-    return target
-
-
 def publish_once(df: DataFrame, target: str, staging_root: str) -> bool:
     """Write ``df`` to ``target`` unless an earlier attempt already published it.
 

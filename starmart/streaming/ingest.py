@@ -24,7 +24,8 @@ from starmart.plans.cleaning import (
 from starmart.plans.measures import money, priced_lines
 from starmart.plans.star import Star
 from starmart.schemas import RAW_SCHEMAS
-from starmart.sources.sinks import publish_once, publish_table
+from starmart.sources.sinks import publish_once
+from starmart.sources.versions import publish_tables
 
 c = F.col
 BATCH = "batch_id"
@@ -139,7 +140,7 @@ def stream_monthly_revenue(
             "year", "month", c("orders").cast("bigint").alias("orders"),
             c("units").cast("bigint").alias("units"), money(c("sales")).alias("total_sales"),
         )
-        publish_table(out, out_root, target)
+        publish_tables({target: out}, out_root)
 
     return (
         totals.writeStream.outputMode("complete")
@@ -165,7 +166,7 @@ def stream_daily_sale_counts(
     ).agg(F.count(F.lit(1)).alias("sales"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_table(batch, out_root, "daily_sale_counts")
+        publish_tables({"daily_sale_counts": batch}, out_root)
 
     return (
         per_day.writeStream.outputMode("complete")

@@ -15,8 +15,8 @@ def rows(spark, data):
     return spark.createDataFrame(data, SCHEMA)
 
 
-def merged(spark, path):
-    return sorted(tuple(r) for r in spark.read.parquet(path).collect())
+def merged(table):
+    return sorted(tuple(r) for r in table.collect())
 
 
 def test_last_delivery_wins_and_remerge_is_stable(spark, tmp_path):
@@ -30,13 +30,19 @@ def test_last_delivery_wins_and_remerge_is_stable(spark, tmp_path):
         ("f2", "10", "10:00:07", "1", "2020", "2", "Morning", U1),         # row key 10 sorts after 2 as a number
         ("f2", "3", "NULL", "NULL", "NULL", "NULL", "NULL", U2),           # rejected: changes nothing
     ])
-    path = merge_sale_times(spark, first, root)
-    merge_sale_times(spark, second, root)
-    once = merged(spark, path)
+    merge_sale_times(spark, first, root)
+    once = merged(merge_sale_times(spark, second, root))
     assert once == [
         ("10:00:07", "1", "2020", "2", "Morning", U1),
         ("11:00:00", "1", "2020", "3", "Morning", U2),
     ]
     merge_sale_times(spark, second, root)
-    merge_sale_times(spark, first, root)
-    assert merged(spark, path) == once
+    assert merged(merge_sale_times(spark, first, root)) == once
+
+
+def test_sales_without_an_id_keep_their_last_delivery(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    files = [rows(spark, [(f"f{k}", "0", f"1{k}:00:00", "1", "2020", "2", "Morning", None)]) for k in range(3)]
+    merge_sale_times(spark, files[2], root)
+    merge_sale_times(spark, files[0], root)
+    assert merged(merge_sale_times(spark, files[1], root)) == [("12:00:00", "1", "2020", "2", "Morning", None)]

@@ -9,6 +9,7 @@ from starmart.plans.star import CLEANERS, RawStar, Star
 from starmart.session import warehouse_root
 from starmart.sources.files import read_document_tables
 from starmart.sources.sinks import TableExists
+from starmart.sources.versions import publish_tables, read_table
 from starmart.streaming.merge import merge_sale_times
 
 
@@ -17,9 +18,9 @@ def test_loader_publishes_table_and_rejects_and_a_rerun_replaces_them(spark, dat
     for _ in range(2):
         users = jobs.load_users(spark, folder).count()
     root = warehouse_root(spark)
-    rejected = spark.read.parquet(f"{root}/rejected/dim_users")
+    rejected = read_table(spark, root, "rejected/dim_users")
     source = RawStar(spark, folder).raw(CLEANERS["dim_users"][0])
-    assert spark.read.parquet(f"{root}/dim_users").count() == users
+    assert read_table(spark, root, "dim_users").count() == users
     assert users + rejected.count() == source.count() and rejected.count() > 0
 
 
@@ -34,12 +35,12 @@ def test_second_sink_to_a_target_fails_and_changes_nothing(spark, data_dir, tmp_
 def test_merge_into_the_loaded_dimension(spark, data_dir, tmp_path):
     raw = RawStar(spark, f"{data_dir}/sf0.001")
     root = str(tmp_path / "wh")
-    raw.sale_times.write.parquet(f"{root}/dim_date_times")
-    path = merge_sale_times(spark, raw.raw("date_details"), root)
-    once = sorted(map(tuple, spark.read.parquet(path).collect()))
-    assert spark.read.parquet(path).columns == raw.sale_times.columns
-    merge_sale_times(spark, raw.raw("date_details"), root)
-    assert sorted(map(tuple, spark.read.parquet(path).collect())) == once
+    publish_tables({"dim_date_times": raw.sale_times}, root)
+    table = merge_sale_times(spark, raw.raw("date_details"), root)
+    once = sorted(map(tuple, table.collect()))
+    assert table.columns == raw.sale_times.columns
+    again = merge_sale_times(spark, raw.raw("date_details"), root)
+    assert sorted(map(tuple, again.collect())) == once
 
 
 def test_share_counts_each_order_row_once_although_a_product_is_listed_twice(spark):

@@ -5,14 +5,15 @@ import pytest
 
 from starmart.plans import warehouse
 from starmart.plans.star import RawStar
-from starmart.sources.sinks import TableExists, publish_table, write_new_table
+from starmart.sources.sinks import TableExists, write_new_table
+from starmart.sources.versions import publish_tables, read_table
 
 
 def test_publish_replaces_on_rerun(spark, tmp_path):
     root = str(tmp_path / "wh")
-    publish_table(spark.range(5), root, "t")
-    publish_table(spark.range(3), root, "t")
-    assert spark.read.parquet(f"{root}/t").count() == 3
+    publish_tables({"t": spark.range(5)}, root)
+    publish_tables({"t": spark.range(3)}, root)
+    assert read_table(spark, root, "t").count() == 3
 
 
 def test_new_table_refuses_existing_target(spark, tmp_path):
@@ -31,11 +32,11 @@ def test_load_and_report_over_published_star(spark, data_dir, tmp_path):
     assert first == again
     for name, rows_in, rows_out, rejected in first.values():
         assert rows_in == rows_out + rejected
-        assert spark.read.parquet(f"{root}/{name}").count() == rows_out
+        assert read_table(spark, root, name).count() == rows_out
     assert first["orders_table"][2] == raw.raw("orders_table").count()
     report = {r.question: r.result_rows for r in warehouse.business_questions_report(spark, root).collect()}
     assert len(report) == 9 and report["top_sales_months"] == 6
-    assert spark.read.parquet(f"{root}/answers/top_sales_months").count() == 6
+    assert read_table(spark, root, "answers/top_sales_months").count() == 6
 
 
 def test_publish_once_keeps_the_first_complete_version(spark, tmp_path):
