@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.operators.ordering import dense_index
 from starmart.operators.rows import drop_rows_by_id as drop_listed_rows
 from starmart.operators.rows import patch_cells as patch_listed_cells
-from starmart.plans import audits, baskets, business, forecast, sales, warehouse
+from starmart.plans import audits, baskets, business, deliveries, forecast, keys, sales, warehouse
 from starmart.plans.cleaning import clean_products
 from starmart.plans.star import RawStar
 from starmart.session import new_run_id, warehouse_root
@@ -117,6 +117,21 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.load_warehouse(spark, _star(spark, folder), warehouse_root(spark))
 
 
+def enforce_star_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star and publish it without the rows that break a primary or foreign key."""
+    return keys.enforce_star_keys(spark, _star(spark, folder), warehouse_root(spark))
+
+
+def add_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the sources in the folder to the star built from deliveries; a second time changes nothing."""
+    return deliveries.apply_delivery(spark, f"{warehouse_root(spark)}/deliveries", folder, _star(spark, folder))
+
+
+def remove_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the rows that came from the folder back out of the star built from deliveries."""
+    return deliveries.withdraw_delivery(spark, f"{warehouse_root(spark)}/deliveries", folder)
+
+
 def business_questions_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load and publish the star, then answer the nine questions from the published tables."""
     root = warehouse_root(spark)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,10 +83,14 @@ def write_tables(frames: dict[str, DataFrame], root: str) -> dict[str, list[str]
 
 
 def publish_written(spark: SparkSession, root: str, written: dict[str, list[str]]) -> Version:
-    """Make written tables visible together; they replace those of the same names."""
+    """Make written tables visible together; they replace those of the same names.
+
+    Tables built by deliveries are no longer so once one of them is replaced.
+    """
     while True:
         latest = current_version(spark, root)
-        version = replace(latest, number=latest.number + 1, tables=latest.tables | written)
+        kept = latest.deliveries if not any(set(parts) & set(written) for parts in latest.deliveries.values()) else {}
+        version = Version(latest.number + 1, latest.tables | written, kept)
         try:
             switch_version(spark, root, version)
         except Superseded:  # add to the version that came first
