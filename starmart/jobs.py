@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.operators.ordering import dense_index
 from starmart.operators.rows import drop_rows_by_id as drop_listed_rows
 from starmart.operators.rows import patch_cells as patch_listed_cells
-from starmart.plans import audits, baskets, business, deliveries, forecast, keys, sales, warehouse
+from starmart.plans import audits, baskets, business, customers, deliveries, forecast, keys, places, plausibility, recommend, sales, warehouse
 from starmart.plans.cleaning import clean_products
 from starmart.plans.star import RawStar
 from starmart.session import new_run_id, warehouse_root
@@ -382,6 +382,43 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return sales.approx_top_products(_star(spark, folder))
 
 
+def implausible_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose date contradicts their store, customer, product or card, per rule."""
+    return plausibility.implausible_sales(spark, _star(spark, folder), warehouse_root(spark))
+
+
+# Customers and stores --------------------------------------------------------
+
+def standardise_phone_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers' phone numbers in one international form."""
+    return customers.standardise_phone_numbers(_star(spark, folder))
+
+
+def unify_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """People registered under several user ids, with one person id for each."""
+    return customers.unify_customers(_star(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first year buy again in later years."""
+    return customers.customer_retention(_star(spark, folder))
+
+
+def score_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Buying customers scored on how recently, how often and how much they buy."""
+    return customers.score_customers(_star(spark, folder))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products each customer has not bought yet but may want."""
+    return recommend.recommend_products(_star(spark, folder))
+
+
+def nearest_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest other store of every physical store."""
+    return places.nearest_stores(_star(spark, folder))
+
+
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue forecast for the next three months per store type."""
     return forecast.monthly_revenue_forecast(_star(spark, folder))

@@ -103,3 +103,27 @@ def previous_in_order(
         .withColumn(previous, F.coalesce(c(previous), c("_boundary")))
         .drop(_PART, "_boundary")
     )
+
+
+def values_at_ranks(df: DataFrame, value: str, ranks: list[int], partitions: int | None = None) -> list:
+    """The values at the given ranks (1 = smallest) among the non-null ones, exactly.
+
+    Equal values are counted together and range partitioned; only the partitions that hold
+    a wanted rank are looked through.  A rank beyond the last value gives None.
+    """
+    checkpoint_dir(df.sparkSession)
+    counts = df.where(c(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(_partition_count(df, partitions), value).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    upto, places = 0, {}
+    for row in ranged.groupBy(_PART).agg(F.sum("_n").alias("_n")).orderBy(_PART).collect():  # one row per partition
+        for rank in ranks:
+            if upto < rank <= upto + row._n:
+                places[rank] = (row[_PART], rank - upto)
+        upto += row._n
+    if not places:
+        return [None] * len(ranks)
+    upto = F.sum("_n").over(Window.partitionBy(_PART).orderBy(value))
+    near = ranged.where(c(_PART).isin([part for part, _ in places.values()])).withColumn("_upto", upto)
+    wanted = [F.min(F.when((c(_PART) == part) & (c("_upto") >= rank), c(value))).alias(f"r{k}") for k, (part, rank) in enumerate(places.values())]
+    found = dict(zip(places, near.agg(*wanted).first()))
+    return [found.get(rank) for rank in ranks]

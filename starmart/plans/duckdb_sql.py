@@ -620,3 +620,78 @@ def _profile_sql() -> str:
 PROFILE_TABLE_SQL = _profile_sql()
 
 DUCKDB_SQL.update({"business_questions_report": BUSINESS_QUESTIONS_REPORT_SQL, "profile_table": PROFILE_TABLE_SQL})
+
+
+_DIMENSIONS = f"{DIM_USERS_SQL}, {DIM_CARD_DETAILS_SQL}, {DIM_STORE_DETAILS_SQL}, {DIM_PRODUCTS_SQL}, {DIM_DATE_TIMES_SQL}, {ORDERS_SQL}"
+
+STANDARDISE_PHONE_NUMBERS_SQL = f"""WITH {DIM_USERS_SQL},
+parts AS (SELECT user_uuid, country_code, phone_number, nullif(regexp_extract(phone_number, '[xX]([0-9]+)$', 1), '') AS extension,
+                 regexp_replace(phone_number, '[xX][0-9]+$', '') AS rest FROM dim_users),
+numbers AS (SELECT *, CASE
+    WHEN NOT regexp_full_match(rest, '[+]?[-0-9 .()]*') THEN NULL
+    WHEN rest LIKE '+%' THEN nullif(regexp_replace(regexp_replace(substr(rest, 2), '[(]0[)]', ''), '[^0-9]', '', 'g'), '')
+    WHEN rest LIKE '00%' THEN nullif(regexp_replace(regexp_replace(substr(rest, 3), '[(]0[)]', ''), '[^0-9]', '', 'g'), '')
+    ELSE CASE country_code WHEN 'GB' THEN '44' WHEN 'DE' THEN '49' WHEN 'US' THEN '1' END
+         || nullif(regexp_replace(regexp_replace(rest, '[^0-9]', '', 'g'), '^0', ''), '') END AS digits FROM parts)
+SELECT user_uuid, phone_number, CASE WHEN length(digits) <= 15 THEN '+' || digits END AS standard_number, extension FROM numbers"""
+
+CUSTOMER_RETENTION_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {ORDERS_SQL},
+bought AS (SELECT DISTINCT user_uuid, CAST(year AS INTEGER) AS year FROM fact JOIN dim_date_times USING (date_uuid) WHERE user_uuid IS NOT NULL),
+firsts AS (SELECT *, min(year) OVER (PARTITION BY user_uuid) AS first_year FROM bought),
+cohorts AS (SELECT first_year, count(DISTINCT user_uuid) AS cohort_customers FROM firsts GROUP BY first_year)
+SELECT first_year, year, cohort_customers, count(*) AS active_customers, count(*) / cohort_customers AS retained
+FROM firsts JOIN cohorts USING (first_year) GROUP BY first_year, year, cohort_customers"""
+
+SCORE_CUSTOMERS_SQL = f"""WITH {DIM_DATE_TIMES_SQL}, {DIM_PRODUCTS_SQL}, {ORDERS_SQL},
+customers AS (
+  SELECT user_uuid, max({_SALE_DATE}) AS last_sale, count(DISTINCT date_uuid) AS sales,
+         CAST(sum(p.product_price * coalesce(f.product_quantity, 0)) AS DECIMAL(38,2)) AS total_sales
+  FROM {_LINES} JOIN dim_date_times d USING (date_uuid) WHERE user_uuid IS NOT NULL GROUP BY user_uuid),
+placed AS (SELECT *, count(*) OVER () AS n, rank() OVER (ORDER BY last_sale) - 1 AS a, rank() OVER (ORDER BY sales) - 1 AS b,
+                  rank() OVER (ORDER BY total_sales) - 1 AS c FROM customers)
+SELECT user_uuid, last_sale, sales, total_sales, CAST(1 + 5 * a // n AS INTEGER) AS recency_score,
+       CAST(1 + 5 * b // n AS INTEGER) AS frequency_score, CAST(1 + 5 * c // n AS INTEGER) AS spend_score FROM placed"""
+
+_DATED = f"(SELECT f.*, {_SALE_DATE} AS sold FROM fact f JOIN dim_date_times d USING (date_uuid))"
+
+IMPLAUSIBLE_SALES_SQL = f"""WITH {_DIMENSIONS}, dated AS {_DATED},
+expiry AS (SELECT card_number, last_day(make_date(2000 + CAST(right(expiry_date, 2) AS INTEGER), CAST(left(expiry_date, 2) AS INTEGER), 1)) AS other
+           FROM dim_card_details WHERE regexp_full_match(expiry_date, '(0[1-9]|1[0-2])/[0-9][0-9]'))
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{rule}' AS rule, count({other}) AS checked_rows, coalesce(CAST(sum(CAST(sold {sign} {other} AS INTEGER)) AS BIGINT), 0) AS implausible_rows FROM dated JOIN {table} o USING ({key})"
+    for rule, table, key, other, sign in [
+        ("before_store_opened", "dim_store_details", "store_code", "o.opening_date", "<"),
+        ("before_customer_joined", "dim_users", "user_uuid", "o.join_date", "<"),
+        ("before_product_added", "dim_products", "product_code", "o.date_added", "<"),
+        ("after_card_expired", "expiry", "card_number", "o.other", ">"),
+    ]
+)
+
+_KEYS = {"dim_users": "user_uuid", "dim_card_details": "card_number", "dim_store_details": "store_code", "dim_products": "product_code", "dim_date_times": "date_uuid"}
+_HELD = " AND ".join(f"({key} IS NULL OR {key} IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL))" for table, key in _KEYS.items())
+
+ENFORCE_STAR_KEYS_SQL = f"""WITH {_DIMENSIONS}, counts AS (
+""" + "\nUNION ALL\n".join(
+    [f"SELECT '{table}' AS table_name, count(*) AS rows_in, count(DISTINCT {key}) AS rows_out FROM {table}" for table, key in _KEYS.items()]
+    + [f"SELECT 'orders_table', count(*), count(*) FILTER ({_HELD}) FROM fact"]
+) + "\n) SELECT *, rows_in - rows_out AS rows_quarantined FROM counts"
+
+UNIFY_CUSTOMERS_SQL = f"""WITH RECURSIVE {DIM_USERS_SQL},
+traits AS (
+  SELECT DISTINCT user_uuid, 'e' || trim(email_address, ' ') AS trait FROM dim_users WHERE trim(email_address, ' ') <> ''
+  UNION SELECT user_uuid, 'n' || trim(first_name, ' ') || chr(10) || trim(last_name, ' ') || chr(10) || date_of_birth
+  FROM dim_users WHERE trim(first_name, ' ') <> '' AND trim(last_name, ' ') <> ''),
+links AS (SELECT DISTINCT a.user_uuid AS a, b.user_uuid AS b FROM traits a JOIN traits b USING (trait) WHERE a.user_uuid IS NOT NULL AND b.user_uuid IS NOT NULL),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT a AS user_uuid, min(b) AS person_id, count(*) AS user_ids FROM reached GROUP BY a HAVING count(*) > 1"""
+
+DUCKDB_SQL.update(
+    {
+        "standardise_phone_numbers": STANDARDISE_PHONE_NUMBERS_SQL,
+        "customer_retention": CUSTOMER_RETENTION_SQL,
+        "score_customers": SCORE_CUSTOMERS_SQL,
+        "implausible_sales": IMPLAUSIBLE_SALES_SQL,
+        "enforce_star_keys": ENFORCE_STAR_KEYS_SQL,
+        "unify_customers": UNIFY_CUSTOMERS_SQL,
+    }
+)

@@ -102,3 +102,8 @@ def finish(df: DataFrame, keys: list[str], with_counts: bool = True) -> DataFram
 def as_number(col: Column) -> Column:
     """Integer value of a plain digit text, for ordering months and years numerically."""
     return col.try_cast("int")
+
+
+def sale_date() -> Column:
+    """The calendar day of a row of sale times."""
+    return F.make_date(c("year").try_cast("int"), c("month").try_cast("int"), c("day").try_cast("int"))

@@ -20,6 +20,7 @@ from starmart.plans.measures import (
     measures_by_dimension,
     money,
     priced_lines,
+    sale_date,
 )
 from starmart.plans.star import Star
 
@@ -30,10 +31,6 @@ def _lines(star: Star, *product_columns: str) -> DataFrame:
     return priced_lines(star.orders, star.products, *product_columns)
 
 
-def _sale_date() -> F.Column:
-    return F.make_date(c("year").try_cast("int"), c("month").try_cast("int"), c("day").try_cast("int"))
-
-
 # Revenue by store, product and place ----------------------------------------
 
 def revenue_by_store(star: Star) -> DataFrame:
@@ -274,7 +271,7 @@ def top_stores_per_month(star: Star, k: int = 3) -> DataFrame:
 
 def daily_sales(star: Star) -> DataFrame:
     """Orders, units and revenue for every calendar day with sales."""
-    dates = star.sale_times.select("date_uuid", _sale_date().alias("sale_date"))
+    dates = star.sale_times.select("date_uuid", sale_date().alias("sale_date"))
     return finish(measures_by_dimension(_lines(star), "date_uuid", dates, ["sale_date"]), ["sale_date"])
 
 
@@ -286,7 +283,7 @@ def sales_by_hour(star: Star) -> DataFrame:
 
 def sales_by_weekday(star: Star) -> DataFrame:
     """Orders, units and revenue per ISO day of the week (1 Monday to 7 Sunday)."""
-    dates = star.sale_times.select("date_uuid", (F.weekday(_sale_date()) + 1).cast("int").alias("weekday"))
+    dates = star.sale_times.select("date_uuid", (F.weekday(sale_date()) + 1).cast("int").alias("weekday"))
     return finish(measures_by_dimension(_lines(star), "date_uuid", dates, ["weekday"]), ["weekday"])
 
 
