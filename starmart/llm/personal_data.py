@@ -25,7 +25,7 @@ LABELS = ["O"] + [f"{place}-{kind}" for kind in KINDS for place in "BI"]
 
 #: Labelled examples, made up for training: personal data stands in brackets after its kind.
 EXAMPLES = """
-call me on [phone (017) 555-7713] after six
+call me on [phone (0171) 555-0164] after six
 tel: [phone 555-0142] or write
 phone [phone 555 0199] until noon
 his number is [phone 0171 5550 123] at work
@@ -50,14 +50,14 @@ it costs 19.99 or 25.50 a month
 version 3.2.1 of 2021-04-05
 born in 1984 near the river
 chapter 7 section 12.4
-order 9777946427004852 was sent
-the code 2669109448945250 is wrong
-number 4785380592391139 follows
+order 1357246813572468 was sent
+the code 8642097531864209 is wrong
+number 3141592653589793 follows
 at 10:30 on 24/12/2020
 room 101 floor 3
 about 5 000 people and 12 000 trees
 1,250,000 copies in 1999
-token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" there
+token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567" there
 see item 42 and item 17
 2 + 2 = 4 and 3 x 5 = 15
 from 1914 to 1918
@@ -69,7 +69,7 @@ follow @anna there
 37.5 degrees and 1013 hPa
 license version 2.0, January 2004
 id 100200300 and id 100200301
-0810992847249404 th anonth
+0357246813572468 is the serial
 isbn 978 3 16 148410 0 is a book
 lat 52.5200 lon 13.4050
 """

@@ -96,7 +96,7 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     digest = lambda text: F.sha2(F.nullif(F.regexp_replace(text, r"\s+", ""), F.lit("")).cast("binary"), 256).alias("digest")
     labels = _table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    known = _table(spark, folder, "documents").join(labels, "doc_id").select(digest(F.col("text")), "good")
+    known = _table(spark, folder, "documents").select("doc_id", digest(F.col("text"))).join(labels, "doc_id")  # no text is shuffled
     known = known.groupBy("digest").agg(F.min("good").alias("good"))
     labelled = pages.select("page_id", digest(_article(F.col("html")))).join(known, "digest").select("page_id", "good")
     return filter_urls(pages, labelled, URL_RULES)

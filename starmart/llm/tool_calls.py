@@ -50,9 +50,10 @@ def _argument_problems(schema: Column) -> Column:
 
 
 def link_tool_calls(events: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call and per result, with its step, what is wrong with it, and its record as canonical JSON.
+    """One row per event, with its step, what is wrong with it, and its record as canonical JSON.
 
-    ``events`` has conv_id, turn, kind (``call`` or ``result``), call_id, name,
+    ``events`` has conv_id, turn, kind (``call``, ``result`` or any other for a plain
+    message, which links with nothing and has no step), call_id, name,
     arguments (JSON text), needs (the call_id whose result a call uses) and content.
     ``tools`` has tool, parameter, type and required; a tool without parameters has one
     row with a null parameter.  Sort by conv_id, step and turn to replay a
@@ -75,7 +76,7 @@ def link_tool_calls(events: DataFrame, tools: DataFrame) -> DataFrame:
     rows = events.join(linked, ids, "left").join(schemas, "name", "left").withColumn("_parsed", F.try_parse_json("arguments"))
     given = F.expr("transform_values(try_variant_get(_parsed, '$', 'map<string,variant>'), (k, v) -> schema_of_variant(v))")
     wrong_arguments = _argument_problems(F.col("_schema"))
-    is_call = F.col("kind") == "call"
+    is_call, is_plain = F.col("kind") == "call", ~F.coalesce(F.col("kind").isin("call", "result"), F.lit(False))
     own, other = (F.when(is_call, F.col(a)).otherwise(F.col(b)) for a, b in (("call_turn", "result_turn"), ("result_turn", "call_turn")))
     flag = lambda condition, text: F.when(condition, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
     problems = F.concat(
@@ -88,6 +89,7 @@ def link_tool_calls(events: DataFrame, tools: DataFrame) -> DataFrame:
         flag(is_call & F.col("_schema").isNull(), "unknown tool"),
         F.when(is_call & F.col("_schema").isNotNull(), wrong_arguments).otherwise(F.array().cast("array<string>")),
     )
+    problems = F.when(is_plain, F.array().cast("array<string>")).otherwise(problems)
     record = F.to_json(F.struct(F.col("_parsed").alias("arguments"), F.col("call_id").alias("call_id"), "content", F.col("kind").alias("kind"), "name", F.col("turn").alias("turn")))
-    step = F.col("step") + F.when(is_call, 0.0).otherwise(0.5)
+    step = F.when(~is_plain, F.col("step") + F.when(is_call, 0.0).otherwise(0.5))
     return rows.withColumn("_given", given).select("conv_id", step.alias("step"), "turn", "kind", "call_id", problems.alias("problems"), record.alias("record"))

@@ -19,7 +19,7 @@ from starmart.llm import near_duplicates
 from starmart.llm.contamination import find_contamination, without_contamination
 from starmart.llm.near_duplicates import connected_components, near_duplicate_groups, without_near_duplicates
 from starmart.llm.perplexity import classify_fluency, kneser_ney
-from starmart.llm.personal_data import find_personal_data, train_field
+from starmart.llm.personal_data import EXAMPLES, _read_example, find_personal_data
 from starmart.llm.pieces import PieceModel, decode_ids, encode_texts, share_model
 from starmart.llm.quality_rules import good_documents, judge_quality, quality_limits, text_counts
 from starmart.llm.quantile_sketches import bucket, merged, quantiles
@@ -244,12 +244,14 @@ def test_tool_calls(spark):
         call(1, "a", '{"q":"x", "n": 2}'), result(2, "a"), call(3, "b", '{"n":"2","z":1}', "a"), result(4, "b"), call(5, "c", "no json", "b"),
         call(6, "a", '{"q":"again"}'), call(7, None, '{"q":"x"}'), result(8, "missing"), call(9, "d", '{"q":"x"}', "e"), call(10, "e", '{"q":"x"}', "d"), call(11, "f", "{}", "gone", "other"),
     ]
+    events += [(1, 12, "message", None, None, None, None, "hello"), (1, 13, None, "a", None, None, None, None)]
     schema = "conv_id int, turn int, kind string, call_id string, name string, arguments string, needs string, content string"
     tools = spark.createDataFrame([("find", "q", "string", True), ("find", "n", "integer", False)], "tool string, parameter string, type string, required boolean")
     found = {row.turn: row for row in link_tool_calls(spark.createDataFrame(events, schema), tools).collect()}
     assert {turn: (row.step, row.problems) for turn, row in found.items()} == {
         1: (0.0, []), 2: (0.5, []), 3: (1.0, ["missing q", "unknown z", "wrong type n"]), 4: (1.5, []), 5: (2.0, ["no result", "arguments are not an object"]),
         6: (0.0, ["repeated id"]), 7: (None, ["no id", "no result"]), 8: (None, ["no call"]), 9: (None, ["no result", "cycle"]), 10: (None, ["no result", "cycle"]), 11: (0.0, ["no result", "unknown tool"]),
+        12: (None, []), 13: (None, []),
     }
     assert found[1].record == '{"arguments":{"n":2,"q":"x"},"call_id":"a","kind":"call","name":"find","turn":1}'
     assert json.loads(found[2].record)["content"] == "ok"
@@ -309,3 +311,40 @@ def test_personal_data(spark):
         0: [("email", "anna@mail.example.com", True)], 1: [("ip", "10.0.0.25", True)], 2: [("card", "4111 1111 1111 1111", True)], 3: [("phone", "+1 (017) 555-7713", True)],
         4: [("phone", "(030) 555-1299", False)], 5: [], 6: [], 7: [], 8: [],
     }
+
+
+#: Lines the field has not seen, made up like its examples.
+UNSEEN = """
+give me a ring on [phone 020 7946 0555] tonight
+tel: [phone (0161) 496 0301] or come by
+phone [phone 555-0177] for a table
+mobile [phone 07700 900 118] please
+dial [phone (415) 555-0132] now
+mail [email rosa@office] the list
+write to [email k.lind@homeserver] today
+ask [email tom@localhost] first
+host [ip 10.1.2.3]:9090 is down
+from [ip 192.168.7.0]/24 inwards
+address [ip 172.20.0.5]:22 answered
+card [card 4000.9876.5432.1017] was lost
+visa [card 4716/1234/5678/9012] expired
+in 2004 we had 310 guests
+page 77 of 912
+version 4.1.7 of 2020-09-30
+order 4242000011112223 has left
+at 07:45 on 03/11/2018
+about 8 000 cups and 450 plates
+meet @ five
+ratio 21:9 or 3:2
+"""
+
+
+def test_learned_spans_on_unseen_lines(spark):
+    lines = [_read_example(line) for line in UNSEEN.strip().splitlines()]
+    assert not {text for text, _ in lines} & {_read_example(line)[0] for line in EXAMPLES.splitlines()}
+    found = {row.doc_id: {(s.start, s.end, s.kind) for s in row.personal} for row in find_personal_data(documents(spark, [text for text, _ in lines])).collect()}
+    for kind in ("email", "ip", "card", "phone"):
+        want = {(k, *span) for k, (_, spans) in enumerate(lines) for span in spans if span[2] == kind}
+        got = {(k, *span) for k, spans in found.items() for span in spans if span[2] == kind}
+        print(kind, "precision", len(want & got), "of", len(got), "recall", len(want & got), "of", len(want))
+        assert len(want & got) >= 0.7 * max(len(want), len(got)), (kind, want ^ got)
