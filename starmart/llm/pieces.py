@@ -1,17 +1,19 @@
-"""Encode texts with the pieces of a SentencePiece model, with the n best segmentations.
+"""Encode texts as a SentencePiece model does, with the n best other segmentations.
 
-All ways to cut a text into pieces form a lattice.  A forward Viterbi pass gives
-the best score from the start to every position.  A backward A* search from the
-end uses these scores as its heuristic; they are exact, so complete segmentations
-leave the queue in order of their score.
+The ids of a text are those of the model's own encoder, so a language model trained
+with it can read them.  All ways to cut a text into pieces form a lattice.  A forward
+Viterbi pass gives the best score from the start to every position.  A backward A*
+search from the end uses these scores as its heuristic; they are exact, so complete
+segmentations leave the queue in order of their score.  Scores are log-probabilities
+of pieces: those in the model or, where it holds merge ranks only, from counts over a corpus.
 
 No piece continues past a space or line break, so the lattice falls apart into
 words.  The distinct words of many texts are solved together, one character of all
 words at a time, and the n best segmentations of a text differ from the best one in
 the n-1 words with the smallest loss.
 
-One space is put before the text.  Characters without a piece are written as bytes,
-so decoding restores every text.
+One space is put before the text.  Characters without a piece are written as bytes.
+So is a text's own U+2581, which the model takes for a space, so that decoding restores every text.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.executors import ship_package
+from starmart.llm.executors import map_batches, ship_package
 
 SPACE = "▁"  # stands for a space in the model's pieces
 #: Longer words are solved one by one.
@@ -36,6 +38,7 @@ LONG_WORD = 64
 _BYTES_AT_ONCE = 1 << 22
 _CHARACTERS_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 18
+_TEXTS_AT_ONCE = 1000
 _CHARACTER_BITS = 21
 
 ENCODED = "ids array<int>, score double, restored boolean, alternatives array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>"
@@ -59,12 +62,16 @@ class Solved(NamedTuple):
 
 
 class PieceModel:
-    """Pieces and log-probabilities of a SentencePiece model with byte fallback."""
+    """Pieces and log-probabilities of a SentencePiece model with byte fallback.
 
-    def __init__(self, model: bytes):
+    ``counts`` tells how often each piece occurs, for models without probabilities; without
+    it all their pieces are equally likely.
+    """
+
+    def __init__(self, model: bytes, counts: np.ndarray | None = None):
         from sentencepiece import SentencePieceProcessor
 
-        source = SentencePieceProcessor(model_proto=model)
+        self.source = source = SentencePieceProcessor(model_proto=model)
         ids = range(source.vocab_size())
         bytes_of = {f"<0x{b:02X}>": b for b in range(256)}
         self.byte_ids = [source.piece_to_id(name) for name in bytes_of]
@@ -76,9 +83,9 @@ class PieceModel:
             raise ValueError("a piece of this model goes on after a space or line break")
         scores = {i: source.get_score(i) for i in usable}
         if all(score == int(score) for score in scores.values()):
-            # Merge ranks, not log-probabilities: the n-th merge is taken to be about n times rarer than the first.
-            total = np.log(sum(1 / (1 - score) for score in scores.values()))
-            scores = {i: -np.log(1 - score) - total for i, score in scores.items()}
+            # These are merge ranks, not log-probabilities.
+            counts = np.zeros(len(ids)) if counts is None else counts
+            scores = {i: np.log((counts[i] + 1) / (counts.sum() + len(ids))) for i in usable}
         self.pieces = {piece.replace(SPACE, " "): (i, float(scores[i])) for piece, i in pieces.items()}
         self.byte_score = min(score for _, score in self.pieces.values())
         #: Every end of a piece, so that a search towards the left knows when to stop.
@@ -95,6 +102,7 @@ class PieceModel:
         self.scores = np.zeros(len(ids))
         for i, score in self.pieces.values():
             self.scores[i] = score
+        self.scores[self.byte_ids] = self.byte_score
         texts = [b""] * len(ids)
         for piece, (i, _) in self.pieces.items():
             texts[i] = piece.encode()
@@ -104,6 +112,20 @@ class PieceModel:
         self.sizes = np.array([len(text) for text in texts])
         self.places = np.cumsum(self.sizes) - self.sizes
 
+    def own_ids(self, words: list[str]) -> list[list[int]]:
+        """The ids that the model's own encoder gives each of the words."""
+        # It puts a space before every text; words that begin without one follow a line break.
+        spaced = [word[1:] if word[0] == " " else "\n" + word for word in words]
+        found = self.source.encode(spaced, num_threads=1)
+        for k, word in enumerate(words):
+            if SPACE in word:
+                found[k] = [i for part in re.split(f"({SPACE})", word) if part for i in (self._spelled(part)[1] if part == SPACE else self.own_ids([part])[0])]
+            elif word[0] != " ":
+                found[k] = found[k][2:]
+            elif word == " ":
+                found[k] = [self.source.piece_to_id(SPACE)]
+        return found
+
     def _spelled(self, character: str) -> tuple[float, tuple[int, ...]]:
         """Score and ids of a character written as bytes."""
         data = character.encode()
@@ -263,20 +285,26 @@ class PieceModel:
         return b"".join(parts)
 
 
-def _alternatives(segmentations: Callable, losses: np.ndarray, sizes: np.ndarray, score: float, n: int) -> list[dict]:
-    """The ``n - 1`` best texts after the first, as their score and changes to the best one.
+def _alternatives(ways: Callable, losses: np.ndarray, better: np.ndarray, own: Callable, sizes: np.ndarray, score: float, n: int) -> list[dict]:
+    """The ``n - 1`` best texts other than the own one, as their score and changes to it.
 
-    ``segmentations(k)`` gives the n best ones of the k-th word.
+    ``ways(k)`` gives the n best (score, ids) of the k-th word, ``own(k)`` its own ids.  ``better``
+    are the words whose best way is not their own; the best text, scoring ``score``, has them all.
     """
     nearest = np.argpartition(losses, n - 2)[: n - 1].tolist() if len(losses) >= n else range(len(losses))
-    best: list[tuple[float, list[tuple[int, int]]]] = [(0.0, [])]
-    others = {}
+    best: list[tuple[float, dict[int, int]]] = [(0.0, {})]
     for k in sorted(nearest):
-        others[k] = segmentations(k)
-        more = [others[k][0][0] - value for value, _ in others[k]]
-        best = heapq.nsmallest(n, [(loss + extra, changes + [(k, j)] if j else changes) for loss, changes in best for j, extra in enumerate(more)])
-    edit = lambda k, j: {"at": int(sizes[:k].sum()), "drop": int(sizes[k]), "ids": others[k][j][1]}
-    return [{"score": score - loss, "changes": [edit(*change) for change in changes]} for loss, changes in best[1:]]
+        found = ways(k)
+        more = [found[0][0] - value for value, _ in found]
+        best = heapq.nsmallest(n, [(loss + extra, chosen | {k: j}) for loss, chosen in best for j, extra in enumerate(more)], key=lambda text: text[0])
+    places, texts = np.cumsum(sizes) - sizes, []
+    for loss, chosen in best:
+        words = sorted({*better.tolist(), *chosen})
+        picked = [(k, ways(k)[chosen.get(k, 0)][1]) for k in words]
+        changes = [{"at": int(places[k]), "drop": int(sizes[k]), "ids": ids} for k, ids in picked if ids != own(k)]
+        if changes:
+            texts.append({"score": score - loss, "changes": changes})
+    return texts[: n - 1]
 
 
 def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -306,8 +334,14 @@ def _encode(model: PieceModel, texts: pa.Array, n: int) -> pa.StructArray:
     words, first, last = _words(data, offsets)
     ids, sizes, scores, restored, alternatives = [np.empty(0, np.int32)], [0], [], [], []
     rows = words.indices.to_numpy()
-    solved = model.solve(words.dictionary) if len(rows) else None
-    segmentations = cache(lambda row: model.segmentations(words.dictionary[row].as_py(), n))
+    own = model.own_ids(words.dictionary.to_pylist())
+    own_counts = np.array([len(some) for some in own], np.int64)
+    own_places = np.cumsum(own_counts) - own_counts
+    flat = np.array([i for some in own for i in some], np.int32)
+    if n > 1 and len(rows):
+        solved = model.solve(words.dictionary)
+        own_scores = np.add.reduceat(model.scores[flat], own_places)
+        ways = cache(lambda row: model.segmentations(words.dictionary[row].as_py(), n))
     for start, end, begin, stop in zip(first, last, offsets[:-1], offsets[1:]):
         if start == end:
             sizes.append(0)
@@ -316,13 +350,17 @@ def _encode(model: PieceModel, texts: pa.Array, n: int) -> pa.StructArray:
             alternatives.append([])
             continue
         some = rows[start:end]
-        counts = solved.counts[some]
+        counts = own_counts[some]
         upto = np.cumsum(counts)
-        ids.append(solved.ids[np.repeat(solved.places[some] - upto + counts, counts) + np.arange(upto[-1])])
+        ids.append(flat[np.repeat(own_places[some] - upto + counts, counts) + np.arange(upto[-1])])
         sizes.append(len(ids[-1]))
-        scores.append(float(solved.scores[some].sum()))
+        scores.append(float(model.scores[ids[-1]].sum()))
         restored.append(model.spell(ids[-1]) == data[begin:stop].tobytes())
-        alternatives.append(_alternatives(lambda k: segmentations(int(some[k])), solved.losses[some], counts, scores[-1], n) if n > 1 else [])
+        if n > 1:
+            better = np.flatnonzero(solved.scores[some] > own_scores[some] + 1e-6)
+            alternatives.append(_alternatives(lambda k: ways(int(some[k])), solved.losses[some], better, lambda k: own[some[k]], counts, float(solved.scores[some].sum()), n))
+        else:
+            alternatives.append([])
     lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
     columns = {"ids": lists, "score": pa.array(scores, pa.float64()), "restored": pa.array(restored, pa.bool_()), "alternatives": pa.array(alternatives, _ALTERNATIVES)}
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
@@ -344,18 +382,42 @@ def _decoder(shared) -> Callable[[pa.Array], pa.Array]:
     return decode
 
 
-def share_model(spark: SparkSession, path: str):
-    """Read the model file at ``path`` here and send it to the executors (about 2 MB)."""
+def share_model(spark: SparkSession, path: str, corpus: DataFrame | None = None):
+    """Read the model file at ``path`` here and send it to the executors (about 2 MB).
+
+    ``corpus`` gives a model without piece probabilities those of its pieces in column ``text``.
+    """
     ship_package(spark)
     with open(path, "rb") as file:
-        return spark.sparkContext.broadcast(PieceModel(file.read()))
+        data = file.read()
+    model = spark.sparkContext.broadcast(PieceModel(data))
+    if corpus is None:
+        return model
+
+    def count(batches):
+        total = np.zeros(len(model.value.scores), np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                spaced, offsets = _spaced(batch.column(0)[at : at + _TEXTS_AT_ONCE])
+                words, _, _ = _words(spaced, offsets)
+                times = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+                for ids, n in zip(model.value.own_ids(words.dictionary.to_pylist()), times.tolist()):
+                    for i in ids:
+                        total[i] += n
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"piece": used, "n": total[used]})
+
+    counts = np.zeros(len(model.value.scores), np.int64)
+    for row in map_batches(corpus.select("text"), count, "piece bigint, n bigint").groupBy("piece").agg(F.sum("n").alias("n")).collect():  # one row per piece
+        counts[row.piece] = row.n
+    return spark.sparkContext.broadcast(PieceModel(data, counts))
 
 
 def encode_texts(documents: DataFrame, model, n: int = 1) -> DataFrame:
     """Add ids, score, restored and alternatives to every row of ``documents``.
 
-    ids is the best segmentation of ``text``; restored tells whether decoding it gives the text back.  alternatives holds up to ``n - 1`` next
-    best ones, each as its score and changes to ids: at place ``at``, ``drop`` ids
+    ids is the model's own segmentation of ``text``; restored tells whether decoding it gives the text back.  alternatives holds the ``n - 1`` best
+    other ones, each as its score and changes to ids: at place ``at``, ``drop`` ids
     give way to others.  Null and empty texts have no ids.  ``model`` comes from
     ``share_model``.  Existing columns with these names are replaced.
     """

@@ -107,8 +107,9 @@ def encoded_documents(spark: SparkSession, folder: str, model_path: str | None =
 
     The model file defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
-    model = share_model(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), model, n=SEGMENTATIONS)
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = share_model(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), documents)
+    encoded = encode_texts(documents, model, n=SEGMENTATIONS)
     return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "score", "alternatives", "restored")
 
 

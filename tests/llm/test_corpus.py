@@ -9,11 +9,13 @@ import random
 import re
 from collections import Counter, defaultdict
 from html import escape
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from starmart.llm import near_duplicates
 from starmart.llm.contamination import find_contamination, without_contamination
@@ -279,8 +281,37 @@ def test_pieces_restore_every_text_and_rank_segmentations(spark):
     for word in (" thing", "the" * 30, " \U0001f600the", "stations"):
         solved, (first, second) = model.solve(pa.array([word, "a"])), model.segmentations(word, 2)
         assert np.isclose(solved.scores[0], first[0]) and np.isclose(solved.losses[0], first[0] - second[0], atol=1e-5)
-    best = {row.doc_id: row for row in rows}[9]
-    assert len(best.alternatives) == 2 and best.score >= best.alternatives[0].score >= best.alternatives[1].score
+    own = SentencePieceProcessor(model_file=path)
+    assert all(row.ids == own.encode(row.text or "") for row in rows if "\u2581" not in (row.text or ""))
+
+
+def test_best_other_segmentations_with_counted_pieces(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = documents(spark, ["the stations", "a thing\nnow", "the", "in", *(prose(k, 30) for k in range(30))])
+    shared = share_model(spark, path, docs)
+    model = shared.value
+    own = SentencePieceProcessor(model_file=path)
+    counts = Counter(i for row in docs.collect() for i in own.encode(row.text))
+    # A byte is as unlikely as the rarest piece.
+    likely = lambda ids: sum(np.log((counts[i] * (not own.is_byte(i)) + 1) / (sum(counts.values()) + own.vocab_size())) for i in ids)
+
+    def every(word):
+        if not word:
+            yield []
+        for end in range(1, len(word) + 1):
+            if word[:end] in model.pieces:
+                yield from ([model.pieces[word[:end]][0], *rest] for rest in every(word[end:]))
+
+    for row in encode_texts(docs.where("doc_id < 4"), shared, n=3).collect():
+        ways = [list(every(word)) for word in re.findall(r"[ ]*[^ \n]+|\n", " " + row.text)]
+        ways = [[[own.piece_to_id("<0x0A>")]] if not some else some for some in ways]
+        want = sorted((likely(sum(text, [])) for text in product(*ways) if sum(text, []) != row.ids), reverse=True)[:2]
+        assert np.isclose(row.score, likely(row.ids)) and np.allclose([a.score for a in row.alternatives], want)
+        for other in row.alternatives:
+            ids = list(row.ids)
+            for change in reversed(other.changes):
+                ids[change["at"] : change["at"] + change["drop"]] = change.ids
+            assert np.isclose(likely(ids), other.score) and model.decode(np.array(ids)) == row.text
 
 
 def test_kneser_ney_sums_to_one():
