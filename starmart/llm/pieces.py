@@ -1,4 +1,4 @@
-"""Encode texts as a SentencePiece model does, with the n best other segmentations.
+"""Encode texts as a SentencePiece model does, and find their n most probable segmentations.
 
 The ids of a text are those of the model's own encoder, so a language model trained
 with it can read them.  All ways to cut a text into pieces form a lattice.  A forward
@@ -41,7 +41,7 @@ _IDS_AT_ONCE = 1 << 18
 _TEXTS_AT_ONCE = 1000
 _CHARACTER_BITS = 21
 
-ENCODED = "ids array<int>, score double, restored boolean, alternatives array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>"
+ENCODED = "ids array<int>, restored boolean, likeliest array<int>, score double, alternatives array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>"
 _ALTERNATIVES = pa.list_(pa.struct([
     ("score", pa.float64()),
     ("changes", pa.list_(pa.struct([("at", pa.int32()), ("drop", pa.int32()), ("ids", pa.list_(pa.int32()))]))),
@@ -49,6 +49,7 @@ _ALTERNATIVES = pa.list_(pa.struct([
 
 
 _NO_PIECE = (None, 0.0)
+_NO_IDS = np.empty(0, np.int32)
 
 
 class Solved(NamedTuple):
@@ -116,7 +117,7 @@ class PieceModel:
         """The ids that the model's own encoder gives each of the words."""
         # It puts a space before every text; words that begin without one follow a line break.
         spaced = [word[1:] if word[0] == " " else "\n" + word for word in words]
-        found = self.source.encode(spaced, num_threads=1)
+        found = self.source.encode(spaced, num_threads=1) if words else []
         for k, word in enumerate(words):
             if SPACE in word:
                 found[k] = [i for part in re.split(f"({SPACE})", word) if part for i in (self._spelled(part)[1] if part == SPACE else self.own_ids([part])[0])]
@@ -285,26 +286,20 @@ class PieceModel:
         return b"".join(parts)
 
 
-def _alternatives(ways: Callable, losses: np.ndarray, better: np.ndarray, own: Callable, sizes: np.ndarray, score: float, n: int) -> list[dict]:
-    """The ``n - 1`` best texts other than the own one, as their score and changes to it.
+def _alternatives(segmentations: Callable, losses: np.ndarray, sizes: np.ndarray, score: float, n: int) -> list[dict]:
+    """The ``n - 1`` best texts after the first, as their score and changes to the best one.
 
-    ``ways(k)`` gives the n best (score, ids) of the k-th word, ``own(k)`` its own ids.  ``better``
-    are the words whose best way is not their own; the best text, scoring ``score``, has them all.
+    ``segmentations(k)`` gives the n best ones of the k-th word.
     """
     nearest = np.argpartition(losses, n - 2)[: n - 1].tolist() if len(losses) >= n else range(len(losses))
-    best: list[tuple[float, dict[int, int]]] = [(0.0, {})]
+    best: list[tuple[float, list[tuple[int, int]]]] = [(0.0, [])]
+    others = {}
     for k in sorted(nearest):
-        found = ways(k)
-        more = [found[0][0] - value for value, _ in found]
-        best = heapq.nsmallest(n, [(loss + extra, chosen | {k: j}) for loss, chosen in best for j, extra in enumerate(more)], key=lambda text: text[0])
-    places, texts = np.cumsum(sizes) - sizes, []
-    for loss, chosen in best:
-        words = sorted({*better.tolist(), *chosen})
-        picked = [(k, ways(k)[chosen.get(k, 0)][1]) for k in words]
-        changes = [{"at": int(places[k]), "drop": int(sizes[k]), "ids": ids} for k, ids in picked if ids != own(k)]
-        if changes:
-            texts.append({"score": score - loss, "changes": changes})
-    return texts[: n - 1]
+        others[k] = segmentations(k)
+        more = [others[k][0][0] - value for value, _ in others[k]]
+        best = heapq.nsmallest(n, [(loss + extra, changes + [(k, j)] if j else changes) for loss, changes in best for j, extra in enumerate(more)])
+    edit = lambda k, j: {"at": int(sizes[:k].sum()), "drop": int(sizes[k]), "ids": others[k][j][1]}
+    return [{"score": score - loss, "changes": [edit(*change) for change in changes]} for loss, changes in best[1:]]
 
 
 def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -329,40 +324,41 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, n
     return words.dictionary_encode(), first, np.where(np.diff(offsets) == 1, first, last)  # an empty text has no words
 
 
+def _joined(flat: np.ndarray, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ids of some words in a row."""
+    upto = np.cumsum(counts)
+    return flat[np.repeat(places - upto + counts, counts) + np.arange(upto[-1])]
+
+
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, parts)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([_NO_IDS, *parts]), pa.int32()))
+
+
 def _encode(model: PieceModel, texts: pa.Array, n: int) -> pa.StructArray:
     data, offsets = _spaced(texts)
     words, first, last = _words(data, offsets)
-    ids, sizes, scores, restored, alternatives = [np.empty(0, np.int32)], [0], [], [], []
+    ids, likeliest, scores, restored, alternatives = [], [], [], [], []
     rows = words.indices.to_numpy()
     own = model.own_ids(words.dictionary.to_pylist())
     own_counts = np.array([len(some) for some in own], np.int64)
-    own_places = np.cumsum(own_counts) - own_counts
-    flat = np.array([i for some in own for i in some], np.int32)
-    if n > 1 and len(rows):
-        solved = model.solve(words.dictionary)
-        own_scores = np.add.reduceat(model.scores[flat], own_places)
-        ways = cache(lambda row: model.segmentations(words.dictionary[row].as_py(), n))
+    own_places, flat = np.cumsum(own_counts) - own_counts, np.array([i for some in own for i in some], np.int32)
+    solved = model.solve(words.dictionary) if n and len(rows) else None
+    segmentations = cache(lambda row: model.segmentations(words.dictionary[row].as_py(), n))
     for start, end, begin, stop in zip(first, last, offsets[:-1], offsets[1:]):
-        if start == end:
-            sizes.append(0)
-            scores.append(0.0)
-            restored.append(True)
-            alternatives.append([])
-            continue
         some = rows[start:end]
-        counts = own_counts[some]
-        upto = np.cumsum(counts)
-        ids.append(flat[np.repeat(own_places[some] - upto + counts, counts) + np.arange(upto[-1])])
-        sizes.append(len(ids[-1]))
-        scores.append(float(model.scores[ids[-1]].sum()))
-        restored.append(model.spell(ids[-1]) == data[begin:stop].tobytes())
-        if n > 1:
-            better = np.flatnonzero(solved.scores[some] > own_scores[some] + 1e-6)
-            alternatives.append(_alternatives(lambda k: ways(int(some[k])), solved.losses[some], better, lambda k: own[some[k]], counts, float(solved.scores[some].sum()), n))
-        else:
+        ids.append(_joined(flat, own_places[some], own_counts[some]) if len(some) else _NO_IDS)
+        restored.append(start == end or model.spell(ids[-1]) == data[begin:stop].tobytes())
+        if start == end or not n:
+            likeliest.append(_NO_IDS)
+            scores.append(0.0 if n else None)
             alternatives.append([])
-    lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
-    columns = {"ids": lists, "score": pa.array(scores, pa.float64()), "restored": pa.array(restored, pa.bool_()), "alternatives": pa.array(alternatives, _ALTERNATIVES)}
+            continue
+        counts = solved.counts[some]
+        likeliest.append(_joined(solved.ids, solved.places[some], counts))
+        scores.append(float(solved.scores[some].sum()))
+        alternatives.append(_alternatives(lambda k: segmentations(int(some[k])), solved.losses[some], counts, scores[-1], n) if n > 1 else [])
+    columns = {"ids": _lists(ids), "restored": pa.array(restored, pa.bool_()), "likeliest": _lists(likeliest), "score": pa.array(scores, pa.float64()), "alternatives": pa.array(alternatives, _ALTERNATIVES)}
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
@@ -401,9 +397,8 @@ def share_model(spark: SparkSession, path: str, corpus: DataFrame | None = None)
                 spaced, offsets = _spaced(batch.column(0)[at : at + _TEXTS_AT_ONCE])
                 words, _, _ = _words(spaced, offsets)
                 times = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
-                for ids, n in zip(model.value.own_ids(words.dictionary.to_pylist()), times.tolist()):
-                    for i in ids:
-                        total[i] += n
+                own = model.value.own_ids(words.dictionary.to_pylist())
+                np.add.at(total, np.array([i for ids in own for i in ids], np.int64), np.repeat(times, [len(ids) for ids in own]))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"piece": used, "n": total[used]})
 
@@ -413,16 +408,18 @@ def share_model(spark: SparkSession, path: str, corpus: DataFrame | None = None)
     return spark.sparkContext.broadcast(PieceModel(data, counts))
 
 
-def encode_texts(documents: DataFrame, model, n: int = 1) -> DataFrame:
-    """Add ids, score, restored and alternatives to every row of ``documents``.
+def encode_texts(documents: DataFrame, model, n: int = 0) -> DataFrame:
+    """Add ids, restored, likeliest, score and alternatives to every row of ``documents``.
 
-    ids is the model's own segmentation of ``text``; restored tells whether decoding it gives the text back.  alternatives holds the ``n - 1`` best
-    other ones, each as its score and changes to ids: at place ``at``, ``drop`` ids
-    give way to others.  Null and empty texts have no ids.  ``model`` comes from
-    ``share_model``.  Existing columns with these names are replaced.
+    ids are the model's own for ``text``; restored tells whether decoding them gives the text
+    back.  likeliest holds the ids of the most probable segmentation, score its log-probability and
+    alternatives the ``n - 1`` next best, each as its score and changes to likeliest: at
+    place ``at``, ``drop`` ids give way to others.  With ``n`` 0 these stay empty.  Null and empty
+    texts have no ids.  ``model`` comes from ``share_model``.  Existing columns with these
+    names are replaced.
     """
     encode = F.arrow_udf(_encoder(model, n), ENCODED)
-    return documents.withColumn("_encoded", encode("text")).withColumns({c: F.col(f"_encoded.{c}") for c in ("ids", "score", "restored", "alternatives")}).drop("_encoded")
+    return documents.withColumn("_encoded", encode("text")).withColumns({c: F.col(f"_encoded.{c}") for c in ("ids", "restored", "likeliest", "score", "alternatives")}).drop("_encoded")
 
 
 def decode_ids(documents: DataFrame, model, column: str = "ids") -> DataFrame:

@@ -110,7 +110,7 @@ def encoded_documents(spark: SparkSession, folder: str, model_path: str | None =
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     model = share_model(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), documents)
     encoded = encode_texts(documents, model, n=SEGMENTATIONS)
-    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "score", "alternatives", "restored")
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "likeliest", "score", "alternatives", "restored")
 
 
 def document_fluency(spark: SparkSession, folder: str) -> DataFrame:

@@ -305,10 +305,11 @@ def test_best_other_segmentations_with_counted_pieces(spark):
     for row in encode_texts(docs.where("doc_id < 4"), shared, n=3).collect():
         ways = [list(every(word)) for word in re.findall(r"[ ]*[^ \n]+|\n", " " + row.text)]
         ways = [[[own.piece_to_id("<0x0A>")]] if not some else some for some in ways]
-        want = sorted((likely(sum(text, [])) for text in product(*ways) if sum(text, []) != row.ids), reverse=True)[:2]
-        assert np.isclose(row.score, likely(row.ids)) and np.allclose([a.score for a in row.alternatives], want)
+        want = sorted((likely(sum(text, [])) for text in product(*ways)), reverse=True)[:3]
+        assert np.isclose(row.score, likely(row.likeliest)) and np.allclose([row.score, *(a.score for a in row.alternatives)], want)
+        assert row.ids == own.encode(row.text)
         for other in row.alternatives:
-            ids = list(row.ids)
+            ids = list(row.likeliest)
             for change in reversed(other.changes):
                 ids[change["at"] : change["at"] + change["drop"]] = change.ids
             assert np.isclose(likely(ids), other.score) and model.decode(np.array(ids)) == row.text
