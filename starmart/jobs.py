@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.operators.ordering import dense_index
 from starmart.operators.rows import drop_rows_by_id as drop_listed_rows
 from starmart.operators.rows import patch_cells as patch_listed_cells
-from starmart.plans import audits, baskets, business, customers, deliveries, forecast, keys, places, plausibility, recommend, sales, warehouse
+from starmart.plans import audits, baskets, business, cube, customers, deliveries, forecast, keys, places, plausibility, recommend, sales, warehouse
 from starmart.plans.cleaning import clean_products
 from starmart.plans.star import RawStar
 from starmart.session import new_run_id, warehouse_root
@@ -204,6 +204,11 @@ def category_levels(spark: SparkSession, folder: str) -> DataFrame:
     return audits.category_levels(_star(spark, folder))
 
 
+def suggest_category_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt values of the raw categorical columns with the likely right ones."""
+    return audits.suggest_category_repairs(_star(spark, folder))
+
+
 def previous_sale_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale with the previous sale moment overall and the gap."""
     return audits.previous_sale_gaps(_star(spark, folder).sale_times)
@@ -362,6 +367,12 @@ def wide_sales_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, root, "wide_sales", publish_tables({"wide_sales": sales.wide_sales_table(_star(spark, folder))}, root))
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish sales totals at every level of year, store country, store type and category."""
+    root = warehouse_root(spark)
+    return read_table(spark, root, "sales_cube", publish_tables({"sales_cube": cube.sales_cube(_star(spark, folder))}, root))
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct paying customers per month."""
     return sales.approx_distinct_customers_by_month(_star(spark, folder))
@@ -387,6 +398,11 @@ def implausible_sales(spark: SparkSession, folder: str) -> DataFrame:
     return plausibility.implausible_sales(spark, _star(spark, folder), warehouse_root(spark))
 
 
+def impossible_card_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards used at two stores too far apart for the time between."""
+    return plausibility.impossible_card_journeys(_star(spark, folder))
+
+
 # Customers and stores --------------------------------------------------------
 
 def standardise_phone_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,6 +435,16 @@ def nearest_stores(spark: SparkSession, folder: str) -> DataFrame:
     return places.nearest_stores(_star(spark, folder))
 
 
+def new_store_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of the stores around each new store, the year before and the year after it opened."""
+    return places.new_store_impact(_star(spark, folder))
+
+
+def predict_customer_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's purchases in the latest year, predicted from the years before."""
+    return customers.predict_customer_purchases(_star(spark, folder))
+
+
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue forecast for the next three months per store type."""
     return forecast.monthly_revenue_forecast(_star(spark, folder))

@@ -105,6 +105,25 @@ def previous_in_order(
     )
 
 
+def previous_of_key(df: DataFrame, key: str, order: list[str], previous: str = "previous", partitions: int | None = None) -> DataFrame:
+    """Add ``previous``: the ``order`` columns of the row just before among those of the same ``key``.
+
+    It is a struct, null for a key's first row; a null key counts as a value.  ``order`` must be total within a key and hold no
+    nulls.  Rows are range partitioned on key and order together, so a key with very many
+    rows spreads over several partitions.
+    """
+    checkpoint_dir(df.sparkSession)
+    columns = [c(name) for name in (key, *order)]
+    ranged = df.repartitionByRange(_partition_count(df, partitions), *columns).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    # The last row of each partition precedes the first one of the next that has any.
+    last = ranged.groupBy(_PART).agg(F.max(F.struct(*columns)).alias("_last"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    boundaries = last.select(_PART, F.max("_last").over(before).alias("_boundary"))
+    inside = F.lag(F.struct(*order)).over(Window.partitionBy(_PART, key).orderBy(*order))
+    across = F.when(c("_boundary")[key].eqNullSafe(c(key)), F.struct(*[c("_boundary")[name].alias(name) for name in order]))
+    return ranged.withColumn(previous, inside).join(F.broadcast(boundaries), _PART).withColumn(previous, F.coalesce(previous, across)).drop(_PART, "_boundary")
+
+
 def values_at_ranks(df: DataFrame, value: str, ranks: list[int], partitions: int | None = None) -> list:
     """The values at the given ranks (1 = smallest) among the non-null ones, exactly.
 

@@ -3,7 +3,7 @@ dates, weight notations, rejected rows and column profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import parse_date, weight_notation
@@ -13,6 +13,7 @@ from starmart.plans.business import epoch_seconds
 from starmart.plans.cleaning import SALE_TIME_COLUMNS, clean_sale_time_rows
 from starmart.plans.star import CLEANERS, RawStar
 from starmart.schemas import RAW_SCHEMAS
+from starmart.session import checkpoint_dir
 
 c = F.col
 
@@ -168,3 +169,52 @@ CATEGORICAL_COLUMNS = {
 def category_levels(star: RawStar) -> DataFrame:
     """Levels of each categorical column of the clean star with row counts."""
     return union_all([column_levels(star.table(t), t, cols) for t, cols in CATEGORICAL_COLUMNS.items()])
+
+
+#: Raw columns whose values come from short lists.
+LISTED_COLUMNS = {
+    "legacy_users": ["country", "country_code"],
+    "card_details": ["card_provider"],
+    "store_details": ["continent", "store_type", "country_code"],
+    "products": ["category", "removed"],
+    "date_details": ["time_period"],
+}
+#: A misspelling differs from the right value in so many characters at most, and is so many times rarer at least.
+MAX_EDITS, RARER = 2, 10
+
+
+def _pieces(value: Column, length: Column, shifts: range) -> Column:
+    """Parts of ``value`` that a text of ``length`` characters shares with it unless more than ``MAX_EDITS`` edits lie between.
+
+    A text is cut into one piece more than there may be edits, so one piece at least stays whole.
+    In the other text it stands up to ``MAX_EDITS`` places further left or right.
+    """
+    count = F.least(length, F.lit(MAX_EDITS + 1))
+    start = lambda k: F.floor(length * k / count).cast("int")
+    cut = lambda k: F.transform(
+        F.filter(F.array(*map(F.lit, shifts)), lambda by: start(k) + by >= 0),
+        lambda by: F.struct(length.alias("length"), k.alias("piece"), F.substring(value, start(k) + by + 1, start(k + 1) - start(k)).alias("part")),
+    )
+    return F.flatten(F.transform(F.sequence(F.lit(0), count - 1), cut))
+
+
+def suggest_category_repairs(star: RawStar) -> DataFrame:
+    """A correction for every value of a listed column that looks like a misspelling of a much more frequent one.
+
+    Values are compared only if they share a piece in nearly the same place, so junk that is
+    different in every row costs no comparison with every other value.
+    """
+    levels = union_all([column_levels(star.raw(table), table, columns) for table, columns in LISTED_COLUMNS.items()])
+    checkpoint_dir(levels.sparkSession)
+    levels = levels.where("length(value) > 1").checkpoint()
+    column = ["table_name", "column_name"]
+    right = levels.where(c("rows") >= RARER).select(*column, c("value").alias("suggestion"), c("rows").alias("frequency"))
+    right = right.select("*", F.explode(_pieces(c("suggestion"), F.length("suggestion"), range(1))).alias("shared"))
+    lengths = F.sequence(F.greatest(F.length("value") - MAX_EDITS, F.lit(2)), F.length("value") + MAX_EDITS)
+    shifts = range(-MAX_EDITS, MAX_EDITS + 1)
+    probes = levels.select("*", F.explode(F.array_distinct(F.flatten(F.transform(lengths, lambda length: _pieces(c("value"), length, shifts))))).alias("shared"))
+    pairs = probes.join(right, [*column, "shared"]).where(c("frequency") >= RARER * c("rows"))
+    distance = F.levenshtein("value", "suggestion", MAX_EDITS)
+    likely = pairs.withColumn("distance", distance).where((c("distance") > 0) & (c("distance") < F.least(F.length("value"), F.length("suggestion"))))
+    best = likely.groupBy(*column, "value", "rows").agg(F.min(F.struct("distance", (-c("frequency")).alias("order"), "suggestion")).alias("best"))
+    return best.select(*column, "value", "rows", "best.suggestion", "best.distance")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,3 +90,38 @@ def score_customers(star: Star) -> DataFrame:
         passed = [F.when(c(value) > F.lit(limit), 1).otherwise(0) for limit in values_at_ranks(customers, value, ranks)]
         scores.append(sum(passed, F.lit(1)).cast("int").alias(name))
     return customers.select("*", *scores)
+
+
+#: What is known of a customer before a year: purchases one, two and three years earlier, and in all years together.
+HISTORY = ["last_year", "second_year", "third_year", "past_purchases"]
+
+
+def _history(yearly: DataFrame, year: int) -> DataFrame:
+    """Customers with a purchase before ``year``: their purchases up to then, and those in it (``actual_purchases``)."""
+    within = lambda condition: F.coalesce(F.sum(F.when(condition, c("purchases"))), F.lit(0))
+    recent = [within(c("year") == year - k).alias(name) for k, name in enumerate(HISTORY[:3], 1)]
+    known = yearly.where(c("year") <= year).groupBy("user_uuid").agg(
+        *recent, within(c("year") < year).alias("past_purchases"), within(c("year") == year).alias("actual_purchases")
+    )
+    return known.where("past_purchases > 0")
+
+
+def predict_customer_purchases(star: Star) -> DataFrame:
+    """How many purchases each known customer makes in the latest year, predicted from the years before.
+
+    A linear model learns from the year before the latest how purchases follow from earlier
+    ones.  If no earlier customers are on record to learn from, a customer is expected to buy as often as in
+    the year before.
+    """
+    checkpoint_dir(star.orders.sparkSession)
+    bought = star.orders.where("user_uuid is not null").select("user_uuid", "date_uuid").distinct()
+    years = star.sale_times.select("date_uuid", c("year").cast("int").alias("year")).distinct()
+    yearly = bought.join(years, "date_uuid").groupBy("user_uuid", "year").agg(F.count(F.lit(1)).alias("purchases")).checkpoint()
+    latest = yearly.agg(F.max("year")).first()[0] or 0
+    vectors = VectorAssembler(inputCols=HISTORY, outputCol="features")
+    known, training = vectors.transform(_history(yearly, latest)), vectors.transform(_history(yearly, latest - 1))
+    if training.isEmpty():
+        predicted = known.withColumn("prediction", c("last_year").cast("double"))
+    else:
+        predicted = LinearRegression(labelCol="actual_purchases", regParam=0.01).fit(training).transform(known)
+    return predicted.select("user_uuid", "past_purchases", "actual_purchases", F.greatest("prediction", F.lit(0.0)).alias("expected_purchases"))

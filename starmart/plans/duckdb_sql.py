@@ -685,8 +685,50 @@ links AS (SELECT DISTINCT a.user_uuid AS a, b.user_uuid AS b FROM traits a JOIN
 reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
 SELECT a AS user_uuid, min(b) AS person_id, count(*) AS user_ids FROM reached GROUP BY a HAVING count(*) > 1"""
 
+SALES_CUBE_SQL = f"""WITH {_DIMENSIONS}, lines AS (
+  SELECT d.year, s.country_code, s.store_type, p.category, f.user_uuid, coalesce(f.product_quantity, 0) AS quantity, p.product_price
+  FROM {_LINES} JOIN dim_store_details s USING (store_code) JOIN dim_date_times d USING (date_uuid))
+SELECT concat_ws(',', CASE WHEN grouping(year) = 0 THEN 'year' END, CASE WHEN grouping(country_code) = 0 THEN 'country_code' END,
+                 CASE WHEN grouping(store_type) = 0 THEN 'store_type' END, CASE WHEN grouping(category) = 0 THEN 'category' END) AS level,
+       year, country_code, store_type, category, count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(round(sum(product_price * quantity), 2) AS DECIMAL(38,2)) AS total_sales, count(DISTINCT user_uuid) AS customers
+FROM lines GROUP BY CUBE (year, country_code, store_type, category) HAVING count(*) > 0"""
+
+_ARC = "pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2) + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2)"
+
+NEW_STORE_IMPACT_SQL = f"""WITH {_DIMENSIONS},
+stores AS (SELECT DISTINCT store_code, opening_date, latitude, longitude FROM dim_store_details
+           WHERE store_code IS NOT NULL AND opening_date IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+recorded AS (SELECT min({_SALE_DATE}) AS first_day, max({_SALE_DATE}) AS last_day FROM dim_date_times d),
+pairs AS (SELECT DISTINCT a.*, b.store_code AS neighbour FROM stores a JOIN stores b
+          ON a.store_code <> b.store_code AND b.opening_date <= a.opening_date - INTERVAL 1 YEAR AND 2 * 6371 * asin(sqrt({_ARC.format(a='a', b='b')})) <= 50, recorded
+          WHERE a.opening_date - INTERVAL 1 YEAR >= first_day AND a.opening_date + INTERVAL 1 YEAR - INTERVAL 1 DAY <= last_day),
+sold AS (SELECT f.store_code AS neighbour, {_SALE_DATE} AS day, p.product_price * coalesce(f.product_quantity, 0) AS sales FROM {_LINES} JOIN dim_date_times d USING (date_uuid))
+SELECT store_code, opening_date, latitude, longitude, count(DISTINCT neighbour) AS neighbours,
+       CAST(coalesce(sum(sales) FILTER (day < opening_date AND day >= opening_date - INTERVAL 1 YEAR), 0) AS DECIMAL(38,2)) AS sales_before,
+       CAST(coalesce(sum(sales) FILTER (day >= opening_date AND day < opening_date + INTERVAL 1 YEAR), 0) AS DECIMAL(38,2)) AS sales_after
+FROM pairs LEFT JOIN sold USING (neighbour) GROUP BY store_code, opening_date, latitude, longitude"""
+
+_LISTED = [
+    ("legacy_users", "country"), ("legacy_users", "country_code"), ("card_details", "card_provider"), ("store_details", "continent"), ("store_details", "store_type"),
+    ("store_details", "country_code"), ("products", "category"), ("products", "removed"), ("date_details", "time_period"),
+]
+
+SUGGEST_CATEGORY_REPAIRS_SQL = "WITH levels AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value, count(*) AS rows FROM {table} WHERE {column} IS NOT NULL GROUP BY {column}"
+    for table, column in _LISTED
+) + """),
+pairs AS (SELECT a.*, b.value AS suggestion, b.rows AS frequency, levenshtein(a.value, b.value) AS distance
+          FROM levels a JOIN levels b ON a.table_name = b.table_name AND a.column_name = b.column_name AND b.rows >= 10 * a.rows)
+SELECT table_name, column_name, value, rows, suggestion, CAST(distance AS INTEGER) AS distance FROM pairs
+WHERE distance <= 2 AND distance < least(length(value), length(suggestion))
+QUALIFY row_number() OVER (PARTITION BY table_name, column_name, value ORDER BY distance, frequency DESC, suggestion) = 1"""
+
 DUCKDB_SQL.update(
     {
+        "sales_cube": SALES_CUBE_SQL,
+        "new_store_impact": NEW_STORE_IMPACT_SQL,
+        "suggest_category_repairs": SUGGEST_CATEGORY_REPAIRS_SQL,
         "standardise_phone_numbers": STANDARDISE_PHONE_NUMBERS_SQL,
         "customer_retention": CUSTOMER_RETENTION_SQL,
         "score_customers": SCORE_CUSTOMERS_SQL,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.places import EARTH_RADIUS_KM, great_circle_km, is_on_globe, on_sphere
+from starmart.plans.measures import money, sale_date
 from starmart.plans.star import Star
 from starmart.session import checkpoint_dir
 
@@ -29,6 +30,12 @@ def _cell(size: float) -> list:
     return [F.floor(c(axis) / size).alias(f"cell_{axis}") for axis in "xyz"]
 
 
+def _around(places: DataFrame, size: float) -> DataFrame:
+    """Each place once for its own cell and once for every neighbouring one."""
+    steps = F.explode(F.array(*[F.struct(*[F.lit(step).alias(axis) for axis, step in zip("xyz", move)]) for move in product((-1, 0, 1), repeat=3)]))
+    return places.select("*", *_cell(size), steps.alias("step")).select(*places.columns, *[(c(f"cell_{axis}") + c(f"step.{axis}")).alias(f"cell_{axis}") for axis in "xyz"])
+
+
 def _starting_size(places: DataFrame) -> float:
     """The largest cell size, 2 halved some times, at which few places share a cell."""
     sizes = [2 / 2**k for k in range(MAX_HALVINGS)]
@@ -59,10 +66,9 @@ def nearest_stores(star: Star) -> DataFrame:
     alone = placed.where("second is null").select("store_code", "latitude", "longitude", "x", "y", "z")
 
     size = _starting_size(places)
-    steps = F.explode(F.array(*[F.struct(*[F.lit(step).alias(axis) for axis, step in zip("xyz", move)]) for move in product((-1, 0, 1), repeat=3)]))
     key = ["store_code", "latitude", "longitude"]
     while True:
-        around = alone.select("*", *_cell(size), steps.alias("step")).select(*alone.columns, *[(c(f"cell_{axis}") + c(f"step.{axis}")).alias(f"cell_{axis}") for axis in "xyz"])
+        around = _around(alone, size)
         near = places.select(*_cell(size), c("latitude").alias("to_latitude"), c("longitude").alias("to_longitude"), "first", "second")
         pairs = around.join(near, [f"cell_{axis}" for axis in "xyz"]).withColumn("code", other).where("code is not null")
         distance = great_circle_km(c("latitude"), c("longitude"), c("to_latitude"), c("to_longitude"))
@@ -78,3 +84,42 @@ def nearest_stores(star: Star) -> DataFrame:
         size *= 4
     found.append(alone.select(*key, F.lit(None).cast("string").alias("nearest_store_code"), F.lit(None).cast("double").alias("distance_km")))
     return reduce(DataFrame.unionByName, found)
+
+
+#: Stores this near are neighbours.
+NEIGHBOUR_KM = 50
+
+
+def new_store_impact(star: Star) -> DataFrame:
+    """For every store opening, the revenue of neighbouring stores in the year before and the year after.
+
+    Neighbours are other store codes within ``NEIGHBOUR_KM`` that were open all of the year
+    before.  Stores without neighbours, or whose two years reach beyond the recorded sales, are left out.
+    """
+    x, y, z = on_sphere(c("latitude"), c("longitude"))
+    stores = star.stores.where(c("store_code").isNotNull() & c("opening_date").isNotNull() & is_on_globe(c("latitude"), c("longitude")))
+    stores = stores.select("store_code", "opening_date", "latitude", "longitude").distinct()
+    recorded = star.sale_times.agg(F.min(sale_date()).alias("first_day"), F.max(sale_date()).alias("last_day"))
+    opened = stores.withColumns({"from_day": F.add_months("opening_date", -12), "to_day": F.date_sub(F.add_months("opening_date", 12), 1)})
+    opened = opened.join(F.broadcast(recorded), (c("from_day") >= c("first_day")) & (c("to_day") <= c("last_day"))).drop("first_day", "last_day")
+
+    # Places within reach of each other lie in the same cell or in neighbouring ones.
+    size = 2 * math.sin(NEIGHBOUR_KM / EARTH_RADIUS_KM / 2) * 1.000001
+    place = {"x": x, "y": y, "z": z}
+    others = stores.withColumns(place).select(
+        *_cell(size), c("store_code").alias("neighbour"), c("opening_date").alias("neighbour_opened"), c("latitude").alias("to_latitude"), c("longitude").alias("to_longitude")
+    )
+    near = great_circle_km(c("latitude"), c("longitude"), c("to_latitude"), c("to_longitude")) <= NEIGHBOUR_KM
+    pairs = _around(opened.withColumns(place), size).join(others, [f"cell_{axis}" for axis in "xyz"])
+    pairs = pairs.where((c("neighbour") != c("store_code")) & (c("neighbour_opened") <= c("from_day")) & near).select(*opened.columns, "neighbour").distinct()
+
+    line = c("product_price") * F.coalesce("product_quantity", F.lit(0).cast("smallint"))
+    sold = star.orders.join(star.products.select("product_code", "product_price"), "product_code").groupBy("store_code", "date_uuid").agg(F.sum(line).alias("sales"))
+    daily = sold.join(star.sale_times.select("date_uuid", sale_date().alias("day")), "date_uuid").groupBy(c("store_code").alias("neighbour"), "day").agg(F.sum("sales").alias("sales"))
+    dated = pairs.join(daily, "neighbour").where(c("day").between(c("from_day"), c("to_day")))
+    key = ["store_code", "opening_date", "latitude", "longitude"]
+    before, after = (F.sum(F.when(when, c("sales"))) for when in (c("day") < c("opening_date"), c("day") >= c("opening_date")))
+    # Neighbours and sales are grouped together, so stores whose neighbours sold nothing stay.
+    both = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("neighbours")).unionByName(dated.groupBy(key).agg(before.alias("before"), after.alias("after")), allowMissingColumns=True)
+    total = lambda name: money(F.coalesce(F.sum(name), F.lit(0)))
+    return both.groupBy(key).agg(F.sum("neighbours").alias("neighbours"), total("before").alias("sales_before"), total("after").alias("sales_after"))

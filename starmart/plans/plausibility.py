@@ -1,10 +1,13 @@
-"""Sales whose date contradicts another source."""
+"""Sales that contradict another source or each other."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import sale_moment
+from starmart.functions.places import great_circle_km, is_on_globe
+from starmart.operators.ordering import previous_of_key
 from starmart.plans.measures import sale_date
 from starmart.plans.star import Star
 from starmart.sources.versions import publish_tables
@@ -12,6 +15,33 @@ from starmart.sources.versions import publish_tables
 c = F.col
 
 
+#: No card travels faster between two stores.
+MAX_KM_PER_HOUR = 1000
+
+
+def impossible_card_journeys(star: Star) -> DataFrame:
+    """Uses of a payment card too soon after its use at a store far away.
+
+    One row per stop that the card could reach from the one before only at more than
+    ``MAX_KM_PER_HOUR``; at equal moments, at any other place.
+    """
+    moment = sale_moment(c("year"), c("month"), c("day"), c("timestamp"))
+    stores = star.stores.where(is_on_globe(c("latitude"), c("longitude"))).select("store_code", "latitude", "longitude").distinct()
+    used = star.orders.where("card_number is not null").select("card_number", "date_uuid", "store_code").distinct()
+    stops = (
+        used.join(stores, "store_code").join(star.sale_times.select("date_uuid", moment.alias("sale_moment")), "date_uuid")
+        .select("card_number", "sale_moment", "store_code", "latitude", "longitude").distinct()
+    )
+    found = previous_of_key(stops, "card_number", ["sale_moment", "store_code", "latitude", "longitude"])
+    before = c("previous")
+    distance = great_circle_km(before["latitude"], before["longitude"], c("latitude"), c("longitude"))
+    hours = F.timestamp_diff("SECOND", before["sale_moment"], c("sale_moment")) / 3600
+    moved = (before["latitude"] != c("latitude")) | (before["longitude"] != c("longitude"))
+    return found.withColumns({"distance_km": distance, "hours": hours}).where(moved & ((c("hours") == 0) | (c("distance_km") > MAX_KM_PER_HOUR * c("hours")))).select(
+        *stops.columns, before["sale_moment"].alias("previous_moment"), before["store_code"].alias("previous_store_code"), "distance_km"
+    )
+
+
 def last_day_of_expiry(expiry: Column) -> Column:
     """The last day of a month given as MM/YY; null for any other text."""
     month, year = F.substring(expiry, 1, 2).try_cast("int"), F.substring(expiry, 4, 2).try_cast("int")
