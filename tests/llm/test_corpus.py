@@ -196,6 +196,34 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert kd_shards(describe_documents(docs.limit(0)), shards=3).count() == 0
 
 
+def shard_bytes(spark, texts, **size):
+    """The bytes of each shard and the shards that hold each text, for documents of one language and source."""
+    docs = spark.createDataFrame([(k, text, "en", "web") for k, text in enumerate(texts)], "doc_id bigint, text string, lang string, source string")
+    weight, places = Counter(), defaultdict(set)
+    for row in kd_shards(describe_documents(docs), **size).collect():
+        weight[row.shard] += row["size"]
+        places[texts[row.doc_id]].add(row.shard)
+    return weight, places
+
+
+def test_heavy_groups_of_copies_stay_whole(spark):
+    texts = [f"{k:03}" + "x" * 96 for k in range(300) for _ in range(8)]  # each group is 2.7% of a shard
+    weight, places = shard_bytes(spark, texts, shards=8)
+    assert len(weight) == 8 and max(map(len, places.values())) == 1
+    assert max(weight.values()) < 1.1 * min(weight.values())
+    # One text in half of all rows is divided, the others are not.
+    weight, places = shard_bytes(spark, texts + ["y" * 99] * 2400, shards=8)
+    assert len(weight) == 8 and max(weight.values()) < 1.15 * min(weight.values())
+    assert sum(len(found) > 1 for found in places.values()) == 1
+
+
+def test_many_shards_of_a_given_size(spark):
+    weight, places = shard_bytes(spark, [prose(k, 20) for k in range(6000)], target_bytes=6000)
+    total = sum(weight.values())
+    assert sorted(weight) == list(range(-(-total // 6000))) and len(weight) > 50
+    assert max(weight.values()) < 1.3 * total / len(weight) and max(map(len, places.values())) == 1
+
+
 def test_url_rules_and_templates(spark):
     urls = [None, "nothing", "http://A.org", "https://x.org/a?b", "http://shop.net/bad/1", "ftp://com/x://y"]
     urls += [f"http://shop.net/{'bad' if k % 2 else 'good'}/{k}" for k in range(200)]
