@@ -30,12 +30,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.executors import map_batches, ship_package
+from starmart.llm.executors import map_batches, release_memory, ship_package
 
 SPACE = "▁"  # stands for a space in the model's pieces
 #: Longer words are solved one by one.
 LONG_WORD = 64
-_BYTES_AT_ONCE = 1 << 22
+#: Bytes of text whose words are solved together: more takes less time, fewer less memory.
+BYTES_AT_ONCE = 1 << 22
 _CHARACTERS_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 18
 _TEXTS_AT_ONCE = 1000
@@ -362,11 +363,13 @@ def _encode(model: PieceModel, texts: pa.Array, n: int) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def _encoder(shared, n: int) -> Callable[[pa.Array], pa.Array]:
+def _encoder(shared, n: int, bytes_at_once: int = BYTES_AT_ONCE) -> Callable[[pa.Array], pa.Array]:
     def encode(texts: pa.Array) -> pa.Array:
         upto = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = [0, *(np.flatnonzero(np.diff(upto // _BYTES_AT_ONCE)) + 1).tolist(), len(texts)]
-        return pa.concat_arrays([_encode(shared.value, texts[start:end], n) for start, end in zip(cuts, cuts[1:])])
+        cuts = [0, *(np.flatnonzero(np.diff(upto // bytes_at_once)) + 1).tolist(), len(texts)]
+        encoded = pa.concat_arrays([_encode(shared.value, texts[start:end], n) for start, end in zip(cuts, cuts[1:])])
+        release_memory()
+        return encoded
 
     return encode
 
@@ -408,7 +411,7 @@ def share_model(spark: SparkSession, path: str, corpus: DataFrame | None = None)
     return spark.sparkContext.broadcast(PieceModel(data, counts))
 
 
-def encode_texts(documents: DataFrame, model, n: int = 0) -> DataFrame:
+def encode_texts(documents: DataFrame, model, n: int = 0, bytes_at_once: int = BYTES_AT_ONCE) -> DataFrame:
     """Add ids, restored, likeliest, score and alternatives to every row of ``documents``.
 
     ids are the model's own for ``text``; restored tells whether decoding them gives the text
@@ -416,9 +419,9 @@ def encode_texts(documents: DataFrame, model, n: int = 0) -> DataFrame:
     alternatives the ``n - 1`` next best, each as its score and changes to likeliest: at
     place ``at``, ``drop`` ids give way to others.  With ``n`` 0 these stay empty.  Null and empty
     texts have no ids.  ``model`` comes from ``share_model``.  Existing columns with these
-    names are replaced.
+    names are replaced.  ``bytes_at_once`` changes time and memory only.
     """
-    encode = F.arrow_udf(_encoder(model, n), ENCODED)
+    encode = F.arrow_udf(_encoder(model, n, bytes_at_once), ENCODED)
     return documents.withColumn("_encoded", encode("text")).withColumns({c: F.col(f"_encoded.{c}") for c in ("ids", "restored", "likeliest", "score", "alternatives")}).drop("_encoded")
 
 

@@ -16,7 +16,7 @@ WHITE_SPACE = bytes([32, *range(9, 14)])
 #: Every ASCII byte but digits and letters.
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 
-_BLOCK = 1 << 20  # bytes hashed at once, which bounds the memory for one text
+_BLOCK = 1 << 17  # bytes hashed at once, which bounds the memory for one text
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
