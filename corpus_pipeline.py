@@ -19,6 +19,10 @@ from starmart.llm.staging import staged
 
 #: Similarity of documents of which one is kept, in per cent.
 SIMILARITY = 80
+#: Most probable segmentations found for each text.
+SEGMENTATIONS = 3
+#: Text encoded at once; little, because the memory of earlier stages is still in use.
+BYTES_AT_ONCE = 1 << 19
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +46,14 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts with the SentencePiece model in the folder that TOKENIZER_DIR names."""
-    model = share_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encode_texts(docs, model).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    """Encode the texts with the SentencePiece model in the folder that TOKENIZER_DIR names.
+
+    ids are the model's own; likeliest, score and alternatives hold the most probable
+    segmentations, by how often each piece occurs in these texts.
+    """
+    model = share_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), docs)
+    encoded = encode_texts(docs, model, n=SEGMENTATIONS, bytes_at_once=BYTES_AT_ONCE)
+    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "likeliest", "score", "alternatives", "restored")
 
 
 STAGES = [

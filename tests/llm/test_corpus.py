@@ -17,8 +17,10 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from starmart.llm import near_duplicates
 from starmart.llm.contamination import find_contamination, without_contamination
+from starmart.llm.executors import BATCH_BYTES, ship_package
 from starmart.llm.near_duplicates import connected_components, near_duplicate_groups, without_near_duplicates
 from starmart.llm.perplexity import classify_fluency, kneser_ney
 from starmart.llm.personal_data import EXAMPLES, _read_example, find_personal_data
@@ -408,3 +410,25 @@ def test_learned_spans_on_unseen_lines(spark):
         got = {(k, *span) for k, spans in found.items() for span in spans if span[2] == kind}
         print(kind, "precision", len(want & got), "of", len(got), "recall", len(want & got), "of", len(want))
         assert len(want & got) >= 0.7 * max(len(want), len(got)), (kind, want ^ got)
+
+
+def test_pipeline_tokens_come_with_the_likeliest_segmentations(spark):
+    texts = [prose(k, 30) for k in range(4)] + ODD[:3]
+    docs = documents(spark, texts)
+    found = {row.doc_id: row for row in corpus_pipeline.tokens(spark, docs, "").collect()}
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    own = SentencePieceProcessor(model_file=path)
+    expected = {row.doc_id: row for row in encode_texts(docs, share_model(spark, path, docs), n=3).collect()}
+    assert len(found) == len(texts)
+    for k, row in found.items():
+        assert all(row[name] == expected[k][name] for name in ("ids", "likeliest", "score", "alternatives")) and row.restored
+        assert k > 3 or (row.ids == own.encode(texts[k]) and len(row.alternatives) == 2)
+
+
+def test_batches_for_python_are_bounded_unless_the_session_bounds_them(spark):
+    setting, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    ship_package(session)
+    assert session.conf.get(setting) == BATCH_BYTES
+    session.conf.set(setting, "3m")
+    ship_package(session)
+    assert session.conf.get(setting) == "3m"
