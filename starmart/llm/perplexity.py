@@ -1,18 +1,19 @@
-"""Score documents with an interpolated modified Kneser-Ney model and keep those as fluent as trusted text.
-
-The model predicts characters, not words: UTF-8 bytes fall into ``SYMBOLS`` classes
-(each small letter, capitals, digits, ...), so it has at most ``SYMBOLS ** ORDER``
-cells - ten megabytes - in any corpus and language.  Executors count n-grams over
-all trusted text and add their counts up by n-gram; the smoothed table then goes
-to every executor and scores whole texts.  A document is kept if its perplexity
-does not exceed the usual range of trusted text in its language, as a whole and
-in its least usual passages.
+"""Score documents with interpolated modified Kneser-Ney models and keep those as fluent as trusted text.
+
+One model predicts words from the word before (``word_model``).  Another predicts characters,
+which tells foreign matter and broken text from words that are merely rare: UTF-8 bytes fall
+into ``SYMBOLS`` classes (each small letter, capitals, digits, ...), so it has at most
+``SYMBOLS ** ORDER`` cells - ten megabytes - in any corpus and language.  Executors count n-grams
+over all trusted text and score whole texts.  A document is kept if neither its words nor its
+characters are less usual than those of trusted text in its language, as a whole and in its least
+usual passages.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.executors import map_batches, ship_package
+from starmart.llm.kneser_ney import kneser_ney
 from starmart.llm.quantile_sketches import bucket, merged, quantiles
 from starmart.llm.staging import small_or_plain, staged
+from starmart.llm.word_model import word_perplexities
 
 ORDER = 4
 SYMBOLS = 40
 #: How far each measure, in bits, may exceed its median in the language, in distances from there to the 90th percentile.
-FENCES = {"perplexity": 5.0, "worst": 2.5}
+FENCES = {"perplexity": 5.0, "spelling": 5.0, "worst": 2.5}
 #: ``worst`` averages this share of a text's passages, so that it does not rise with length; a passage has so many n-grams.
 WORST_SHARE, PASSAGE = 0.01, 5
 #: Perplexities lie close together, so their sketches have narrow buckets.
@@ -78,27 +81,6 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """log2 p(last symbol | symbols before) for every n-gram, from a table of counts with one axis per symbol.
-
-    Lower orders count the distinct symbols seen before an n-gram.  Three discounts
-    per order, estimated from the n-grams seen one to four times, pay for the rest.
-    """
-    orders = [counts]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(axis=0))
-    probability = np.full(counts.shape[-1], 1 / counts.shape[-1])
-    for table in reversed(orders):
-        n1, n2, n3, n4 = ((table == k).sum() for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2) if n1 else 0.5
-        discounts = np.clip([0, 1 - 2 * y * n2 / max(n1, 1), 2 - 3 * y * n3 / max(n2, 1), 3 - 4 * y * n4 / max(n3, 1)], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-        taken = discounts[np.minimum(table, 3)]
-        total = table.sum(axis=-1, keepdims=True)
-        known = np.maximum(total, 1)
-        probability = np.where(total > 0, (table - taken) / known + taken.sum(axis=-1, keepdims=True) / known * probability, probability)
-    return np.log2(probability)
-
-
 def train(trusted: DataFrame) -> np.ndarray:
     """The smoothed table, from the ``text`` of all rows."""
     counted = map_batches(trusted.select(F.col("text").cast("binary")), _count, "gram bigint, n bigint")
@@ -127,13 +109,13 @@ def _scorer(shared) -> Callable[[pa.Array], pa.Array]:
             scored = len(data) >= ORDER
             mean.append(2 ** (total / (len(data) - ORDER + 1)) if scored else None)
             worst.append(2 ** float(peaks.mean()) if len(peaks) else mean[-1])
-        return pa.StructArray.from_arrays([pa.array(mean, pa.float64()), pa.array(worst, pa.float64())], ["perplexity", "worst"])
+        return pa.StructArray.from_arrays([pa.array(mean, pa.float64()), pa.array(worst, pa.float64())], ["spelling", "worst"])
 
     return score
 
 
 def _limits(scored: DataFrame, keys: list[str]) -> DataFrame:
-    """For each value of ``keys`` how many texts were trusted and the highest usual value of both measures, in bits."""
+    """For each value of ``keys`` how many texts were trusted and the highest usual value of each measure."""
     counts = [
         staged(scored.groupBy(*keys, bucket(F.log2(name), WIDTH).alias("bucket")).agg(F.count("*").alias("weight")), "perplexity-sketches")
         for name in FENCES
@@ -143,30 +125,34 @@ def _limits(scored: DataFrame, keys: list[str]) -> DataFrame:
         .select(*keys, F.col("total").alias(f"total_{name}"), F.pow(F.lit(2.0), F.col("usual") + fence * (F.col("high") - F.col("usual"))).alias(f"{name}_limit"))
         for counted, (name, fence) in zip(counts, FENCES.items())
     ]
-    return found[0].join(found[1], keys)
+    return reduce(lambda left, right: left.join(right, keys), found)
 
 
 def classify_fluency(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """doc_id, lang, perplexity, worst, their limits and kept for every row of ``documents`` (doc_id, text, lang).
+    """doc_id, lang, perplexity, spelling, worst, their limits and kept for every row of ``documents`` (doc_id, text, lang).
 
     ``trusted_ids`` holds the doc_id of trusted documents; repeated ids count once.
-    worst is the perplexity of the least usual passages, where foreign matter such as
-    abuse stands out of a fluent text.  Texts of fewer than four bytes and null texts
-    have no perplexity and are not kept.  A null language is one of its own;
-    languages with little trusted text take the limits of all.  Without any trusted
-    text every other document is kept.
+    perplexity is that of the words, spelling that of the characters.  worst is the spelling of
+    the least usual passages, where foreign matter such as abuse stands out of a fluent text.
+    Texts without words have no perplexity and those of fewer than four bytes no spelling; neither
+    are kept.  A null language is one of its own; languages with little trusted text take the
+    limits of all.  Without any trusted text every other document is kept.
     """
     ship_package(documents.sparkSession)
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     trusted = staged(trusted_ids.select("doc_id").where("doc_id is not null").distinct(), "trusted-ids")
     training, judging = (staged(trusted.where(part), "trusted-ids") for part in (~held_out, held_out))
-    model = documents.sparkSession.sparkContext.broadcast(train(documents.join(small_or_plain(training), "doc_id", "leftsemi")))
-    score = F.arrow_udf(_scorer(model), "perplexity double, worst double")(F.col("text").cast("binary"))
-    scored = staged(documents.select("doc_id", "lang", score.alias("s"), F.coalesce("lang", F.lit("")).alias("_lang")).select("doc_id", "lang", "_lang", "s.*"), "perplexities")
-    known = scored.where("perplexity is not null").join(small_or_plain(judging), "doc_id", "leftsemi")
+    known_good = documents.join(small_or_plain(training), "doc_id", "leftsemi")
+    model = documents.sparkSession.sparkContext.broadcast(train(known_good))
+    score = F.arrow_udf(_scorer(model), "spelling double, worst double")(F.col("text").cast("binary"))
+    key = F.xxhash64("text").alias("key")
+    spelled = documents.select("doc_id", "lang", key, score.alias("s"), F.coalesce("lang", F.lit("")).alias("_lang")).select("doc_id", "lang", "_lang", "key", "s.*")
+    words = word_perplexities(documents.select(key, "text"), known_good).withColumnRenamed("word_perplexity", "perplexity")
+    scored = staged(spelled.join(words, "key", "left").drop("key"), "perplexities")
+    known = scored.where("perplexity is not null and spelling is not null").join(small_or_plain(judging), "doc_id", "leftsemi")
     own = _limits(known, ["_lang"]).where(F.col("total_perplexity") >= MIN_TRUSTED)
     general = _limits(known.withColumn("all", F.lit(0)), ["all"]).first()
     joined = scored.join(small_or_plain(staged(own, "fluency-limits")), "_lang", "left")
     limits = {f"{name}_limit": F.coalesce(f"{name}_limit", F.lit(general[f"{name}_limit"] if general else float("inf"))) for name in FENCES}
-    kept = (F.col("perplexity") <= F.col("perplexity_limit")) & (F.col("worst") <= F.col("worst_limit"))
-    return joined.withColumns(limits).select("doc_id", "lang", "perplexity", "worst", *limits, F.coalesce(kept, F.lit(False)).alias("kept"))
+    kept = reduce(lambda left, right: left & right, [F.col(name) <= F.col(f"{name}_limit") for name in FENCES])
+    return joined.withColumns(limits).select("doc_id", "lang", *FENCES, *limits, F.coalesce(kept, F.lit(False)).alias("kept"))

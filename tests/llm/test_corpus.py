@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from starmart.llm import near_duplicates
+from starmart.llm import near_duplicates, word_model
 from starmart.llm.contamination import find_contamination, without_contamination
 from starmart.llm.executors import BATCH_BYTES, ship_package
 from starmart.llm.near_duplicates import connected_components, near_duplicate_groups, without_near_duplicates
@@ -32,6 +32,7 @@ from starmart.llm.secrets import find_secrets, without_secrets
 from starmart.llm.shards import describe_documents, kd_shards, number_rows
 from starmart.llm.tool_calls import link_tool_calls
 from starmart.llm.url_filters import filter_urls, judge_templates, path_templates
+from starmart.llm.word_model import word_perplexities
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 #: Columns that clash with names the operators use inside.
@@ -350,6 +351,34 @@ def test_kneser_ney_sums_to_one():
     assert np.allclose((2 ** kneser_ney(counts)).sum(axis=-1), 1)
 
 
+@pytest.mark.parametrize("common", [0, 1000])
+def test_word_perplexities_equal_a_plain_model(spark, monkeypatch, common):
+    monkeypatch.setattr(word_model, "COMMON_PAIRS", common)
+    pick, words = random.Random(3), [f"w{k}" for k in range(12)]
+    texts = [" ".join(pick.choices(words, range(1, 13), k=pick.randrange(1, 30))) for _ in range(60)] + ["new w1 W2, w3", "new w1 W2, w3", "?!", "", None]
+    docs = documents(spark, texts).select("doc_id", "text", F.xxhash64("text").alias("key"))
+    numbers = {word: k for k, word in enumerate(words, 2)}
+    runs = [[0, *(numbers.get(word.strip(",?!").lower(), 1) for word in (text or "").split()), 0] for text in texts]
+    counts = np.zeros((14, 14), int)
+    for run in runs[:40]:
+        np.add.at(counts, (run[:-1], run[1:]), 1)
+    bits = kneser_ney(counts)
+    found = docs.join(word_perplexities(docs, docs.where("doc_id < 40")), "key", "left").collect()
+    assert len(found) == len(texts)
+    for row in found:
+        run = runs[row.doc_id]
+        assert row.word_perplexity is None if row.doc_id >= 62 else np.isclose(row.word_perplexity, 2 ** -bits[run[:-1], run[1:]].mean(), rtol=1e-5)
+
+
+def test_fluency_rejects_words_in_disorder(spark):
+    chain = ["the", "old", "man", "went", "down", "to", "sea", "and", "sang"]
+    ordered = lambda k: " ".join((chain[k % 9 :] + chain[: k % 9]) * 8)
+    shuffled = lambda k: " ".join(random.Random(k).sample(chain * 8, 72))
+    docs = documents(spark, [ordered(k) for k in range(400)] + [shuffled(k) for k in range(5)])
+    found = classify_fluency(docs, docs.where("doc_id < 400").select("doc_id")).where("doc_id >= 400").collect()
+    assert len(found) == 5 and all(row.perplexity > row.perplexity_limit and not row.kept for row in found)
+
+
 def test_fluency_rejects_foreign_text(spark):
     train, held_out = [prose(k) for k in range(60)], [prose(k) for k in range(100, 130)]
     noise = ["".join(random.Random(k).choice("#@$%!?|<>=") for _ in range(300)) for k in range(10)]
