@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.matches import best_matches
 from starmart.operators.ordering import dense_index
 from starmart.plans.star import Star
 from starmart.session import checkpoint_dir
@@ -39,24 +38,20 @@ def recommend_products(star: Star, wanted: int = 10) -> DataFrame:
         return buyers.select("user_uuid", F.lit(1).alias("rank"), F.lit(None).cast("string").alias("product_code"), F.lit(None).cast("float").alias("score")).limit(0)
 
     # The factorisation wants whole numbers as names.
-    users = dense_index(bought.groupBy("user_uuid").agg(F.count(F.lit(1)).alias("held")), [c("user_uuid")], "user").withColumn("user", c("user").cast("int")).checkpoint()
+    users = dense_index(bought.groupBy("user_uuid").agg(F.collect_list("product_code").alias("known")), [c("user_uuid")], "user").withColumn("user", c("user").cast("int")).checkpoint()
     items = dense_index(bought.select("product_code").distinct(), [c("product_code")], "item").withColumn("item", c("item").cast("int")).checkpoint()
-    known = bought.join(users, "user_uuid").join(items, "product_code").select("user", "item", "purchases").checkpoint()
+    known = bought.join(users.select("user_uuid", "user"), "user_uuid").join(items, "product_code").select("user", "item", "purchases").checkpoint()
     model = ALS(
         rank=FACTORS, maxIter=ROUNDS, regParam=SHRINKAGE, alpha=PURCHASE_WEIGHT, implicitPrefs=True, seed=1,
         userCol="user", itemCol="item", ratingCol="purchases",
     ).fit(known)
 
-    # Customers who hold many products need longer lists, from which those products then leave.
-    suggested, held, most = [], 0, users.agg(F.max("held")).first()[0]
-    while held < most:
-        upto = max(2 * held, wanted)
-        group = users.where((c("held") > held) & (c("held") <= upto)).select("user")
-        suggested.append(model.recommendForUserSubset(group, wanted + upto))
-        held = upto
-    lists = reduce(DataFrame.unionByName, suggested).select("user", F.inline("recommendations"))
-    new = lists.join(known, ["user", "item"], "left_anti").withColumn("rank", F.row_number().over(Window.partitionBy("user").orderBy(F.desc("rating"), "item")))
-    personal = new.where(c("rank") <= wanted).join(users, "user").join(items, "item").select("user_uuid", "rank", "product_code", c("rating").alias("score"))
+    tastes = model.userFactors.join(users, c("id") == c("user")).select(c("user_uuid").alias("seeker"), c("features").alias("vector"), "known")
+    traits = model.itemFactors.join(items, c("id") == c("item")).select(c("product_code").alias("offer"), c("features").alias("vector"))
+    personal = (
+        best_matches(tastes, traits, wanted).select(c("seeker").alias("user_uuid"), F.posexplode("matches").alias("at", "m"))
+        .select("user_uuid", (c("at") + 1).alias("rank"), c("m.offer").alias("product_code"), (-c("m.order")).alias("score"))
+    )
 
     listed = best.agg(F.array_sort(F.collect_list(F.struct((-c("buyers")).alias("order"), "product_code"))).alias("best"))
     others = buyers.join(users, "user_uuid", "left_anti").join(F.broadcast(listed)).select("user_uuid", F.posexplode("best").alias("at", "b"))
