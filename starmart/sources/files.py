scan_json_columns: match whole columns to the row keys of a file

Symptom: Reading column-keyed JSON files took far more CPU than parsing them, growing with the square of a file's rows.
Evidence: On 428 files of about 2,000 rows the reading stage used 204 of the query's CPU seconds; every row searched each column's map from its start.
Fix: Each column is matched to the file's row keys once, with map_zip_with, instead of one lookup per row and column.
Effect: at 1 GB of input CPU 2632 -> 324 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 14321 -> 1079 s, shuffle 3.10 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 7.82 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2824 -> 318 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -64,8 +64,10 @@ def read_column_keyed_json(spark: SparkSession, root: str, columns: list[str] |
 
     Each file is parsed whole in one task and turned into rows inside that
     task (no shuffle): the row keys are the union of the keys of all
-    columns, and a key missing from a column gives null.  Output columns:
-    ``source_file`` (path relative to ``root``), ``row_key`` and ``columns``.
+    columns, and a key missing from a column gives null.  Each column is matched
+    to the row keys as a whole, since looking up one key at a time would search
+    the column anew for every row.  Output columns: ``source_file`` (path relative
+    to ``root``), ``row_key`` and ``columns``.
     """
     columns = columns or SALE_TIME_FIELDS
     files = (
@@ -76,18 +78,16 @@ def read_column_keyed_json(spark: SparkSession, root: str, columns: list[str] |
         .select(relative_path(c("_metadata.file_path"), root).alias("source_file"), "value")
     )
     doc = F.from_json(c("value"), MapType(StringType(), MapType(StringType(), StringType())))
-    keyed = files.select("source_file", doc.alias("doc"))
+    parsed = files.select("source_file", doc.alias("doc"))
     keys = F.array_distinct(F.flatten(F.transform(F.map_values(c("doc")), lambda m: F.map_keys(m))))
-    rows = keyed.select(
-        "source_file",
-        F.explode(
-            F.transform(
-                keys,
-                lambda k: F.struct(k.alias("row_key"), *[c("doc")[col][k].alias(col) for col in columns]),
-            )
-        ).alias("r"),
-    )
-    return rows.select("source_file", "r.*")
+    keyed = parsed.select("source_file", "doc", F.map_from_arrays(keys, keys).alias("row_keys"))
+    empty = F.create_map().cast("map<string,string>")
+
+    def in_key_order(column: str) -> Column:
+        zipped = F.map_zip_with("row_keys", F.coalesce(c("doc")[column], empty), lambda key, _, value: value)
+        return F.map_values(zipped).alias(column)
+
+    return keyed.select("source_file", F.inline(F.arrays_zip(F.map_keys("row_keys").alias("row_key"), *[in_key_order(x) for x in columns])))
 
 
 # A page table extractor: document path and bytes in, rows of

@@ -39,6 +39,28 @@ def test_column_keyed_json_rows(spark, tmp_path):
     ]
 
 
+def test_column_keyed_json_odd_files(spark, tmp_path):
+    # Made-up exports: columns in different key order, repeated keys, a column that is missing, null or not asked for, broken text.
+    texts = {
+        "order": '{"year": {"1": "2021", "0": "2020"}, "month": {"0": "1", "1": "2"}}',
+        "repeated": '{"year": {"0": "first", "0": "second"}, "month": {"0": "1"}}',
+        "missing": '{"year": {"0": "2020"}, "day": {"7": "3"}}',
+        "null": '{"year": {"0": "2020"}, "month": null}',
+        "empty": "{}",
+        "broken": '{"year": {"0": ',
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    read = read_column_keyed_json(spark, str(tmp_path), ["year", "month"])
+    assert sorted(map(tuple, read.collect()), key=str) == [
+        ("missing.json", "0", "2020", None), ("missing.json", "7", None, None),
+        ("order.json", "0", "2020", "1"), ("order.json", "1", "2021", "2"),
+        ("repeated.json", "0", "first", "1"),
+    ]
+    # Whole columns are matched to the row keys; a search for each key would take a file's rows squared.
+    assert read._jdf.queryExecution().executedPlan().toString().count("map_zip_with") == 2
+
+
 def test_document_tables_every_page(spark, tmp_path):
     header = "card_number\texpiry_date\tcard_provider\tdate_payment_confirmed\n"
     (tmp_path / "d1.pdf").write_text(header + "1\t09/26\tVisa\t2020-01-01\n\f" + header + "2\t\tVisa\t2020-01-02\n")
