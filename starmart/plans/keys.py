enforce_star_keys: clean each source once and broadcast short lists of broken keys

Symptom: Enforcing the star's keys read and cleaned each source again for every pass, and shuffled whole tables to join them with short lists of keys.
Evidence: On 0.09 GB three of the four heaviest stages read, cleaned and de-duplicated the same sale times; checkpointed key lists carry no size, so sale times and order lines were shuffled for joins with a few hundred or thousand keys.
Fix: The cleaned tables are written once, unpublished, and later passes read only the columns they need. Key lists are written as tables too, so Spark broadcasts them only while they are small.
Effect: at 1 GB of input CPU 1537 -> 832 s, shuffle 7.45 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 6.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6494 -> 3639 s, shuffle 48.85 -> 20.02 GB, spill 0.00 -> 0.00 GB, read 28.74 -> 39.67 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1481 -> 944 s, shuffle 9.23 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 6.23 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -13,8 +13,7 @@ from starmart.operators.quality import missing_references_across
 from starmart.plans.star import CLEANERS, PublishedStar, Star
 from starmart.plans.warehouse import PRIMARY_KEYS, conform_star, count_rows
 from starmart.schemas import FOREIGN_KEYS
-from starmart.session import checkpoint_dir
-from starmart.sources.versions import Version, publish_written, write_tables
+from starmart.sources.versions import Version, publish_written, read_table, write_tables
 
 c = F.col
 BROKEN = "broken_constraints"
@@ -24,34 +23,48 @@ class ConstraintsBroken(RuntimeError):
     """Written tables still break a key, so they were not published."""
 
 
-def split_by_primary_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Rows with distinct non-null keys, and the repeated keys among ``rows``.
+def _written(rows: DataFrame, root: str, name: str) -> DataFrame:
+    """``rows`` written once, without publishing them.
 
-    Of the rows that share a key one is kept.  Keys are counted with map-side
-    combining and only rows with repeated keys are compared as a whole, so a key that
-    many rows share loads no single task.
+    Unlike a checkpoint, the files tell Spark how many bytes they hold, so a short list
+    of keys is broadcast to the table it is joined with and a long one is not.
     """
-    repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where((c("n") > 1) & c(key).isNotNull()).select(key).checkpoint()
-    single = rows.where(c(key).isNotNull()).join(repeated, key, "left_anti")
-    first = rows.join(repeated, key, "left_semi").dropDuplicates([key])
-    return single.unionByName(first).select(rows.columns), repeated
+    return read_table(rows.sparkSession, root, name, Version(tables=write_tables({name: rows}, root)))
+
 
+def split_by_primary_key(rows: DataFrame, key: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Rows with distinct non-null keys, and the further rows that share one of these keys.
 
-def _left_out(rows: DataFrame, kept: DataFrame, repeated: DataFrame, key: str, constraint: str) -> DataFrame:
-    """The rows that ``kept`` (as written) lacks, with the constraint they break."""
-    doubles = rows.join(repeated, key, "left_semi").select(rows.columns).exceptAll(kept.join(repeated, key, "left_semi").select(rows.columns))
+    Of the rows that share a key one is kept.  Keys are counted with map-side
+    combining and only rows with repeated keys are compared as a whole, so a key that
+    many rows share loads no single task.  Those rows and the choice among them are
+    fixed once, so that every row ends up on one side.
+    """
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    repeated = _written(counts.where((c("n") > 1) & c(key).isNotNull()).select(key), root, "repeated-keys")
+    filled = rows.where(c(key).isNotNull())
+    if repeated.isEmpty():
+        return filled, rows.where(F.lit(False))
+    single = filled.join(repeated, key, "left_anti").select(rows.columns)
+    sharing = _written(rows.join(repeated, key, "left_semi").select(rows.columns), root, "sharing-keys")
+    first = _written(sharing.dropDuplicates([key]), root, "first-of-keys")
+    return single.unionByName(first), sharing.exceptAll(first)
+
+
+def _left_out(rows: DataFrame, doubles: DataFrame, key: str, constraint: str) -> DataFrame:
+    """The rows that are not kept, with the constraint they break."""
     nulls = rows.where(c(key).isNull())
     return doubles.withColumn(BROKEN, F.array(F.lit(f"{constraint} unique"))).unionByName(nulls.withColumn(BROKEN, F.array(F.lit(f"{constraint} not null"))))
 
 
-def with_broken_references(star: Star) -> DataFrame:
+def with_broken_references(star: Star, root: str) -> DataFrame:
     """The fact with the foreign keys that each row breaks; nulls break none.
 
     The values that no dimension holds come from one pass over the fact's keys.  Only
     columns that have such values are joined, by broadcast where their list is small.
     """
     references = [(column, star.table(dim), column) for column, dim in FOREIGN_KEYS]
-    missing = missing_references_across(star.orders, references).select("column_name", "key_value").checkpoint()
+    missing = _written(missing_references_across(star.orders, references).select("column_name", "key_value"), root, "missing-keys")
     rows, flags = star.orders, []
     affected = {row.column_name for row in missing.select("column_name").distinct().collect()}  # five at most
     for column, dim in FOREIGN_KEYS:
@@ -70,19 +83,17 @@ def enforce_star_keys(spark: SparkSession, star: Star, root: str) -> DataFrame:
     keys are in the dimensions.  The other rows are published as ``quarantined/<table>``.
     Returns ``table_name, rows_in, rows_out, rows_quarantined``.
     """
-    checkpoint_dir(spark)
     root = root.rstrip("/")
-    split = {name: split_by_primary_key(star.table(name), key) for name, key in PRIMARY_KEYS.items()}
-    facts = with_broken_references(star)
-    written = write_tables(
-        {name: kept for name, (kept, _) in split.items()}
-        | {"orders_table": facts.where(F.size(BROKEN) == 0).drop(BROKEN), "quarantined/orders_table": facts.where(F.size(BROKEN) > 0)},
-        root,
-    )
+    # Written once as loaded: the passes below read only the columns they need and clean nothing again.
+    loaded = PublishedStar(spark, root, Version(tables=write_tables({name: star.table(name) for name in CLEANERS}, root)))
+    tables = {}
+    for name, key in PRIMARY_KEYS.items():
+        tables[name], doubles = split_by_primary_key(loaded.table(name), key, root)
+        tables[f"quarantined/{name}"] = _left_out(loaded.table(name), doubles, key, f"{name}.{key}")
+    facts = with_broken_references(loaded, root)
+    tables |= {"orders_table": facts.where(F.size(BROKEN) == 0).drop(BROKEN), "quarantined/orders_table": facts.where(F.size(BROKEN) > 0)}
+    written = write_tables(tables, root)
     kept = PublishedStar(spark, root, Version(tables=written))
-    written |= write_tables(
-        {f"quarantined/{name}": _left_out(star.table(name), kept.table(name), split[name][1], key, f"{name}.{key}") for name, key in PRIMARY_KEYS.items()}, root
-    )
     broken = conform_star(kept).where("violating_rows > 0").collect()  # ten rows at most
     if broken:
         raise ConstraintsBroken(f"{[(row.table_name, row.column_name) for row in broken]}")

@@ -1,6 +1,7 @@
 """The enforced star breaks no key; what is left out is in quarantine with its reason."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import keys
 from starmart.plans.keys import enforce_star_keys
@@ -51,3 +52,23 @@ def test_each_broken_constraint_is_named(spark, tmp_path):
     assert sorted(fact.broken_constraints) == [
         "orders_table.card_number references dim_card_details", "orders_table.product_code references dim_products", "orders_table.user_uuid references dim_users",
     ]
+
+
+def test_rows_are_cleaned_once(spark, tmp_path):
+    cleaned = spark.sparkContext.accumulator(0)
+
+    def clean(key):
+        cleaned.add(1)
+        return key
+
+    keys_of = {"dim_users": "user_uuid", "dim_card_details": "card_number", "dim_store_details": "store_code", "dim_products": "product_code", "dim_date_times": "date_uuid"}
+
+    class Counted(Star):
+        def table(self, name):
+            columns = [keys_of[name]] if name in keys_of else list(keys_of.values())
+            rows = spark.createDataFrame([["a"] * len(columns), ["a"] * len(columns), [None] * len(columns)], ", ".join(f"{x} string" for x in columns))
+            return rows.withColumn(columns[0], F.udf(clean, "string")(columns[0]))
+
+    counts = {r.table_name: tuple(r)[1:] for r in enforce_star_keys(spark, Counted(), str(tmp_path)).collect()}
+    assert counts == dict.fromkeys(keys_of, (3, 1, 2)) | {"orders_table": (3, 3, 0)}
+    assert cleaned.value == 3 * len(CLEANERS)
